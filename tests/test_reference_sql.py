@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from peerlens.operators import reference_sql, reference_sql_names
-from peerlens.plans import reports
+from peerlens.plans import audits, maintenance, reports
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
-PLAN_MODULES = [reports]
+PLAN_MODULES = [reports, audits, maintenance]
 
 
 def job_for(name: str):
