@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,18 +34,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or publish tables without an explicit target write
     below this folder, which on a cluster must be storage every executor
-    can reach.  The setting is read, never invented here.
+    can reach.  The setting is read from the session; only a local session
+    (``local[...]`` master) without one gets a folder of its own, because
+    there the driver's disk is the executors' disk.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; pass an explicit output path or configure a shared folder")
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; configure a folder on shared storage")
+        root = tempfile.mkdtemp(prefix="peerlens-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
