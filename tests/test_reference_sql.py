@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from peerlens.operators import reference_sql, reference_sql_names
-from peerlens.plans import audits, maintenance, reports
+from peerlens.plans import audits, maintenance, reports, streams, transfer
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
-PLAN_MODULES = [reports, audits, maintenance]
+PLAN_MODULES = [reports, audits, maintenance, transfer, streams]
 
 
 def job_for(name: str):
