@@ -42,24 +42,17 @@ def longest_runs(
     in_bucket = Window.partitionBy(group, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_bad = F.when(F.col("_good"), F.lit(0)).otherwise(F.lit(1))
     marked = staged.withColumn("_rb", F.sum(is_bad).over(in_bucket))
-    # good runs inside a bucket share the running count of bad items before them
-    runs = marked.filter(F.col("_good")).groupBy(group, "_b", "_rb").agg(F.count(F.lit(1)).alias("_len"))
-    sizes = marked.groupBy(group, "_b").agg(
-        F.count(F.lit(1)).alias("size"), F.max("_rb").alias("bad")
+    # a segment is a bad item (none for the first) followed by the good run after it;
+    # both aggregations below reuse the window's partitioning on (group, bucket)
+    segments = marked.groupBy(group, "_b", "_rb").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_good")).alias("_len")
     )
-    run_stats = runs.groupBy(group, "_b").agg(
+    summary = segments.groupBy(group, "_b").agg(
+        F.sum("_n").alias("size"),
+        F.max("_rb").alias("bad"),
         F.max("_len").alias("inner"),
-        F.max(F.when(F.col("_rb") == 0, F.col("_len"))).alias("lead_raw"),
-        F.max_by(F.struct("_rb", "_len"), "_rb").alias("last_run"),
-    )
-    summary = sizes.join(run_stats, [group, "_b"], "left").select(
-        group,
-        "_b",
-        "size",
-        "bad",
-        F.coalesce("inner", F.lit(0)).alias("inner"),
-        F.coalesce("lead_raw", F.lit(0)).alias("lead"),
-        F.when(F.col("last_run._rb") == F.col("bad"), F.col("last_run._len")).otherwise(F.lit(0)).alias("trail"),
+        F.coalesce(F.max(F.when(F.col("_rb") == 0, F.col("_len"))), F.lit(0)).alias("lead"),
+        F.max_by("_len", "_rb").alias("trail"),
     )
     by_bucket = Window.partitionBy(group).orderBy("_b")
     carried = summary.withColumn(

@@ -122,13 +122,14 @@ def decide_requests(tables: dict[str, DataFrame], requests: DataFrame, as_of: dt
     accepted for smaller ``seq``.
     """
     t = tables
-    review = writes.add_p2p_checks(requests, t["checks"], t["p2p"], t["peers"], t["tasks"], as_of)
+    # both decision sets feed several outputs; reliable checkpoints keep them from being recomputed
+    review = writes.add_p2p_checks(requests, t["checks"], t["p2p"], t["peers"], t["tasks"], as_of).checkpoint()
     fresh = review.filter(F.col("accepted") & (F.col("state") == SUCCESS)).select(
         "seq", "checked_peer", "task", "check_id", "check_date", F.col("time_s").alias("success_s")
     )
     auto = writes.add_autotest_checks(
         requests, t["checks"], t["p2p"], t["autotests"], t["peers"], t["tasks"], "spec", new_successes=fresh
-    )
+    ).checkpoint()
     other = requests.filter(~F.col("stage").isin("p2p", "autotest") | F.col("stage").isNull()).select(
         "seq", "stage", F.lit(False).alias("accepted"), F.lit("invalid_request").alias("reason"),
         F.lit(None).cast("long").alias("check_id"), F.lit(None).cast("long").alias("stage_row_id"),
@@ -168,12 +169,8 @@ def apply_review_requests(spark: SparkSession, base: str, out: str | None = None
     names = ["review_requests", "peers", "tasks", "checks", "p2p", "autotests", "transferred_points"]
     t = read_tables(spark, base, names)
     requests = t["review_requests"]
-    decisions, review = decide_requests(t, requests, as_of)
-    staging = f"{root}/_staging"
-    _write(decisions, f"{staging}/decisions.parquet")
-    _write(review.filter("accepted"), f"{staging}/accepted_reviews.parquet")
-    decided = spark.read.parquet(f"{staging}/decisions.parquet")
-    accepted_reviews = spark.read.parquet(f"{staging}/accepted_reviews.parquet")
+    decided, review = decide_requests(t, requests, as_of)
+    accepted_reviews = review.filter("accepted")
     new_checks = accepted_reviews.filter(F.col("state") == START).select(
         F.col("check_id").alias("id"), F.col("checked_peer").alias("peer"), "task", F.col("check_date")
     )
@@ -216,21 +213,32 @@ def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
 # -- attendance -------------------------------------------------------------
 
 
-def write_attendance_by_date(spark: SparkSession, base: str, out: str | None = None, files_per_day: int = 4) -> DataFrame:
+def write_attendance_by_date(spark: SparkSession, base: str, out: str | None = None, rows_per_file: int = 2_000_000) -> DataFrame:
     """Write the turnstile log partitioned by ``visit_date``, repeats removed.
 
     Only the dates present in the input are overwritten (dynamic partition
-    overwrite), so a day's late rows can be rewritten alone.  Each day is
-    split over ``files_per_day`` hash slices of ``id``: copies share an id, so
-    the de-duplication and the write share one shuffle, and no single task
-    has to write a whole day.
+    overwrite), so a day's late rows can be rewritten alone.  Each day is cut
+    into ``ceil(rows / rows_per_file)`` hash slices of ``id``, sized from a
+    per-day row count (one row per date, so the broadcast table is bounded
+    by the number of dates): copies share an id, so de-duplication and the
+    write share one shuffle, and no task writes more than about
+    ``rows_per_file`` rows of a day, however busy it was.
     """
     path = f"{_target(spark, out, 'attendance')}/time_tracking"
     tt = read_table(spark, base, "time_tracking")
     cols = tt.columns
-    sliced = tt.withColumn("_slice", F.pmod(F.xxhash64("id"), F.lit(files_per_day)))
+    per_day = tt.groupBy("visit_date").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("_slices")
+    )
+    sliced = tt.join(F.broadcast(per_day), "visit_date").withColumn("_slice", F.pmod(F.xxhash64("id"), F.col("_slices")))
     distinct = sliced.repartition("visit_date", "_slice").dropDuplicates(["visit_date", "_slice", "id"]).select(*cols)
-    distinct.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("visit_date").parquet(path)
+    (
+        distinct.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy("visit_date")
+        .parquet(path)
+    )
     written = spark.read.parquet(path)
-    days = tt.select("visit_date").distinct()
+    days = per_day.select("visit_date")
     return written.join(days, "visit_date", "left_semi").groupBy("visit_date").agg(F.count(F.lit(1)).alias("rows"))
