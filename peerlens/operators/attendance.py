@@ -138,3 +138,13 @@ def unbalanced_visit_days(time_tracking: DataFrame) -> DataFrame:
         F.count_if(F.col("state") == ENTRY).alias("entries"), F.count_if(F.col("state") == EXIT).alias("exits")
     )
     return per_day.filter(F.col("entries") != F.col("exits"))
+
+
+def campus_minutes_by_month(time_tracking: DataFrame) -> DataFrame:
+    """Per peer and month: closed visits, their total minutes, and entries left open."""
+    visits = visit_sessions(time_tracking)
+    return visits.groupBy("peer", F.trunc("visit_date", "month").alias("month")).agg(
+        F.count("minutes").alias("visits"),
+        F.coalesce(F.sum("minutes"), F.lit(0)).cast("long").alias("minutes"),
+        F.count_if(F.col("exit_s").isNull()).alias("open_entries"),
+    )

@@ -419,3 +419,31 @@ def lucky_days_literal(checks: DataFrame, p2p: DataFrame, autotests: DataFrame,
         good=F.coalesce(F.col("state") == SUCCESS, F.lit(False)),
     )
     return runs.filter(F.col("longest") >= n).select("day").orderBy("day")
+
+
+# -- retakes ----------------------------------------------------------------
+
+
+def task_retake_counts(checks: DataFrame, xp: DataFrame) -> DataFrame:
+    """Per task: how many peers completed it, how many needed retakes, and the mean attempts.
+
+    Attempts of a peer at a task are its checks in date order (then id); the
+    attempts to pass are those up to and including the first check with an
+    XP award.  Peers who never completed the task are not counted.
+    """
+    awarded = awarded_check_ids(xp).withColumn("awarded", F.lit(True))
+    attempts = checks.select(F.col("id").alias("check_id"), "peer", "task", "check_date").join(awarded, "check_id", "left")
+    w = Window.partitionBy("peer", "task").orderBy("check_date", "check_id")
+    numbered = attempts.withColumn("attempt", F.row_number().over(w))
+    first_pass = numbered.filter(F.col("awarded")).groupBy("peer", "task").agg(F.min("attempt").alias("needed"))
+    per_task = first_pass.groupBy("task").agg(
+        F.count(F.lit(1)).alias("peers_completed"),
+        F.count_if(F.col("needed") > 1).alias("peers_with_retakes"),
+        F.sum("needed").alias("_attempts"),
+    )
+    return per_task.select(
+        "task",
+        F.col("peers_completed").cast("long"),
+        F.col("peers_with_retakes").cast("long"),
+        (F.col("_attempts").cast("decimal(20,0)") / F.col("peers_completed")).cast("decimal(9,3)").alias("mean_attempts"),
+    )

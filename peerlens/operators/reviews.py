@@ -87,7 +87,7 @@ def unpaired_stage_rows(p2p: DataFrame, autotests: DataFrame) -> DataFrame:
     return per.filter(~fine)
 
 
-def distinct_reviewers_per_task_approx(checks: DataFrame, p2p: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_reviewers_per_task_approx(checks: DataFrame, p2p: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Approximate distinct reviewers and distinct reviewed peers per task.
 
     HyperLogLog sketches merge map-side, so only per-partition sketches are
@@ -101,3 +101,34 @@ def distinct_reviewers_per_task_approx(checks: DataFrame, p2p: DataFrame, rsd: f
     return peers.join(reviewers, "task", "left").select(
         "task", F.coalesce("reviewers", F.lit(0)).cast("long").alias("reviewers"), F.col("peers").cast("long")
     )
+
+
+def reviewer_pass_bias(p2p: DataFrame, checks: DataFrame) -> DataFrame:
+    """Per reviewer: finished reviews, the share passed, and how far it lies from the tasks' norm.
+
+    A finished review is a (check, reviewer) with a result row (Failure wins
+    if both).  ``expected_share`` is the mean, over the reviewer's finished
+    reviews, of the pass share of the reviewed task across all reviewers;
+    ``bias`` is the difference in percentage points.
+    """
+    s = F.col("state")
+    results = p2p.filter(is_result(s)).groupBy("check_id", "checking_peer").agg(
+        (~F.bool_or(s == FAILURE)).alias("passed")
+    )
+    reviewed = results.join(checks.select(F.col("id").alias("check_id"), "task"), "check_id")
+    passed = F.when(F.col("passed"), 1).otherwise(0)
+    norms = reviewed.groupBy("task").agg((F.sum(passed) / F.count(F.lit(1))).alias("task_share"))
+    per = reviewed.join(norms, "task").groupBy("checking_peer").agg(
+        F.count(F.lit(1)).alias("finished_reviews"),
+        F.sum(passed).alias("_passed"),
+        F.avg("task_share").alias("_expected"),
+    )
+    share = F.col("_passed") * 100.0 / F.col("finished_reviews")
+    expected = F.col("_expected") * 100.0
+    return per.select(
+        "checking_peer",
+        F.col("finished_reviews").cast("long"),
+        F.round(share, 3).alias("pass_share"),
+        F.round(expected, 3).alias("expected_share"),
+        F.round(share - expected, 3).alias("bias"),
+    )

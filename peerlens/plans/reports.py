@@ -180,6 +180,12 @@ def peer_progress_report(spark: SparkSession, base: str) -> DataFrame:
     return progress.peer_progress_report(peers, checks, p2p, autotests, xp, tp)
 
 
+def task_retake_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per task: completers, completers who needed retakes, mean attempts to pass."""
+    checks, xp = _t(spark, base, "checks", "xp")
+    return progress.task_retake_counts(checks, xp)
+
+
 def lucky_days(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """Days with at least n consecutive successful high-XP checks."""
     checks, p2p, autotests, xp, tasks = _t(spark, base, "checks", "p2p", "autotests", "xp", "tasks")
@@ -268,6 +274,12 @@ def unpaired_stage_rows(spark: SparkSession, base: str) -> DataFrame:
     return reviews.unpaired_stage_rows(p2p, autotests)
 
 
+def reviewer_pass_bias(spark: SparkSession, base: str) -> DataFrame:
+    """Per reviewer: pass share of finished reviews against the reviewed tasks' norm."""
+    p2p, checks = _t(spark, base, "p2p", "checks")
+    return reviews.reviewer_pass_bias(p2p, checks)
+
+
 def distinct_reviewers_per_task_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct reviewers and reviewed peers per task."""
     checks, p2p = _t(spark, base, "checks", "p2p")
@@ -327,3 +339,8 @@ def daily_campus_presence(spark: SparkSession, base: str) -> DataFrame:
 def unbalanced_visit_days(spark: SparkSession, base: str) -> DataFrame:
     """Peer-days with unequal entries and exits."""
     return attendance.unbalanced_visit_days(read_table(spark, base, "time_tracking"))
+
+
+def campus_minutes_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Closed visits, minutes on campus and open entries per peer and month."""
+    return attendance.campus_minutes_by_month(read_table(spark, base, "time_tracking"))
