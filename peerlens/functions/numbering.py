@@ -49,3 +49,32 @@ def rank_among(df: DataFrame, order_col: str, flag: Column, name: str, start: Da
     marked = df.withColumn("_flag", flag)
     chosen = dense_number(marked.filter(F.col("_flag")).select(order_col), order_col, name, start)
     return marked.join(chosen, order_col, "left").drop("_flag")
+
+
+def rank_flags(df: DataFrame, order_col: str, flags: dict[str, Column], starts: dict[str, DataFrame], buckets: int = 1024) -> DataFrame:
+    """Several dense sequences in one pass: for each ``name -> flag``, number the
+    rows where the flag holds in ``order_col`` order, after ``starts[name]``'s
+    ``offset``; NULL where it does not hold.
+
+    One count per value range gives every sequence's range offset, and running
+    sums inside each range give the ranks, so k sequences cost one shuffle
+    and one small broadcast instead of k of each.
+    """
+    v = F.col(order_col).cast("long")
+    bounds = df.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    bounds = bounds.select("_lo", (F.expr(f"(_hi - _lo) div {buckets}") + F.lit(1)).alias("_w"))
+    staged = df.crossJoin(F.broadcast(bounds)).withColumn("_bk", F.expr(f"(CAST(`{order_col}` AS BIGINT) - _lo) div _w"))
+    for name, flag in flags.items():
+        staged = staged.withColumn(f"_f_{name}", F.when(flag, 1).otherwise(0))
+    counts = staged.groupBy("_bk").agg(*[F.sum(f"_f_{n}").alias(f"_n_{n}") for n in flags])
+    before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bk", *[F.coalesce(F.sum(f"_n_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in flags])
+    for name, start in starts.items():
+        offsets = offsets.crossJoin(F.broadcast(start.select(F.col("offset").alias(f"_s_{name}"))))
+    within = Window.partitionBy("_bk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = staged.join(F.broadcast(offsets), "_bk")
+    for name in flags:
+        rank = F.col(f"_o_{name}") + F.sum(f"_f_{name}").over(within) + F.coalesce(F.col(f"_s_{name}"), F.lit(0))
+        numbered = numbered.withColumn(name, F.when(F.col(f"_f_{name}") == 1, rank.cast("long")))
+    drop = ["_bk", "_lo", "_w"] + [c for n in flags for c in (f"_f_{n}", f"_o_{n}", f"_s_{n}")]
+    return numbered.drop(*drop)

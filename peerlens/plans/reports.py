@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, base)`` where ``base`` is the folder holding
 ``<table>.parquet``, plus keyword parameters with the usual defaults, and
-returns a lazy DataFrame.  ``*_literal`` variants reproduce the behaviour of
-the original stored routines where it differs from their documentation.
+returns a lazy DataFrame.  ``*_literal`` variants compute the compatibility
+definitions kept for existing reports (prefix blocks, one-way friendship,
+counted checks, ...) where those differ from the documented ones.
 """
 
 from __future__ import annotations

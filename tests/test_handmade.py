@@ -1,4 +1,4 @@
-"""Small hand-built cases: documented results against the original routines' behaviour.
+"""Small hand-built cases: documented results against the compatibility (literal) results.
 
 All names and rows here are made up for the tests.
 """

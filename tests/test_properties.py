@@ -91,3 +91,20 @@ def test_update_points_ledger_is_the_same_for_any_split(spark):
     step = points.update_points_ledger(step, spark.createDataFrame(reviews[1:3], schemas.P2P), checks)
     assert sorted(whole.collect()) == sorted(step.collect())
     assert {(r[0], r[1]): r[2] for r in whole.collect()} == {("bob", "ann"): 3, ("cy", "bob"): 1}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.booleans(), st.booleans()), min_size=1, max_size=150), st.integers(1, 5))
+def test_rank_flags_numbers_each_flag_densely(spark, flags, buckets):
+    from peerlens.functions.numbering import rank_flags
+
+    rows = [(i * 3 - 50, a, b) for i, (a, b) in enumerate(flags)]
+    df = spark.createDataFrame(rows, "seq long, a boolean, b boolean")
+    starts = {"ra": spark.createDataFrame([(7,)], "offset long"), "rb": spark.createDataFrame([(0,)], "offset long")}
+    got = {r["seq"]: (r["ra"], r["rb"]) for r in rank_flags(df, "seq", {"ra": F.col("a"), "rb": F.col("b")}, starts, buckets).collect()}
+    want, na, nb = {}, 7, 0
+    for seq, a, b in rows:
+        na += a
+        nb += b
+        want[seq] = (na if a else None, nb if b else None)
+    assert got == want
