@@ -9,6 +9,11 @@ shuffle raw rows by peer: repeats are removed on ``id`` (evenly spread), and
 per-peer counts are combined map-side before the shuffle by peer.  Windows
 that need whole days partition by (peer, day), which spreads even the
 busiest account over its days.
+
+Every function takes ``deduplicated=True`` for input read from the folder
+that ``write_attendance_by_date`` publishes: repeats are already gone there,
+which saves the shuffle on id, and that folder is partitioned by
+``visit_date``, so date filters read only the matching days.
 """
 
 from __future__ import annotations
@@ -19,7 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.columns import ENTRY, EXIT, NOON_S, month_name, percent
-from peerlens.functions.dedup import distinct_by_id
+from peerlens.functions.dedup import distinct_by_id as _distinct_by_id
+
+
+def _distinct(df: DataFrame, by=(), deduplicated: bool = False) -> DataFrame:
+    """One row per id; a no-op for input already de-duplicated by ``write_attendance_by_date``."""
+    return df if deduplicated else _distinct_by_id(df, by)
 
 
 def _as_date(day) -> F.Column:
@@ -28,13 +38,13 @@ def _as_date(day) -> F.Column:
     return day
 
 
-def peers_stayed_all_day(time_tracking: DataFrame, day, mode: str = "spec") -> DataFrame:
+def peers_stayed_all_day(time_tracking: DataFrame, day, mode: str = "spec", deduplicated: bool = False) -> DataFrame:
     """Peers who came on ``day`` and did not step out before leaving, sorted.
 
     ``mode="spec"``: exactly one entry and at most one exit.
     ``mode="literal"``: states sum to 1 (one entry, no exit row).
     """
-    rows = distinct_by_id(time_tracking.filter(F.col("visit_date") == _as_date(day)).select("id", "peer", "state"))
+    rows = _distinct(time_tracking.filter(F.col("visit_date") == _as_date(day)).select("id", "peer", "state"), deduplicated=deduplicated)
     if mode == "literal":
         per_peer = rows.groupBy("peer").agg(F.sum(F.col("state").cast("long")).alias("s"))
         kept = per_peer.filter(F.col("s") == 1)
@@ -46,15 +56,14 @@ def peers_stayed_all_day(time_tracking: DataFrame, day, mode: str = "spec") -> D
     return kept.select("peer").orderBy("peer")
 
 
-def early_arrivals(time_tracking: DataFrame, before_s: int, n: int) -> DataFrame:
+def early_arrivals(time_tracking: DataFrame, before_s: int, n: int, deduplicated: bool = False) -> DataFrame:
     """Peers with at least ``n`` entries strictly before ``before_s`` over all dates."""
-    entries = distinct_by_id(
-        time_tracking.filter((F.col("state") == ENTRY) & (F.col("time_s") < before_s)).select("id", "peer")
-    )
+    early = time_tracking.filter((F.col("state") == ENTRY) & (F.col("time_s") < before_s)).select("id", "peer")
+    entries = _distinct(early, deduplicated=deduplicated)
     return entries.groupBy("peer").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= n).select("peer")
 
 
-def frequent_leavers(time_tracking: DataFrame, days: int, times: int, as_of, mode: str = "spec") -> DataFrame:
+def frequent_leavers(time_tracking: DataFrame, days: int, times: int, as_of, mode: str = "spec", deduplicated: bool = False) -> DataFrame:
     """Peers who stepped out more than ``times`` times in the ``days`` days up to ``as_of``.
 
     ``mode="spec"``: per day, step-outs are exits minus the final one, in
@@ -64,24 +73,24 @@ def frequent_leavers(time_tracking: DataFrame, days: int, times: int, as_of, mod
     start = F.date_sub(_as_date(as_of), days)
     exits = time_tracking.filter((F.col("state") == EXIT) & (F.col("visit_date") > start))
     if mode == "literal":
-        per_peer = distinct_by_id(exits.select("id", "peer")).groupBy("peer").agg(F.count(F.lit(1)).alias("n"))
+        per_peer = _distinct(exits.select("id", "peer"), deduplicated=deduplicated).groupBy("peer").agg(F.count(F.lit(1)).alias("n"))
         return per_peer.filter(F.col("n") > times).select("peer")
     exits = exits.filter(F.col("visit_date") <= _as_date(as_of))
-    per_day = distinct_by_id(exits.select("id", "peer", "visit_date")).groupBy("peer", "visit_date").agg(
+    per_day = _distinct(exits.select("id", "peer", "visit_date"), deduplicated=deduplicated).groupBy("peer", "visit_date").agg(
         F.count(F.lit(1)).alias("exits")
     )
     step_outs = per_day.groupBy("peer").agg(F.sum(F.greatest(F.col("exits") - 1, F.lit(0))).alias("n"))
     return step_outs.filter(F.col("n") > times).select("peer")
 
 
-def early_entry_share_by_birth_month(peers: DataFrame, time_tracking: DataFrame, mode: str = "spec") -> DataFrame:
+def early_entry_share_by_birth_month(peers: DataFrame, time_tracking: DataFrame, mode: str = "spec", deduplicated: bool = False) -> DataFrame:
     """Per birth month, the percent of campus entries made before noon.
 
     Entries are counted per peer before the join to ``peers``, so the join
     sees one row per peer however many visits it has.  ``mode="literal"``
     pads month names with blanks to 9 characters.
     """
-    entries = distinct_by_id(time_tracking.filter(F.col("state") == ENTRY).select("id", "peer", "time_s"))
+    entries = _distinct(time_tracking.filter(F.col("state") == ENTRY).select("id", "peer", "time_s"), deduplicated=deduplicated)
     per_peer = entries.groupBy("peer").agg(
         F.count(F.lit(1)).alias("entries"), F.count_if(F.col("time_s") < NOON_S).alias("early")
     )
@@ -97,13 +106,13 @@ def early_entry_share_by_birth_month(peers: DataFrame, time_tracking: DataFrame,
     )
 
 
-def visit_sessions(time_tracking: DataFrame) -> DataFrame:
+def visit_sessions(time_tracking: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Each entry paired with the directly following exit of the same peer and day.
 
     Rows of a (peer, day) are ordered by time, then id.  An entry followed by
     anything but an exit stays open (``exit_s`` NULL).
     """
-    rows = distinct_by_id(time_tracking, by=["peer", "visit_date"])
+    rows = _distinct(time_tracking, ["peer", "visit_date"], deduplicated)
     w = Window.partitionBy("peer", "visit_date").orderBy("time_s", "id")
     nxt_state = F.lead("state").over(w)
     nxt_time = F.lead("time_s").over(w)
@@ -122,27 +131,27 @@ def visit_sessions(time_tracking: DataFrame) -> DataFrame:
     )
 
 
-def daily_campus_presence(time_tracking: DataFrame) -> DataFrame:
+def daily_campus_presence(time_tracking: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per day with entries: distinct peers who entered and the number of entries."""
-    entries = distinct_by_id(time_tracking.filter(F.col("state") == ENTRY).select("id", "peer", "visit_date"))
+    entries = _distinct(time_tracking.filter(F.col("state") == ENTRY).select("id", "peer", "visit_date"), deduplicated=deduplicated)
     per_peer_day = entries.groupBy("visit_date", "peer").agg(F.count(F.lit(1)).alias("n"))
     return per_peer_day.groupBy("visit_date").agg(
         F.count(F.lit(1)).alias("peers"), F.sum("n").cast("long").alias("entries")
     )
 
 
-def unbalanced_visit_days(time_tracking: DataFrame) -> DataFrame:
+def unbalanced_visit_days(time_tracking: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Peer-days whose numbers of entries and exits differ."""
-    rows = distinct_by_id(time_tracking.filter(F.col("state").isin(ENTRY, EXIT)).select("id", "peer", "visit_date", "state"))
+    rows = _distinct(time_tracking.filter(F.col("state").isin(ENTRY, EXIT)).select("id", "peer", "visit_date", "state"), deduplicated=deduplicated)
     per_day = rows.groupBy("peer", "visit_date").agg(
         F.count_if(F.col("state") == ENTRY).alias("entries"), F.count_if(F.col("state") == EXIT).alias("exits")
     )
     return per_day.filter(F.col("entries") != F.col("exits"))
 
 
-def campus_minutes_by_month(time_tracking: DataFrame) -> DataFrame:
+def campus_minutes_by_month(time_tracking: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per peer and month: closed visits, their total minutes, and entries left open."""
-    visits = visit_sessions(time_tracking)
+    visits = visit_sessions(time_tracking, deduplicated)
     return visits.groupBy("peer", F.trunc("visit_date", "month").alias("month")).agg(
         F.count("minutes").alias("visits"),
         F.coalesce(F.sum("minutes"), F.lit(0)).cast("long").alias("minutes"),

@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.operators import attendance, outcomes, points, progress, reviews, social, tree
+from peerlens.operators import attendance as attendance_ops
+from peerlens.operators import outcomes, points, progress, reviews, social, tree
 from peerlens.sources.tables import read_table, read_tables
 
 DAY = dt.date(2024, 3, 12)
@@ -288,60 +289,84 @@ def distinct_reviewers_per_task_approx(spark: SparkSession, base: str) -> DataFr
 
 
 # -- attendance -------------------------------------------------------------
+#
+# ``attendance`` optionally names the folder written by
+# ``maintenance.write_attendance_by_date``: it is already free of repeats and
+# partitioned by visit_date, so the reports skip the de-duplication shuffle
+# and date filters prune partitions.
 
 
-def peers_stayed_all_day(spark: SparkSession, base: str, day: dt.date = DAY) -> DataFrame:
+def _visits(spark: SparkSession, base: str, attendance: str | None) -> tuple[DataFrame, bool]:
+    if attendance:
+        return spark.read.parquet(attendance), True
+    return read_table(spark, base, "time_tracking"), False
+
+
+def peers_stayed_all_day(spark: SparkSession, base: str, day: dt.date = DAY, attendance: str | None = None) -> DataFrame:
     """Peers who did not step out on a given day."""
-    return attendance.peers_stayed_all_day(read_table(spark, base, "time_tracking"), day)
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.peers_stayed_all_day(tt, day, deduplicated=dedup)
 
 
-def peers_stayed_all_day_literal(spark: SparkSession, base: str, day: dt.date = DAY) -> DataFrame:
+def peers_stayed_all_day_literal(spark: SparkSession, base: str, day: dt.date = DAY, attendance: str | None = None) -> DataFrame:
     """Peers with one entry and no exit on a given day."""
-    return attendance.peers_stayed_all_day(read_table(spark, base, "time_tracking"), day, mode="literal")
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.peers_stayed_all_day(tt, day, mode="literal", deduplicated=dedup)
 
 
-def early_arrivals(spark: SparkSession, base: str, before_s: int = 9 * 3600, n: int = 20) -> DataFrame:
+def early_arrivals(spark: SparkSession, base: str, before_s: int = 9 * 3600, n: int = 20, attendance: str | None = None) -> DataFrame:
     """Peers who entered before a time at least n times."""
-    return attendance.early_arrivals(read_table(spark, base, "time_tracking"), before_s, n)
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.early_arrivals(tt, before_s, n, deduplicated=dedup)
 
 
-def frequent_leavers(spark: SparkSession, base: str, days: int = 30, times: int = 5, as_of: dt.date = YEAR_END) -> DataFrame:
+def frequent_leavers(
+    spark: SparkSession, base: str, days: int = 30, times: int = 5, as_of: dt.date = YEAR_END, attendance: str | None = None
+) -> DataFrame:
     """Peers who stepped out more than `times` times in the last `days` days."""
-    return attendance.frequent_leavers(read_table(spark, base, "time_tracking"), days, times, as_of)
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.frequent_leavers(tt, days, times, as_of, deduplicated=dedup)
 
 
-def frequent_leavers_literal(spark: SparkSession, base: str, days: int = 30, times: int = 5, as_of: dt.date = YEAR_END) -> DataFrame:
+def frequent_leavers_literal(
+    spark: SparkSession, base: str, days: int = 30, times: int = 5, as_of: dt.date = YEAR_END, attendance: str | None = None
+) -> DataFrame:
     """Frequent leavers counting every exit with no upper date bound."""
-    return attendance.frequent_leavers(read_table(spark, base, "time_tracking"), days, times, as_of, mode="literal")
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.frequent_leavers(tt, days, times, as_of, mode="literal", deduplicated=dedup)
 
 
-def early_entry_share_by_birth_month(spark: SparkSession, base: str) -> DataFrame:
+def early_entry_share_by_birth_month(spark: SparkSession, base: str, attendance: str | None = None) -> DataFrame:
     """Percent of entries before noon per birth month."""
-    peers, tt = _t(spark, base, "peers", "time_tracking")
-    return attendance.early_entry_share_by_birth_month(peers, tt)
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.early_entry_share_by_birth_month(read_table(spark, base, "peers"), tt, deduplicated=dedup)
 
 
-def early_entry_share_by_birth_month_literal(spark: SparkSession, base: str) -> DataFrame:
+def early_entry_share_by_birth_month_literal(spark: SparkSession, base: str, attendance: str | None = None) -> DataFrame:
     """Early-entry shares with blank-padded month names."""
-    peers, tt = _t(spark, base, "peers", "time_tracking")
-    return attendance.early_entry_share_by_birth_month(peers, tt, mode="literal")
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.early_entry_share_by_birth_month(read_table(spark, base, "peers"), tt, mode="literal", deduplicated=dedup)
 
 
-def visit_sessions(spark: SparkSession, base: str) -> DataFrame:
+def visit_sessions(spark: SparkSession, base: str, attendance: str | None = None) -> DataFrame:
     """Entries paired with the following exit."""
-    return attendance.visit_sessions(read_table(spark, base, "time_tracking"))
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.visit_sessions(tt, deduplicated=dedup)
 
 
-def daily_campus_presence(spark: SparkSession, base: str) -> DataFrame:
+def daily_campus_presence(spark: SparkSession, base: str, attendance: str | None = None) -> DataFrame:
     """Distinct peers and entries per day."""
-    return attendance.daily_campus_presence(read_table(spark, base, "time_tracking"))
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.daily_campus_presence(tt, deduplicated=dedup)
 
 
-def unbalanced_visit_days(spark: SparkSession, base: str) -> DataFrame:
+def unbalanced_visit_days(spark: SparkSession, base: str, attendance: str | None = None) -> DataFrame:
     """Peer-days with unequal entries and exits."""
-    return attendance.unbalanced_visit_days(read_table(spark, base, "time_tracking"))
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.unbalanced_visit_days(tt, deduplicated=dedup)
 
 
-def campus_minutes_by_month(spark: SparkSession, base: str) -> DataFrame:
+def campus_minutes_by_month(spark: SparkSession, base: str, attendance: str | None = None) -> DataFrame:
     """Closed visits, minutes on campus and open entries per peer and month."""
-    return attendance.campus_minutes_by_month(read_table(spark, base, "time_tracking"))
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.campus_minutes_by_month(tt, deduplicated=dedup)

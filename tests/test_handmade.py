@@ -115,3 +115,23 @@ def test_sql_views_answer_like_the_reports(spark):
     ).collect()
     assert [tuple(r) for r in direct] == [tuple(r) for r in joined]
     assert spark.table("v_points_change").agg(F.sum("points_change")).first()[0] == 0
+
+
+def test_attendance_reports_read_the_published_partitioned_log(spark, scratch_dir):
+    import contextlib
+    import io
+
+    from peerlens.plans import maintenance, reports
+
+    base = data_dir("odd")
+    out = f"{scratch_dir}/att"
+    maintenance.write_attendance_by_date(spark, base, out=out).collect()
+    folder = f"{out}/time_tracking"
+    for name in ("peers_stayed_all_day", "frequent_leavers", "early_arrivals", "visit_sessions", "daily_campus_presence",
+                 "unbalanced_visit_days", "early_entry_share_by_birth_month", "campus_minutes_by_month"):
+        job = getattr(reports, name)
+        assert rows(job(spark, base, attendance=folder)) == rows(job(spark, base)), name
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        reports.peers_stayed_all_day(spark, base, attendance=folder).explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(visit_date" in text.getvalue()
