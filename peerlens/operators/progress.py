@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.functions.columns import FAILURE, SUCCESS, block_of, is_root, is_start, percent
+from peerlens.functions.columns import FAILURE, SUCCESS, block_of, is_root, percent
 from peerlens.functions.runs import longest_runs
 from peerlens.operators.outcomes import awarded_check_ids, check_outcomes, completed_pairs, completions
 

@@ -54,8 +54,12 @@ def _batches(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
+def _trigger(trigger: dict | None) -> dict:
+    """Trigger options; by default drain what has arrived and stop (``availableNow``).
+
+    Pass e.g. ``{"processingTime": "1 minute"}`` to run as a service.
+    """
+    return trigger or {"availableNow": True}
 
 
 # -- points ledger ----------------------------------------------------------
@@ -76,38 +80,74 @@ def stream_points_ledger(
     out: str,
     checkpoint: str,
     max_files: int | None = None,
+    trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep the points ledger current while review rows arrive.
 
     Repeated p2p ids are dropped across batches and restarts by streaming
-    de-duplication.  Batch ``k`` reads ledger version ``k - 1`` (or the
-    starting ``ledger``) and writes version ``k``.
+    de-duplication.  Batch ``k`` writes only its increment (reviews per pair
+    of the rows it received), so its cost follows the batch, not the ledger;
+    every ``compact_every`` batches it also writes the full ledger as of
+    ``k``.  Ledger version ``k`` is the latest full ledger at or before ``k``
+    plus the increments after it (:func:`ledger_as_of`).
     """
     rows = _read_stream(spark, p2p_source, "p2p", max_files).dropDuplicates(["id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        prev = ledger_version(session, out, batch_id - 1) if batch_id > 0 else None
-        base = prev if prev is not None else ledger
-        new = points.update_points_ledger(base, batch, checks)
-        new.write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
+        increment = points.review_counts(batch, checks)
+        increment.write.mode("overwrite").parquet(f"{out}/increments/b={batch_id}")
+        if batch_id % compact_every == 0:
+            full = ledger_as_of(session, out, ledger, batch_id)
+            full.write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
         session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")
 
     return (
         rows.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**_trigger(trigger))
         .start()
     )
 
 
+def ledger_as_of(spark: SparkSession, out: str, initial: DataFrame, batch_id: int, include_same: bool = False) -> DataFrame:
+    """The ledger after batch ``batch_id``: newest full version before it plus later increments.
+
+    ``include_same`` lets a reader start from a full version written by batch
+    ``batch_id`` itself; the compaction of that batch must not, since it is
+    the one writing it.
+    """
+    full = _batches(spark, f"{out}/ledger")
+    base_version = None
+    if full is not None:
+        bound = F.col("v") <= batch_id if include_same else F.col("v") < batch_id
+        base_version = full.filter(bound).agg(F.max("v")).first()[0]
+    if base_version is None:
+        start, low = points.ledger_sums(initial), -1
+    else:
+        start = spark.read.parquet(f"{out}/ledger/v={base_version}").select(
+            "checking_peer", "checked_peer", F.col("points_amount").alias("ledger_points")
+        )
+        low = base_version
+    increments = _batches(spark, f"{out}/increments")
+    if increments is not None:
+        later = increments.filter((F.col("b") > low) & (F.col("b") <= batch_id)).groupBy("checking_peer", "checked_peer").agg(
+            F.sum("reviews").alias("reviews")
+        )
+    else:
+        later = spark.createDataFrame([], "checking_peer string, checked_peer string, reviews bigint")
+    keys = ["checking_peer", "checked_peer"]
+    return start.join(later, keys, "full_outer").select(
+        *keys, (F.coalesce("ledger_points", F.lit(0)) + F.coalesce("reviews", F.lit(0))).cast("long").alias("points_amount")
+    )
+
+
 def latest_ledger(spark: SparkSession, out: str, initial: DataFrame) -> DataFrame:
-    """The newest ledger version written by :func:`stream_points_ledger`."""
+    """The ledger after the last committed batch of :func:`stream_points_ledger`."""
     committed = _batches(spark, f"{out}/_committed")
-    if committed is None:
-        return points.update_points_ledger(initial, initial.sparkSession.createDataFrame([], schemas.P2P), initial.sparkSession.createDataFrame([], schemas.CHECKS))
-    last = committed.agg(F.max("b")).first()[0]
-    return spark.read.parquet(f"{out}/ledger/v={last}")
+    last = committed.agg(F.max("b")).first()[0] if committed is not None else -1
+    return ledger_as_of(spark, out, initial, last, include_same=True)
 
 
 # -- XP admission -----------------------------------------------------------
@@ -123,6 +163,7 @@ def stream_admit_xp(
     out: str,
     checkpoint: str,
     max_files: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Route arriving XP rows to ``accepted`` and ``rejected`` outputs (one folder per batch)."""
     rows = _read_stream(spark, xp_source, "xp", max_files).dropDuplicates(["id"])
@@ -136,7 +177,7 @@ def stream_admit_xp(
             f"{out}/rejected/b={batch_id}"
         )
 
-    return rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start()
 
 
 def routed_xp(spark: SparkSession, out: str) -> DataFrame:
@@ -166,6 +207,7 @@ def stream_check_outcomes(
     out: str,
     checkpoint: str,
     max_files: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep per-check stage flags current while review and autotest rows arrive.
 
@@ -184,7 +226,7 @@ def stream_check_outcomes(
         flags.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**_trigger(trigger))
         .start()
     )
 
@@ -217,6 +259,7 @@ def stream_review_requests(
     checkpoint: str,
     as_of: dt.date,
     max_files: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Apply request batches as they arrive, in ``seq`` order.
 
@@ -265,7 +308,7 @@ def stream_review_requests(
         new_ledger.write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
         session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")
 
-    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start()
 
 
 def applied_requests(spark: SparkSession, out: str) -> DataFrame:

@@ -108,3 +108,18 @@ def test_rank_flags_numbers_each_flag_densely(spark, flags, buckets):
         nb += b
         want[seq] = (na if a else None, nb if b else None)
     assert got == want
+
+
+def test_lucky_days_shrink_as_the_run_length_grows(spark):
+    import os
+
+    from peerlens.plans import reports
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    previous = None
+    for n in (1, 2, 3, 5, 8):
+        days = {r[0] for r in reports.lucky_days(spark, base, n=n).collect()}
+        literal = {r[0] for r in reports.lucky_days_literal(spark, base, n=n).collect()}
+        if previous is not None:
+            assert days <= previous[0] and literal <= previous[1]
+        previous = (days, literal)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,19 +26,21 @@ def _split(spark, df, folder, parts, order):
         ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_ledger_stream_over_micro_batches_and_restart(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_ledger_stream_over_micro_batches_and_restart(spark, scratch_dir, compact_every):
     base = data_dir("odd")
     p2p = read_table(spark, base, "p2p")
     checks = read_table(spark, base, "checks")
     ledger = read_table(spark, base, "transferred_points")
     src = os.path.join(scratch_dir, "in", "p2p.parquet")
-    first, second = p2p.filter(F.col("id") % 2 == 0), p2p.filter(F.col("id") % 2 == 1)
+    halves = p2p.withColumn("_half", F.ntile(2).over(Window.orderBy("id", "check_id", "time_s")))
+    first, second = halves.filter("_half = 1").drop("_half"), halves.filter("_half = 2").drop("_half")
     _split(spark, first, src, 3, "id")
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    jobs.stream_points_ledger(spark, src, checks, ledger, out, ck, max_files=1).awaitTermination()
+    jobs.stream_points_ledger(spark, src, checks, ledger, out, ck, max_files=1, compact_every=compact_every).awaitTermination()
     # restart with the same checkpoint after more files (late and repeated rows among them) arrive
     _split(spark, second.unionByName(first.limit(50)), src, 2, "id")
-    jobs.stream_points_ledger(spark, src, checks, ledger, out, ck, max_files=1).awaitTermination()
+    jobs.stream_points_ledger(spark, src, checks, ledger, out, ck, max_files=1, compact_every=compact_every).awaitTermination()
     expected = points.update_points_ledger(ledger, p2p, checks)
     assert _rows(jobs.latest_ledger(spark, out, ledger)) == _rows(expected)
 
