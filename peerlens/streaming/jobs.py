@@ -65,13 +65,6 @@ def _trigger(trigger: dict | None) -> dict:
 # -- points ledger ----------------------------------------------------------
 
 
-def ledger_version(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{out}/ledger/v={batch_id}")
-    except AnalysisException:
-        return None
-
-
 def stream_points_ledger(
     spark: SparkSession,
     p2p_source: str,
@@ -260,12 +253,14 @@ def stream_review_requests(
     as_of: dt.date,
     max_files: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Apply request batches as they arrive, in ``seq`` order.
 
     Batch ``k`` sees the starting tables plus the rows accepted in batches
     ``0 .. k-1`` and writes its decisions, new rows, rejected requests and
-    ledger version under ``b=k``.  Replaying batch ``k`` reads the same
+    ledger increment under ``b=k`` (with a full ledger every
+    ``compact_every`` batches, as in :func:`stream_points_ledger`).  Replaying batch ``k`` reads the same
     earlier batches and overwrites the same folders, so a restart never
     applies a request twice.  Batches must arrive in ``seq`` order (for
     example one file per time slice).
@@ -283,8 +278,6 @@ def stream_review_requests(
             extra = earlier(session, f"{name}_new", batch_id)
             if extra is not None:
                 state[name] = state[name].unionByName(extra)
-        prev_ledger = ledger_version(session, out, batch_id - 1) if batch_id > 0 else None
-        ledger = prev_ledger if prev_ledger is not None else tables["transferred_points"]
         decisions, review = decide_requests(state, batch, as_of)
         base = f"b={batch_id}"
         decisions.write.mode("overwrite").parquet(f"{out}/_stage/decisions/{base}")
@@ -299,13 +292,15 @@ def stream_review_requests(
             batch.select("seq", "state", "time_s"), "seq"
         ).select(F.col("stage_row_id").alias("id"), "check_id", "state", "time_s")
         rejected = decided.filter(~F.col("accepted")).select("seq", "reason").join(batch, "seq")
-        new_ledger = points.update_points_ledger(ledger, new_p2p, state["checks"].unionByName(new_checks))
+        increment = points.review_counts(new_p2p, state["checks"].unionByName(new_checks))
         decided.write.mode("overwrite").parquet(f"{out}/decisions/{base}")
         new_checks.write.mode("overwrite").parquet(f"{out}/checks_new/{base}")
         new_p2p.write.mode("overwrite").parquet(f"{out}/p2p_new/{base}")
         new_auto.write.mode("overwrite").parquet(f"{out}/autotests_new/{base}")
         rejected.write.mode("overwrite").parquet(f"{out}/rejected/{base}")
-        new_ledger.write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
+        increment.write.mode("overwrite").parquet(f"{out}/increments/{base}")
+        if batch_id % compact_every == 0:
+            ledger_as_of(session, out, tables["transferred_points"], batch_id).write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
         session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")
 
     return rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start()

@@ -88,3 +88,17 @@ def test_request_stream_split_equals_one_batch(spark, scratch_dir):
     # a rerun of the finished stream finds nothing new and changes nothing
     jobs.stream_review_requests(spark, src, tables, out, ck, maintenance.BATCH_DAY, max_files=1).awaitTermination()
     assert _rows(jobs.applied_requests(spark, out)) == _rows(whole)
+
+
+def test_request_stream_keeps_the_ledger_current(spark, scratch_dir):
+    base = data_dir("odd")
+    names = ["peers", "tasks", "checks", "p2p", "autotests", "transferred_points"]
+    tables = {n: read_table(spark, base, n) for n in names}
+    src = os.path.join(scratch_dir, "in", "review_requests.parquet")
+    _split(spark, read_table(spark, base, "review_requests"), src, 3, "seq")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    jobs.stream_review_requests(spark, src, tables, out, ck, maintenance.BATCH_DAY, max_files=1, compact_every=2).awaitTermination()
+    whole = os.path.join(scratch_dir, "whole")
+    maintenance.apply_review_requests(spark, base, out=whole)
+    streamed = jobs.latest_ledger(spark, out, tables["transferred_points"])
+    assert _rows(streamed) == _rows(maintenance.read_snapshot(spark, whole, "transferred_points"))
