@@ -135,3 +135,18 @@ def test_attendance_reports_read_the_published_partitioned_log(spark, scratch_di
     with contextlib.redirect_stdout(text):
         reports.peers_stayed_all_day(spark, base, attendance=folder).explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(visit_date" in text.getvalue()
+
+
+def test_strict_admission_fails_on_a_rejected_award(spark):
+    import pytest
+
+    checks = spark.createDataFrame([(1, "ann", "C1_a", D)], schemas.CHECKS)
+    tasks = spark.createDataFrame([("C1_a", "None", 100)], schemas.TASKS)
+    p2p = spark.createDataFrame([(1, 1, "bob", "Start", 10), (2, 1, "bob", "Success", 20)], schemas.P2P)
+    autotests = spark.createDataFrame([], schemas.AUTOTESTS)
+    good = spark.createDataFrame([(1, 1, 100)], schemas.XP)
+    assert writes.admit_xp(good, checks, tasks, p2p, autotests, strict=True).first()["accepted"]
+    too_much = spark.createDataFrame([(2, 1, 101)], schemas.XP)
+    assert writes.admit_xp(too_much, checks, tasks, p2p, autotests).first()["reason"] == "exceeds_max_xp"
+    with pytest.raises(Exception, match="exceeds_max_xp"):
+        writes.admit_xp(too_much, checks, tasks, p2p, autotests, strict=True).collect()
