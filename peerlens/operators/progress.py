@@ -447,3 +447,37 @@ def task_retake_counts(checks: DataFrame, xp: DataFrame) -> DataFrame:
         F.col("peers_with_retakes").cast("long"),
         (F.col("_attempts").cast("decimal(20,0)") / F.col("peers_completed")).cast("decimal(9,3)").alias("mean_attempts"),
     )
+
+
+def block_completion_cohorts(tasks: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
+    """Per block and month of a peer's first check in it: how fast the cohort finished the block.
+
+    A peer's start in a block is its earliest check of any of the block's
+    tasks; it finished the block on the day it completed the last of them
+    (as in :func:`all_block_finishers`).  Shares are percent of the cohort,
+    rounded half up to 3 decimals.
+    """
+    members = block_tasks(tasks)
+    starts = (
+        checks.join(members, F.col("task") == F.col("title"), "inner")
+        .groupBy("block", "peer")
+        .agg(F.min("check_date").alias("started"))
+    )
+    finished = _finishers(members, checks, xp).select("block", "peer", F.col("day").alias("finished"))
+    cohort = starts.join(finished, ["block", "peer"], "left").withColumn(
+        "days", F.datediff("finished", "started")
+    )
+    grouped = cohort.groupBy("block", F.trunc("started", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("peers"),
+        F.count_if(F.col("days") <= 30).alias("d30"),
+        F.count_if(F.col("days") <= 60).alias("d60"),
+        F.count_if(F.col("days") <= 90).alias("d90"),
+    )
+    return grouped.select(
+        "block",
+        "cohort_month",
+        F.col("peers").cast("long"),
+        percent(F.col("d30"), F.col("peers")).alias("within_30_days"),
+        percent(F.col("d60"), F.col("peers")).alias("within_60_days"),
+        percent(F.col("d90"), F.col("peers")).alias("within_90_days"),
+    )

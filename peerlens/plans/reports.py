@@ -182,6 +182,12 @@ def peer_progress_report(spark: SparkSession, base: str) -> DataFrame:
     return progress.peer_progress_report(peers, checks, p2p, autotests, xp, tp)
 
 
+def block_completion_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Per block and start month: share of the cohort that finished within 30, 60 and 90 days."""
+    tasks, checks, xp = _t(spark, base, "tasks", "checks", "xp")
+    return progress.block_completion_cohorts(tasks, checks, xp)
+
+
 def task_retake_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per task: completers, completers who needed retakes, mean attempts to pass."""
     checks, xp = _t(spark, base, "checks", "xp")
