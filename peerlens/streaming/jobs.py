@@ -193,6 +193,9 @@ def routed_xp(spark: SparkSession, out: str) -> DataFrame:
 # -- check outcomes ---------------------------------------------------------
 
 
+_FLAG_NAMES = ["any_failure", "review_success", "has_autotest", "autotest_success", "start_s"]
+
+
 def stream_check_outcomes(
     spark: SparkSession,
     p2p_source: str,
@@ -201,19 +204,26 @@ def stream_check_outcomes(
     checkpoint: str,
     max_files: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep per-check stage flags current while review and autotest rows arrive.
 
     A streaming aggregation per ``check_id`` (update mode) emits only the
-    checks touched by a batch; each batch writes those rows as a delta and
-    readers take the newest delta per check (:func:`current_outcomes`).
+    checks touched by a batch; each batch writes those rows as a delta, and
+    every ``compact_every`` batches the newest flags of every check are also
+    written in full, so readers (:func:`current_outcomes`) combine one full
+    copy with the few deltas after it.
     """
     review = _read_stream(spark, p2p_source, "p2p", max_files)
     auto = _read_stream(spark, autotests_source, "autotests", max_files)
     flags = outcomes.stage_flags(review, auto)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/flags/b={batch_id}")
+        if batch_id % compact_every == 0:
+            flags_as_of(session, out, batch_id).write.mode("overwrite").parquet(f"{out}/flags_full/v={batch_id}")
+        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")
 
     return (
         flags.writeStream.outputMode("update")
@@ -224,16 +234,35 @@ def stream_check_outcomes(
     )
 
 
-def current_outcomes(spark: SparkSession, out: str, checks: DataFrame) -> DataFrame:
-    """Outcome per check from the newest flags delta of each check."""
+def flags_as_of(spark: SparkSession, out: str, batch_id: int, include_same: bool = False) -> DataFrame:
+    """Newest stage flags per check after batch ``batch_id`` (``check_id, batch_id`` and the flags)."""
+    full = _batches(spark, f"{out}/flags_full")
+    base_version = None
+    if full is not None:
+        bound = F.col("v") <= batch_id if include_same else F.col("v") < batch_id
+        base_version = full.filter(bound).agg(F.max("v")).first()[0]
+    parts = []
+    low = -1
+    if base_version is not None:
+        parts.append(spark.read.parquet(f"{out}/flags_full/v={base_version}").select("check_id", "batch_id", *_FLAG_NAMES))
+        low = base_version
     deltas = _batches(spark, f"{out}/flags")
-    names = ["any_failure", "review_success", "has_autotest", "autotest_success", "start_s"]
-    if deltas is None:
-        latest = spark.createDataFrame([], "check_id bigint, any_failure boolean, review_success boolean, has_autotest boolean, autotest_success boolean, start_s int")
-    else:
-        latest = deltas.groupBy("check_id").agg(
-            F.max_by(F.struct(*names), "batch_id").alias("f")
-        ).select("check_id", *[F.col(f"f.{n}").alias(n) for n in names])
+    if deltas is not None:
+        parts.append(deltas.filter((F.col("b") > low) & (F.col("b") <= batch_id)).select("check_id", "batch_id", *_FLAG_NAMES))
+    if not parts:
+        return spark.createDataFrame(
+            [], "check_id bigint, batch_id bigint, any_failure boolean, review_success boolean, has_autotest boolean, autotest_success boolean, start_s int"
+        )
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = rows.groupBy("check_id").agg(F.max_by(F.struct("batch_id", *_FLAG_NAMES), "batch_id").alias("f"))
+    return newest.select("check_id", *[F.col(f"f.{n}").alias(n) for n in ["batch_id", *_FLAG_NAMES]])
+
+
+def current_outcomes(spark: SparkSession, out: str, checks: DataFrame) -> DataFrame:
+    """Outcome per check from the newest stage flags of each check."""
+    committed = _batches(spark, f"{out}/_committed")
+    last = committed.agg(F.max("b")).first()[0] if committed is not None else -1
+    latest = flags_as_of(spark, out, last, include_same=True)
     return (
         checks.select(F.col("id").alias("check_id"), "peer", "task", "check_date")
         .join(latest, "check_id", "left")

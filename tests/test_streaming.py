@@ -61,16 +61,17 @@ def test_xp_stream_never_duplicates_an_id(spark, scratch_dir):
     assert _rows(routed) == _rows(expected)
 
 
-def test_outcome_stream_counts_late_rows(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [1, 20])
+def test_outcome_stream_counts_late_rows(spark, scratch_dir, compact_every):
     base = data_dir("odd")
     p2p, autotests, checks = (read_table(spark, base, n) for n in ("p2p", "autotests", "checks"))
     psrc, asrc = os.path.join(scratch_dir, "p2p.parquet"), os.path.join(scratch_dir, "autotests.parquet")
     _split(spark, p2p, psrc, 2, "id")
     _split(spark, autotests.filter(F.col("id") > 100), asrc, 2, "id")
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    jobs.stream_check_outcomes(spark, psrc, asrc, out, ck, max_files=1).awaitTermination()
+    jobs.stream_check_outcomes(spark, psrc, asrc, out, ck, max_files=1, compact_every=compact_every).awaitTermination()
     _split(spark, autotests.filter(F.col("id") <= 100), asrc, 1, "id")  # late autotest rows
-    jobs.stream_check_outcomes(spark, psrc, asrc, out, ck, max_files=1).awaitTermination()
+    jobs.stream_check_outcomes(spark, psrc, asrc, out, ck, max_files=1, compact_every=compact_every).awaitTermination()
     assert _rows(jobs.current_outcomes(spark, out, checks)) == _rows(outcomes.check_outcomes(checks, p2p, autotests))
 
 
