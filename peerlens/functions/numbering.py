@@ -5,6 +5,10 @@ Here the ordering column is cut into at most ``buckets`` value ranges; rows
 are counted per range (a tiny table, whose size is bounded by ``buckets``),
 the counts give each range's offset, and rows are numbered inside their
 range in parallel.
+
+Ranges have equal width, so they are balanced when the ordering column is
+roughly dense, as request sequence numbers are; a range never holds more
+than ``(max - min) / buckets + 1`` distinct values.
 """
 
 from __future__ import annotations
