@@ -142,10 +142,11 @@ def block_start_flags(peers: DataFrame, checks: DataFrame, tasks: DataFrame | No
         in2 = F.col("task").startswith(block2)
         attempts = checks
     else:
+        # the block comes from the curriculum side of the join, not from a regex per check
         titles = block_tasks(tasks).filter(F.col("block").isin(block1, block2))
-        attempts = checks.join(titles, F.col("task") == F.col("title"), "left_semi")
-        in1 = block_of("task") == block1
-        in2 = block_of("task") == block2
+        attempts = checks.select("peer", "task").join(titles, F.col("task") == F.col("title"), "inner")
+        in1 = F.col("block") == block1
+        in2 = F.col("block") == block2
     flags = attempts.groupBy("peer").agg(
         F.bool_or(in1).alias("s1"), F.bool_or(in2).alias("s2")
     )
