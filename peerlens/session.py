@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # let Spark delete the reliable checkpoints it wrote once they are no longer referenced
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # batch jobs run unattended: no web UI; pass conf={"spark.ui.enabled": "true"} to watch one
     "spark.ui.enabled": "false",
 }
