@@ -90,11 +90,27 @@ def admit_xp_literal(spark: SparkSession, base: str) -> DataFrame:
 # -- request batches --------------------------------------------------------
 
 
-def add_p2p_checks(spark: SparkSession, base: str, as_of: dt.date = BATCH_DAY) -> DataFrame:
-    """Decisions for the review requests of a batch."""
+def add_p2p_checks(spark: SparkSession, base: str, out: str | None = None, as_of: dt.date = BATCH_DAY) -> DataFrame:
+    """Decisions for the review requests of a batch; writes the new checks and p2p rows.
+
+    Accepted Starts open checks dated ``as_of`` (``checks_new``); every
+    accepted request becomes a p2p row with the request's checker, state and
+    time (``p2p_new``).  Returns the decisions.
+    """
     t = read_tables(spark, base, ["review_requests", "checks", "p2p", "peers", "tasks"])
+    root = _target(spark, out, "p2p-batch")
     d = writes.add_p2p_checks(t["review_requests"], t["checks"], t["p2p"], t["peers"], t["tasks"], as_of)
-    return d.select("seq", "accepted", "reason", "check_id", "p2p_id")
+    _write(d, f"{root}/decisions.parquet")
+    decided = spark.read.parquet(f"{root}/decisions.parquet")
+    accepted = decided.filter("accepted")
+    _write(
+        accepted.filter(F.col("state") == START).select(
+            F.col("check_id").alias("id"), F.col("checked_peer").alias("peer"), "task", "check_date"
+        ),
+        f"{root}/checks_new.parquet",
+    )
+    _write(accepted.select(F.col("p2p_id").alias("id"), "check_id", "checking_peer", "state", "time_s"), f"{root}/p2p_new.parquet")
+    return decided.select("seq", "accepted", "reason", "check_id", "p2p_id")
 
 
 def _autotests(spark: SparkSession, base: str, mode: str) -> DataFrame:

@@ -150,3 +150,18 @@ def test_strict_admission_fails_on_a_rejected_award(spark):
     assert writes.admit_xp(too_much, checks, tasks, p2p, autotests).first()["reason"] == "exceeds_max_xp"
     with pytest.raises(Exception, match="exceeds_max_xp"):
         writes.admit_xp(too_much, checks, tasks, p2p, autotests, strict=True).collect()
+
+
+def test_p2p_batch_job_writes_new_checks_and_rows(spark, scratch_dir):
+    from peerlens.plans import maintenance
+
+    base = data_dir("sf0.01")
+    out = f"{scratch_dir}/p2p"
+    decided = maintenance.add_p2p_checks(spark, base, out=out)
+    accepted = decided.filter("accepted").count()
+    new_checks = spark.read.parquet(f"{out}/checks_new.parquet")
+    new_p2p = spark.read.parquet(f"{out}/p2p_new.parquet")
+    assert new_p2p.count() == accepted
+    assert new_checks.select("check_date").distinct().collect() == [(dt.date(2024, 9, 1),)]
+    assert new_checks.count() == new_p2p.filter("state = 'Start'").count()
+    assert new_p2p.join(new_checks.withColumnRenamed("id", "check_id"), "check_id", "left_anti").filter("state = 'Start'").count() == 0
