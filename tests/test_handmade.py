@@ -6,6 +6,7 @@ All names and rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -165,3 +166,81 @@ def test_p2p_batch_job_writes_new_checks_and_rows(spark, scratch_dir):
     assert new_checks.select("check_date").distinct().collect() == [(dt.date(2024, 9, 1),)]
     assert new_checks.count() == new_p2p.filter("state = 'Start'").count()
     assert new_p2p.join(new_checks.withColumnRenamed("id", "check_id"), "check_id", "left_anti").filter("state = 'Start'").count() == 0
+
+
+def test_literal_shares_overlap_and_can_go_negative(spark):
+    peers = spark.createDataFrame([("ann", D), ("bob", D)], schemas.PEERS)
+    tasks = spark.createDataFrame([("SQL1_a", "None", 100), ("A1_b", "SQL1_a", 100), ("AP1_c", "A1_b", 100)], schemas.TASKS)
+    checks = spark.createDataFrame([(1, "ann", "SQL1_a", D), (2, "ann", "AP1_c", D), (3, "bob", "SQL1_a", D)], schemas.CHECKS)
+    spec = progress.block_start_shares(peers, tasks, checks, "SQL", "A").first()
+    assert [str(v) for v in spec] == ["100.000", "0.000", "0.000", "0.000"]
+    # literal: 'A' is a prefix, so AP1 counts; both peers started SQL, ann also 'A'
+    literal = progress.block_start_shares(peers, tasks, checks, "SQL", "A", mode="literal").first()
+    assert [str(v) for v in literal] == ["100.000", "50.000", "50.000", "-100.000"]
+
+
+def test_third_task_test_differs_between_modes(spark):
+    checks = spark.createDataFrame(
+        [(1, "ann", "T1", D), (2, "ann", "T2", D), (3, "ann", "T3", D), (4, "bob", "T1", D), (5, "bob", "T2", D)],
+        schemas.CHECKS,
+    )
+    xp = spark.createDataFrame([(i, i, 10) for i in range(1, 6)], schemas.XP)
+    assert rows(progress.passed_two_not_third(checks, xp, "T1", "T2", "T3")) == [("bob",)]
+    assert rows(progress.passed_two_not_third(checks, xp, "T1", "T2", "T3", mode="literal")) == [("ann",), ("bob",)]
+
+
+def test_literal_leavers_count_every_exit_and_later_days(spark):
+    end = dt.date(2024, 8, 31)
+    later = end + dt.timedelta(days=1)
+    visits = []
+    for i in range(3):  # three days with one step-out and the final exit each
+        day = end - dt.timedelta(days=i)
+        visits += [(10 * i + 1, "ann", day, 100, 1), (10 * i + 2, "ann", day, 200, 2), (10 * i + 3, "ann", day, 300, 1), (10 * i + 4, "ann", day, 400, 2)]
+    visits += [(99, "ann", later, 100, 1), (98, "ann", later, 200, 2)]
+    tt = spark.createDataFrame(visits, schemas.TIME_TRACKING)
+    assert rows(attendance.frequent_leavers(tt, 30, 2, end)) == [("ann",)]           # 3 step-outs > 2
+    assert rows(attendance.frequent_leavers(tt, 30, 3, end)) == []
+    assert rows(attendance.frequent_leavers(tt, 30, 6, end, mode="literal")) == [("ann",)]  # 7 exits > 6
+
+
+def test_month_names_trimmed_or_padded(spark):
+    peers = spark.createDataFrame([("ann", dt.date(2000, 5, 1))], schemas.PEERS)
+    tt = spark.createDataFrame([(1, "ann", D, 100, 1), (2, "ann", D, 50000, 1)], schemas.TIME_TRACKING)
+    assert [tuple(r) for r in attendance.early_entry_share_by_birth_month(peers, tt).collect()] == [("May", Decimal("50.000"))]
+    assert attendance.early_entry_share_by_birth_month(peers, tt, mode="literal").first()["month"] == "May      "
+
+
+def test_definition_search_plain_text_versus_pattern(spark):
+    from peerlens.operators import metadata
+
+    param = {"pos": 1, "name": "p", "data_type": "int", "mode": "IN"}
+    routines = spark.createDataFrame(
+        [
+            (1, "public", "f1", "FUNCTION", False, "select x_tmp from t", [param]),
+            (2, "public", "f2", "FUNCTION", False, "select xatmp from t", [param]),   # '_' matches any one character
+            (3, "public", "p3", "PROCEDURE", False, "call x_tmp()", []),             # no parameters
+            (4, "public", "f4", "FUNCTION", True, "select x_tmp", [param]),           # set-returning
+            (5, "public", "f5", "FUNCTION", False, None, [param]),
+        ],
+        schemas.ROUTINES,
+    )
+    assert sorted(r["routine_id"] for r in metadata.search_definitions(routines, "_tmp").collect()) == [1, 3]
+    assert sorted(r["routine_id"] for r in metadata.search_definitions(routines, "_tmp", mode="literal").collect()) == [1, 2]
+
+
+def test_literal_streaks_run_over_raw_stage_rows(spark):
+    checks = spark.createDataFrame([(i, "ann", "T1", D) for i in (1, 2, 3)], schemas.CHECKS)
+    tasks = spark.createDataFrame([("T1", "None", 100)], schemas.TASKS)
+    p2p = spark.createDataFrame(
+        [(1, 1, "bob", "Start", 100), (2, 1, "bob", "Success", 110),
+         (3, 2, "bob", "Start", 200), (4, 2, "bob", "Success", 210),
+         (5, 3, "bob", "Start", 300), (6, 3, "bob", "Success", 310)],
+        schemas.P2P,
+    )
+    autotests = spark.createDataFrame([], schemas.AUTOTESTS)
+    xp = spark.createDataFrame([(1, 1, 100), (2, 2, 90), (3, 3, 80)], schemas.XP)
+    # documented: three successful checks of high XP in a row
+    assert rows(progress.lucky_days(checks, p2p, autotests, xp, tasks, 3)) == [(D,)]
+    # literal: Start rows break the run between the Success rows
+    assert rows(progress.lucky_days_literal(checks, p2p, autotests, 2)) == []
+    assert rows(progress.lucky_days_literal(checks, p2p, autotests, 1)) == [(D,)]
