@@ -196,11 +196,12 @@ def block_start_shares(peers: DataFrame, tasks: DataFrame, checks: DataFrame, bl
     )
 
 
-def block_start_shares_approx(peers: DataFrame, tasks: DataFrame, checks: DataFrame, block1: str, block2: str, rsd: float = 0.01) -> DataFrame:
+def block_start_shares_approx(peers: DataFrame, tasks: DataFrame, checks: DataFrame, block1: str, block2: str, lg_k: int = 14) -> DataFrame:
     """Block start shares from HyperLogLog distinct counts, for very large peer sets.
 
-    One pass over the checks of the two blocks with mergeable sketches: no
-    shuffle of rows by peer.  ``both`` follows by inclusion-exclusion, and
+    One pass over the checks of the two blocks with mergeable DataSketches
+    HLL sketches (``2**lg_k`` buckets; lg_k = 14 gives about 0.8% relative
+    error): no shuffle of rows by peer.  ``both`` follows by inclusion-exclusion, and
     ``neither`` is the remainder, so the four shares sum to 100.
     """
     titles = block_tasks(tasks).filter(F.col("block").isin(block1, block2))
@@ -209,10 +210,13 @@ def block_start_shares_approx(peers: DataFrame, tasks: DataFrame, checks: DataFr
         .join(peers, F.col("peer") == F.col("nickname"), "left_semi")
     )
     b = F.col("block")
+    def distinct(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
     sketch = attempts.agg(
-        F.approx_count_distinct(F.when(b == block1, F.col("peer")), rsd).alias("u1"),
-        F.approx_count_distinct(F.when(b == block2, F.col("peer")), rsd).alias("u2"),
-        F.approx_count_distinct(F.col("peer"), rsd).alias("u12"),
+        distinct(F.when(b == block1, F.col("peer"))).alias("u1"),
+        distinct(F.when(b == block2, F.col("peer"))).alias("u2"),
+        distinct(F.col("peer")).alias("u12"),
     )
     n = peers.agg(F.count(F.lit(1)).alias("n"))
     both = F.greatest(F.lit(0), F.least(F.col("u1"), F.col("u2"), F.col("u1") + F.col("u2") - F.col("u12")))

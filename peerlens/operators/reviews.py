@@ -87,17 +87,21 @@ def unpaired_stage_rows(p2p: DataFrame, autotests: DataFrame) -> DataFrame:
     return per.filter(~fine)
 
 
-def distinct_reviewers_per_task_approx(checks: DataFrame, p2p: DataFrame, rsd: float = 0.015) -> DataFrame:
+def distinct_reviewers_per_task_approx(checks: DataFrame, p2p: DataFrame, lg_k: int = 13) -> DataFrame:
     """Approximate distinct reviewers and distinct reviewed peers per task.
 
-    HyperLogLog sketches merge map-side, so only per-partition sketches are
-    shuffled by task, however few tasks there are.
+    DataSketches HLL sketches (``2**lg_k`` buckets, about 1.2% relative error
+    at 13) merge map-side, so only per-partition sketches are shuffled by
+    task, however few tasks there are.
     """
+    def distinct(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
     by_task = checks.select(F.col("id").alias("check_id"), "task", "peer")
     reviewers = p2p.select("check_id", "checking_peer").join(by_task, "check_id").groupBy("task").agg(
-        F.approx_count_distinct("checking_peer", rsd).alias("reviewers")
+        distinct(F.col("checking_peer")).alias("reviewers")
     )
-    peers = by_task.groupBy("task").agg(F.approx_count_distinct("peer", rsd).alias("peers"))
+    peers = by_task.groupBy("task").agg(distinct(F.col("peer")).alias("peers"))
     return peers.join(reviewers, "task", "left").select(
         "task", F.coalesce("reviewers", F.lit(0)).cast("long").alias("reviewers"), F.col("peers").cast("long")
     )
