@@ -136,3 +136,18 @@ def reviewer_pass_bias(p2p: DataFrame, checks: DataFrame) -> DataFrame:
         F.round(expected, 3).alias("expected_share"),
         F.round(share - expected, 3).alias("bias"),
     )
+
+
+def stale_open_reviews(checks: DataFrame, p2p: DataFrame, as_of, days: int) -> DataFrame:
+    """Per reviewer: reviews still open more than ``days`` days after their check's date.
+
+    Open means a start row by the reviewer and no result row by them (as in
+    :func:`open_reviews`); age is counted from the check date to ``as_of``.
+    """
+    opened = open_reviews(p2p).join(checks.select(F.col("id").alias("check_id"), "check_date"), "check_id")
+    aged = opened.withColumn("days_open", F.datediff(F.lit(as_of).cast("date"), F.col("check_date")))
+    return (
+        aged.filter(F.col("days_open") > days)
+        .groupBy("checking_peer")
+        .agg(F.count(F.lit(1)).alias("stale_reviews"), F.max("days_open").cast("int").alias("oldest_days"))
+    )

@@ -288,6 +288,12 @@ def reviewer_pass_bias(spark: SparkSession, base: str) -> DataFrame:
     return reviews.reviewer_pass_bias(p2p, checks)
 
 
+def stale_open_reviews(spark: SparkSession, base: str, as_of: dt.date = dt.date(2024, 9, 1), days: int = 30) -> DataFrame:
+    """Per reviewer: reviews still open more than `days` days after their check date."""
+    checks, p2p = _t(spark, base, "checks", "p2p")
+    return reviews.stale_open_reviews(checks, p2p, as_of, days)
+
+
 def distinct_reviewers_per_task_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct reviewers and reviewed peers per task."""
     checks, p2p = _t(spark, base, "checks", "p2p")
