@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,19 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or publish tables without an explicit target write
     below this folder, which on a cluster must be storage every executor
-    can reach.  The setting is read from the session; only a local session
-    (``local[...]`` master) without one gets a folder of its own, because
-    there the driver's disk is the executors' disk.
+    can reach.  The setting is read from the session; without it a folder
+    below ``spark.sql.warehouse.dir`` serves, which is shared as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise ValueError("spark.checkpoint.dir is not set; configure a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="peerlens-checkpoints-")
+    root = (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
