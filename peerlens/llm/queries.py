@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerlens.llm.exact_dedup import exact_duplicates
+from peerlens.llm.labelled import fold
+from peerlens.llm.mixing import mix
 from peerlens.llm.packing import pack
+from peerlens.llm.quality import learn_quality, quality_scores
+from peerlens.llm.simhash_dedup import near_duplicates
 from peerlens.llm.tables import read
 
 
@@ -24,3 +29,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with the copy of each text that stays."""
     return exact_duplicates(read(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the group of near copies each belongs to."""
+    return near_duplicates(read(spark, folder, "documents"), words=4, max_bits=4)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document gives to a mix of the sources at weights 3, 1, 2 and 1.5 epochs in all."""
+    return mix(read(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most_epochs=2.0)
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of all documents, learned from four fifths of the labels; the rest can test it."""
+    docs, held_out = read(spark, folder, "documents"), fold(F.col("doc_id"), 5) == 0
+    labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return _judged(quality_scores(docs, learn_quality(docs, labels)), held_out)

@@ -11,7 +11,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from peerlens.llm.texts import collapse_blanks, lower_ascii
 
 #: Words that a worker process remembers; further ones are encoded each time.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED = 64
 _CLOSING = b".,;:!?"
 
