@@ -61,8 +61,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     ``docs``: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``.
     """
     key = F.xxhash64(F.lit(seed), "doc_id")
-    sized = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"),
-                        key.alias("key"))
+    sized = stored(docs.select(
+        F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), key.alias("key")
+    ), "document-sizes")  # texts are read once, although range partitioning reads its input twice
     order = [F.col("source"), F.col("key"), F.col("doc_id"), F.col("size")]
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = stored(sized.repartitionByRange(ranges, *order).withColumn("slice", F.spark_partition_id()), "sized-documents")

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from peerlens.llm.exact_dedup import exact_duplicates
 from peerlens.llm.labelled import fold
+from peerlens.llm.lexicon_fingerprint import compare_with_edited
 from peerlens.llm.mixing import mix
 from peerlens.llm.packing import pack
 from peerlens.llm.quality import learn_quality, quality_scores
+from peerlens.llm.secret_scan import find_secrets
 from peerlens.llm.simhash_dedup import near_duplicates
 from peerlens.llm.tables import read
+from peerlens.llm.toxicity import character_model, learn_toxic_words, toxicity_scores
 
 
 def lower_case_tokenizer() -> str:
@@ -50,3 +53,28 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read(spark, folder, "documents"), fold(F.col("doc_id"), 5) == 0
     labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     return _judged(quality_scores(docs, learn_quality(docs, labels)), held_out)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of all documents, learned from three quarters of the labels; the rest can test it."""
+    docs, held_out = read(spark, folder, "documents"), fold(F.col("doc_id"), 4) == 2
+    labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return _judged(toxicity_scores(docs, learn_toxic_words(docs, labels, character_model(docs))), held_out)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in all documents, counted and as text."""
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_secrets(read(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "guess")
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def edited_text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents beside those of half-replaced copies and of the next documents."""
+    return compare_with_edited(read(spark, folder, "documents"))

@@ -38,13 +38,21 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     if not 0 <= max_bits <= 5:
         raise ValueError("two halves with balls of one bit find distances up to 5 bits")
-    values = [_half(F.col("fingerprint"), half).bitwiseXOR(F.lit(flip)) + F.lit(half << _SEGMENT_BITS)
-              for half in (0, 1) for flip in (0, *(1 << bit for bit in range(_SEGMENT_BITS)))]
-    table = prints.select("fingerprint", F.explode(F.array(*values)).alias("value"))
+    flips = [0, *(1 << bit for bit in range(_SEGMENT_BITS))]
+    entries = F.array(*(F.struct(F.lit(half).alias("half"), _half(F.col("fingerprint"), half).bitwiseXOR(F.lit(flip)).alias("value"))
+                        for half in (0, 1) for flip in flips))
+    table = prints.select("fingerprint", F.inline(entries))
     a, b = table.alias("a"), table.alias("b")
-    distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    met = (F.col("a.value") == F.col("b.value")) & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (distance <= max_bits)
-    return a.join(b, met).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
+    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    low, high = _half(differing, 0), _half(differing, 1)
+    own = F.when(F.col("a.half") == 0, low).otherwise(high)
+    # Of the values under which a pair meets, one is a's half with the lowest differing bit flipped.
+    once = F.col("a.value") == F.when(F.col("a.half") == 0, _half(F.col("a.fingerprint"), 0)).otherwise(
+        _half(F.col("a.fingerprint"), 1)).bitwiseXOR(own.bitwiseAND(-own))
+    met = (F.col("a.half") == F.col("b.half")) & (F.col("a.value") == F.col("b.value")) & (
+        F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(differing) <= max_bits) & once & (
+        (F.col("a.half") == 0) | (F.bit_count(low) > 2))
+    return a.join(b, met).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
 def _half(value: Column, half: int) -> Column:
