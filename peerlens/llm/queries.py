@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peerlens.llm.exact_dedup import exact_duplicates
 from peerlens.llm.labelled import fold
+from peerlens.llm.language_model import score_documents
 from peerlens.llm.lexicon_fingerprint import compare_with_edited
 from peerlens.llm.mixing import mix
 from peerlens.llm.packing import pack
@@ -17,6 +18,7 @@ from peerlens.llm.secret_scan import find_secrets
 from peerlens.llm.simhash_dedup import near_duplicates
 from peerlens.llm.tables import read
 from peerlens.llm.toxicity import character_model, learn_toxic_words, toxicity_scores
+from peerlens.llm.web_archive import derive_records
 
 
 def lower_case_tokenizer() -> str:
@@ -78,3 +80,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def edited_text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents beside those of half-replaced copies and of the next documents."""
     return compare_with_edited(read(spark, folder, "documents"))
+
+
+def corpus_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a bigram model of all documents predicts each of them."""
+    return score_documents(read(spark, folder, "documents"))
+
+
+def web_text_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A metadata and a plain-text record for every page; pages carry no capture date, so all get the same one."""
+    return derive_records(read(spark, folder, "pages"), created="2024-01-01T00:00:00Z")
