@@ -17,44 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_number(df: DataFrame, order_col: str, name: str, start: DataFrame | None = None, buckets: int = 1024) -> DataFrame:
-    """Add ``name`` = offset + 1, 2, ... in ``order_col`` order (values must be unique).
-
-    ``start`` is an optional one-row DataFrame with a column ``offset``
-    (e.g. the current maximum id); numbering then continues after it.
-    """
-    v = F.col(order_col).cast("long")
-    bounds = df.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-    bounds = bounds.select("_lo", (F.expr(f"(_hi - _lo) div {buckets}") + F.lit(1)).alias("_w"))
-    staged = df.crossJoin(F.broadcast(bounds)).withColumn(
-        "_bk", F.expr(f"(CAST(`{order_col}` AS BIGINT) - _lo) div _w")
-    )
-    counts = staged.groupBy("_bk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_bk").orderBy(order_col)
-    numbered = staged.join(F.broadcast(offsets), "_bk").withColumn(
-        name, (F.col("_off") + F.row_number().over(within)).cast("long")
-    )
-    if start is not None:
-        numbered = numbered.crossJoin(F.broadcast(start.select(F.col("offset").alias("_start")))).withColumn(
-            name, F.col(name) + F.coalesce(F.col("_start"), F.lit(0))
-        ).drop("_start")
-    return numbered.drop("_bk", "_lo", "_w", "_off")
-
-
 def max_id(df: DataFrame, col: str = "id") -> DataFrame:
     """One-row ``offset`` = max(col), 0 for an empty table."""
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long").alias("offset"))
 
 
-def rank_among(df: DataFrame, order_col: str, flag: Column, name: str, start: DataFrame) -> DataFrame:
-    """Number the rows where ``flag`` holds (in ``order_col`` order) after ``start``; NULL elsewhere."""
-    marked = df.withColumn("_flag", flag)
-    chosen = dense_number(marked.filter(F.col("_flag")).select(order_col), order_col, name, start)
-    return marked.join(chosen, order_col, "left").drop("_flag")
-
-
 def rank_flags(df: DataFrame, order_col: str, flags: dict[str, Column], starts: dict[str, DataFrame], buckets: int = 1024) -> DataFrame:
     """Several dense sequences in one pass: for each ``name -> flag``, number the
     rows where the flag holds in ``order_col`` order, after ``starts[name]``'s

@@ -121,11 +121,13 @@ def reviewer_pass_bias(p2p: DataFrame, checks: DataFrame) -> DataFrame:
     )
     reviewed = results.join(checks.select(F.col("id").alias("check_id"), "task"), "check_id")
     passed = F.when(F.col("passed"), 1).otherwise(0)
-    norms = reviewed.groupBy("task").agg((F.sum(passed) / F.count(F.lit(1))).alias("task_share"))
-    per = reviewed.join(norms, "task").groupBy("checking_peer").agg(
-        F.count(F.lit(1)).alias("finished_reviews"),
-        F.sum(passed).alias("_passed"),
-        F.avg("task_share").alias("_expected"),
+    # counted per reviewer and task first, so that a popular task is a few rows when the shares are joined
+    counts = reviewed.groupBy("checking_peer", "task").agg(F.count(F.lit(1)).alias("n"), F.sum(passed).alias("_passed"))
+    norms = counts.groupBy("task").agg((F.sum("_passed") / F.sum("n")).alias("task_share"))
+    per = counts.join(norms, "task").groupBy("checking_peer").agg(
+        F.sum("n").alias("finished_reviews"),
+        F.sum("_passed").alias("_passed"),
+        (F.sum(F.col("n") * F.col("task_share")) / F.sum("n")).alias("_expected"),
     )
     share = F.col("_passed") * 100.0 / F.col("finished_reviews")
     expected = F.col("_expected") * 100.0

@@ -13,14 +13,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from peerlens import schemas
+from peerlens.functions import numbering
 from peerlens.functions.columns import START, SUCCESS
 from peerlens.operators import points, writes
 from peerlens.session import fresh_dir
-from peerlens.sources.tables import read_table, read_tables
+from peerlens.sources.tables import read_manifest, read_table, read_tables
 
 BATCH_DAY = dt.date(2024, 9, 1)
 
@@ -161,30 +162,52 @@ def decide_requests(tables: dict[str, DataFrame], requests: DataFrame, as_of: dt
     return decisions, review
 
 
-def _manifest(spark: SparkSession, root: str) -> dict | None:
-    try:
-        rows = spark.read.json(f"{root}/_manifest").collect()
-    except AnalysisException:
-        return None
-    return json.loads(rows[0]["body"]) if rows else None
+def _identity(base: str, as_of: dt.date, requests: DataFrame) -> dict:
+    """What tells one batch from another: where and when it applies, and its rows in any order."""
+    rows = requests.agg(F.count("*"), F.sum(F.xxhash64(*requests.columns).cast("decimal(38,0)"))).first()
+    return {"base": base.rstrip("/"), "as_of": as_of.isoformat(), "requests": rows[0], "digest": str(rows[1])}
 
 
-def apply_review_requests(spark: SparkSession, base: str, out: str | None = None, as_of: dt.date = BATCH_DAY) -> DataFrame:
+def _numbered_ledger(ledger: DataFrame, previous: DataFrame) -> DataFrame:
+    """The ledger with ids and types of the stored table; known pairs keep their id, new ones continue after the largest.
+
+    Only pairs first seen in the batch are numbered, at most one per request.
+    """
+    pair = ["checking_peer", "checked_peer"]
+    known = ledger.join(previous.groupBy(pair).agg(F.min("id").alias("id")), pair, "left")
+    new = known.filter("id IS NULL").withColumn("id", F.row_number().over(Window.orderBy(pair)))
+    new = new.crossJoin(F.broadcast(numbering.max_id(previous))).withColumn("id", F.col("id") + F.col("offset"))
+    columns = [F.col(f.name).cast(f.dataType) for f in schemas.TRANSFERRED_POINTS.fields]
+    return known.filter("id IS NOT NULL").select(columns).unionByName(new.select(columns))
+
+
+def apply_review_requests(
+    spark: SparkSession, base: str, out: str | None = None, as_of: dt.date = BATCH_DAY, requests: DataFrame | None = None
+) -> DataFrame:
     """Daily write job: apply a request batch and publish one new snapshot.
 
-    The snapshot folder holds the new rows of ``checks``, ``p2p`` and
-    ``autotests`` (appended to the base tables by readers, see
-    :func:`read_snapshot`), the full new ledger, the decisions and the
-    rejected requests.  A ``_manifest`` written last marks the snapshot as
-    published; a rerun of a published batch returns its recorded decisions
-    and changes nothing.
+    ``requests`` is the batch, by default the table ``review_requests`` in
+    ``base``.  The snapshot folder holds the new rows of ``checks``, ``p2p``
+    and ``autotests``, the full new ledger, the decisions and the rejected
+    requests.  It can be the ``base`` of the next day's batch and of every
+    report: readers add the new rows to the tables they belong to.
+
+    A ``_manifest`` written last marks the snapshot as published.  A rerun of
+    the same batch returns its recorded decisions and changes nothing; another
+    batch is refused, as it would replace the published one.
     """
     root = _target(spark, out, "snapshot")
-    if _manifest(spark, root) is not None:
+    if requests is None:
+        if read_manifest(spark, base) is not None:
+            raise ValueError(f"{base} is the snapshot of an earlier batch; pass the requests to apply to it")
+        requests = read_table(spark, base, "review_requests")
+    identity = _identity(base, as_of, requests)
+    published = read_manifest(spark, root)
+    if published is not None:
+        if any(published.get(key) != value for key, value in identity.items()):
+            raise ValueError(f"{root} holds the snapshot of another batch; choose a new folder")
         return spark.read.parquet(f"{root}/decisions.parquet")
-    names = ["review_requests", "peers", "tasks", "checks", "p2p", "autotests", "transferred_points"]
-    t = read_tables(spark, base, names)
-    requests = t["review_requests"]
+    t = read_tables(spark, base, ["peers", "tasks", "checks", "p2p", "autotests", "transferred_points"])
     decided, review = decide_requests(t, requests, as_of)
     accepted_reviews = review.filter("accepted")
     new_checks = accepted_reviews.filter(F.col("state") == START).select(
@@ -201,29 +224,23 @@ def apply_review_requests(spark: SparkSession, base: str, out: str | None = None
         .select(*requests.columns, "reason")
     )
     all_checks = t["checks"].unionByName(new_checks)
-    ledger = points.update_points_ledger(t["transferred_points"], new_p2p, all_checks)
+    ledger = _numbered_ledger(points.update_points_ledger(t["transferred_points"], new_p2p, all_checks), t["transferred_points"])
     _write(decided, f"{root}/decisions.parquet")
     _write(new_checks, f"{root}/checks_new.parquet")
     _write(new_p2p, f"{root}/p2p_new.parquet")
     _write(auto_rows, f"{root}/autotests_new.parquet")
     _write(ledger, f"{root}/transferred_points.parquet")
     _write(rejected, f"{root}/rejected_requests.parquet")
-    body = json.dumps({"base": base, "as_of": as_of.isoformat(), "tables": ["checks", "p2p", "autotests", "transferred_points"]})
+    body = json.dumps(identity | {"tables": ["checks", "p2p", "autotests", "transferred_points"]})
     spark.createDataFrame([(body,)], "body string").coalesce(1).write.mode("overwrite").json(f"{root}/_manifest")
     return spark.read.parquet(f"{root}/decisions.parquet")
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A table as published by :func:`apply_review_requests`: base rows plus the batch's new rows."""
-    manifest = _manifest(spark, root)
-    if manifest is None:
+    if read_manifest(spark, root) is None:
         raise ValueError(f"no published snapshot at {root}")
-    if table == "transferred_points":
-        return spark.read.parquet(f"{root}/transferred_points.parquet")
-    base = read_table(spark, manifest["base"], table)
-    if table in ("checks", "p2p", "autotests"):
-        return base.unionByName(spark.read.parquet(f"{root}/{table}_new.parquet"))
-    return base
+    return read_table(spark, root, table)
 
 
 # -- attendance -------------------------------------------------------------

@@ -22,12 +22,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from peerlens import schemas
 from peerlens.functions.columns import START
 from peerlens.operators import outcomes, points, writes
 from peerlens.plans.maintenance import decide_requests
+from peerlens.sources.tables import read_if_present
 
 
 def stream_path(base: str, table: str) -> str:
@@ -47,13 +47,6 @@ def _read_stream(spark: SparkSession, source: str, table: str, max_files: int |
     return reader.parquet(source)
 
 
-def _batches(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
-
-
 def _trigger(trigger: dict | None) -> dict:
     """Trigger options; by default drain what has arrived and stop (``availableNow``).
 
@@ -111,7 +104,7 @@ def ledger_as_of(spark: SparkSession, out: str, initial: DataFrame, batch_id: in
     ``batch_id`` itself; the compaction of that batch must not, since it is
     the one writing it.
     """
-    full = _batches(spark, f"{out}/ledger")
+    full = read_if_present(spark, f"{out}/ledger")
     base_version = None
     if full is not None:
         bound = F.col("v") <= batch_id if include_same else F.col("v") < batch_id
@@ -123,7 +116,7 @@ def ledger_as_of(spark: SparkSession, out: str, initial: DataFrame, batch_id: in
             "checking_peer", "checked_peer", F.col("points_amount").alias("ledger_points")
         )
         low = base_version
-    increments = _batches(spark, f"{out}/increments")
+    increments = read_if_present(spark, f"{out}/increments")
     if increments is not None:
         later = increments.filter((F.col("b") > low) & (F.col("b") <= batch_id)).groupBy("checking_peer", "checked_peer").agg(
             F.sum("reviews").alias("reviews")
@@ -138,7 +131,7 @@ def ledger_as_of(spark: SparkSession, out: str, initial: DataFrame, batch_id: in
 
 def latest_ledger(spark: SparkSession, out: str, initial: DataFrame) -> DataFrame:
     """The ledger after the last committed batch of :func:`stream_points_ledger`."""
-    committed = _batches(spark, f"{out}/_committed")
+    committed = read_if_present(spark, f"{out}/_committed")
     last = committed.agg(F.max("b")).first()[0] if committed is not None else -1
     return ledger_as_of(spark, out, initial, last, include_same=True)
 
@@ -176,10 +169,10 @@ def stream_admit_xp(
 def routed_xp(spark: SparkSession, out: str) -> DataFrame:
     """Both outputs of :func:`stream_admit_xp` as ``id, check_id, xp_amount, accepted, reason``."""
     parts = []
-    acc = _batches(spark, f"{out}/accepted")
+    acc = read_if_present(spark, f"{out}/accepted")
     if acc is not None:
         parts.append(acc.select("id", "check_id", "xp_amount", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")))
-    rej = _batches(spark, f"{out}/rejected")
+    rej = read_if_present(spark, f"{out}/rejected")
     if rej is not None:
         parts.append(rej.select("id", "check_id", "xp_amount", F.lit(False).alias("accepted"), "reason"))
     if not parts:
@@ -236,7 +229,7 @@ def stream_check_outcomes(
 
 def flags_as_of(spark: SparkSession, out: str, batch_id: int, include_same: bool = False) -> DataFrame:
     """Newest stage flags per check after batch ``batch_id`` (``check_id, batch_id`` and the flags)."""
-    full = _batches(spark, f"{out}/flags_full")
+    full = read_if_present(spark, f"{out}/flags_full")
     base_version = None
     if full is not None:
         bound = F.col("v") <= batch_id if include_same else F.col("v") < batch_id
@@ -246,7 +239,7 @@ def flags_as_of(spark: SparkSession, out: str, batch_id: int, include_same: bool
     if base_version is not None:
         parts.append(spark.read.parquet(f"{out}/flags_full/v={base_version}").select("check_id", "batch_id", *_FLAG_NAMES))
         low = base_version
-    deltas = _batches(spark, f"{out}/flags")
+    deltas = read_if_present(spark, f"{out}/flags")
     if deltas is not None:
         parts.append(deltas.filter((F.col("b") > low) & (F.col("b") <= batch_id)).select("check_id", "batch_id", *_FLAG_NAMES))
     if not parts:
@@ -260,7 +253,7 @@ def flags_as_of(spark: SparkSession, out: str, batch_id: int, include_same: bool
 
 def current_outcomes(spark: SparkSession, out: str, checks: DataFrame) -> DataFrame:
     """Outcome per check from the newest stage flags of each check."""
-    committed = _batches(spark, f"{out}/_committed")
+    committed = read_if_present(spark, f"{out}/_committed")
     last = committed.agg(F.max("b")).first()[0] if committed is not None else -1
     latest = flags_as_of(spark, out, last, include_same=True)
     return (
@@ -297,7 +290,7 @@ def stream_review_requests(
     rows = _read_stream(spark, requests_source, "review_requests", max_files)
 
     def earlier(session: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        df = _batches(session, f"{out}/{name}")
+        df = read_if_present(session, f"{out}/{name}")
         return None if df is None else df.filter(F.col("b") < batch_id).drop("b")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -337,7 +330,7 @@ def stream_review_requests(
 
 def applied_requests(spark: SparkSession, out: str) -> DataFrame:
     """All decisions written by :func:`stream_review_requests`."""
-    df = _batches(spark, f"{out}/decisions")
+    df = read_if_present(spark, f"{out}/decisions")
     if df is None:
         return spark.createDataFrame([], "seq bigint, stage string, accepted boolean, reason string, check_id bigint, stage_row_id bigint")
     return df.drop("b")

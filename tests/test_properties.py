@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from peerlens import schemas
 from peerlens.functions.columns import percent
-from peerlens.functions.numbering import dense_number
+from peerlens.functions.numbering import rank_flags
 from peerlens.functions.runs import longest_runs
 from peerlens.operators import points
 
@@ -38,10 +38,10 @@ def test_percent_of_zero_is_null(spark):
 
 @SETTINGS
 @given(st.sets(st.integers(-10**9, 10**9), min_size=1, max_size=200), st.integers(1, 7), st.integers(0, 100))
-def test_dense_number_equals_rank_in_order(spark, values, buckets, offset):
+def test_numbering_equals_rank_in_order(spark, values, buckets, offset):
     df = spark.createDataFrame([(v,) for v in values], "seq long")
     start = spark.createDataFrame([(offset,)], "offset long")
-    got = {r["seq"]: r["n"] for r in dense_number(df, "seq", "n", start, buckets=buckets).collect()}
+    got = {r["seq"]: r["n"] for r in rank_flags(df, "seq", {"n": F.lit(True)}, {"n": start}, buckets).collect()}
     assert got == {v: offset + i + 1 for i, v in enumerate(sorted(values))}
 
 

@@ -102,4 +102,5 @@ def test_request_stream_keeps_the_ledger_current(spark, scratch_dir):
     whole = os.path.join(scratch_dir, "whole")
     maintenance.apply_review_requests(spark, base, out=whole)
     streamed = jobs.latest_ledger(spark, out, tables["transferred_points"])
-    assert _rows(streamed) == _rows(maintenance.read_snapshot(spark, whole, "transferred_points"))
+    ledger = maintenance.read_snapshot(spark, whole, "transferred_points").select(streamed.columns)
+    assert _rows(streamed) == _rows(ledger)
