@@ -153,3 +153,39 @@ def stale_open_reviews(checks: DataFrame, p2p: DataFrame, as_of, days: int) -> D
         .groupBy("checking_peer")
         .agg(F.count(F.lit(1)).alias("stale_reviews"), F.max("days_open").cast("int").alias("oldest_days"))
     )
+
+
+def checker_response_times(p2p: DataFrame, checks: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Per reviewer: reviews with a known submission and the median seconds from it to the review's start.
+
+    A review starts on its check's date at the reviewer's earliest start row.
+    Submissions entered after the start give negative waits, which count.
+    """
+    starts = p2p.filter(is_start("state")).groupBy("check_id", "checking_peer").agg(F.min("time_s").alias("start_s"))
+    submitted = submissions.join(checks.select(F.col("id").alias("check_id"), "check_date"), "check_id")
+    at = F.col("submitted_at")
+    submitted_s = F.hour(at) * 3600 + F.minute(at) * 60 + F.expr("extract(SECOND FROM submitted_at)")
+    days = F.datediff("check_date", F.to_date(at))
+    wait = (days.cast("long") * 86400 + F.col("start_s") - submitted_s).cast("double")
+    return starts.join(submitted, "check_id").groupBy("checking_peer").agg(
+        F.count(F.lit(1)).alias("reviews"), F.percentile(wait, F.lit(0.5)).alias("median_wait_s"))
+
+
+def mutual_review_pairs(p2p: DataFrame, checks: DataFrame) -> DataFrame:
+    """Pairs of peers who reviewed each other, with the reviews and passes in both directions.
+
+    A review counts once it has started; it is passed with a Success and no
+    Failure row of the same reviewer.
+    """
+    s = F.col("state")
+    per_review = p2p.groupBy("check_id", "checking_peer").agg(
+        F.bool_or(is_start(s)).alias("started"),
+        (F.coalesce(F.bool_or(s == SUCCESS), F.lit(False)) & ~F.coalesce(F.bool_or(s == FAILURE), F.lit(False))).alias("passed"),
+    ).filter("started")
+    reviewed = per_review.join(checks.select(F.col("id").alias("check_id"), "peer"), "check_id").filter("checking_peer <> peer")
+    by_a = F.col("checking_peer") < F.col("peer")
+    counts = [F.count_if(who & what).alias(name) for who, what, name in (
+        (by_a, F.lit(True), "a_reviews"), (by_a, F.col("passed"), "a_passed"),
+        (~by_a, F.lit(True), "b_reviews"), (~by_a, F.col("passed"), "b_passed"))]
+    pair = F.least("checking_peer", "peer").alias("peer_a"), F.greatest("checking_peer", "peer").alias("peer_b")
+    return reviewed.groupBy(*pair).agg(*counts).filter("a_reviews > 0 AND b_reviews > 0")

@@ -288,6 +288,18 @@ def reviewer_pass_bias(spark: SparkSession, base: str) -> DataFrame:
     return reviews.reviewer_pass_bias(p2p, checks)
 
 
+def checker_response_times(spark: SparkSession, base: str) -> DataFrame:
+    """Per reviewer: the median wait from a check's submission to the start of the review."""
+    p2p, checks, submissions = _t(spark, base, "p2p", "checks", "check_submissions")
+    return reviews.checker_response_times(p2p, checks, submissions)
+
+
+def mutual_review_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of peers who review each other, with how often each passed the other."""
+    p2p, checks = _t(spark, base, "p2p", "checks")
+    return reviews.mutual_review_pairs(p2p, checks)
+
+
 def stale_open_reviews(spark: SparkSession, base: str, as_of: dt.date = dt.date(2024, 9, 1), days: int = 30) -> DataFrame:
     """Per reviewer: reviews still open more than `days` days after their check date."""
     checks, p2p = _t(spark, base, "checks", "p2p")

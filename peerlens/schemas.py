@@ -74,6 +74,10 @@ REVIEW_REQUESTS = _s(
     ("state", StringType(), True),
     ("time_s", IntegerType(), False),
 )
+CHECK_SUBMISSIONS = _s(
+    ("check_id", LongType(), False),
+    ("submitted_at", TimestampType(), False),
+)
 PARAM = _s(
     ("pos", IntegerType(), True),
     ("name", StringType(), True),
@@ -135,4 +139,4 @@ FOREIGN_KEYS = [
     ("time_tracking", "peer", "peers", "nickname"),
 ]
 
-ALL = {**DOMAIN, "review_requests": REVIEW_REQUESTS, "routines": ROUTINES}
+ALL = {**DOMAIN, "review_requests": REVIEW_REQUESTS, "routines": ROUTINES, "check_submissions": CHECK_SUBMISSIONS}

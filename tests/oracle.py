@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "peers", "tasks", "checks", "p2p", "autotests", "xp", "transferred_points", "friends",
-    "recommendations", "time_tracking", "review_requests", "routines",
+    "recommendations", "time_tracking", "review_requests", "routines", "check_submissions",
 ]
 
 _DUCK_TO_SPARK = {
