@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.llm import queries, stages
+from peerlens.llm import stages
 from peerlens.llm.tables import read, stored
 
 STAGES = [
