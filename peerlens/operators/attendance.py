@@ -157,3 +157,22 @@ def campus_minutes_by_month(time_tracking: DataFrame, deduplicated: bool = False
         F.coalesce(F.sum("minutes"), F.lit(0)).cast("long").alias("minutes"),
         F.count_if(F.col("exit_s").isNull()).alias("open_entries"),
     )
+
+
+def campus_peak_occupancy(time_tracking: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Per day: the most peers on campus in the same second, and the first second with that many.
+
+    Closed visits count from their entry up to, but not including, their exit.
+    Arrivals and departures are summed per second before they are put in
+    order, so a day is at most 86,400 rows however busy it was.
+    """
+    visits = visit_sessions(time_tracking, deduplicated).filter(F.col("exit_s").isNotNull())
+    moves = F.inline(F.array(
+        F.struct(F.col("entry_s").alias("at_s"), F.lit(1).alias("change")),
+        F.struct(F.col("exit_s").alias("at_s"), F.lit(-1).alias("change"))))
+    changes = visits.select("visit_date", moves).groupBy("visit_date", "at_s").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("visit_date").orderBy("at_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present = changes.select("visit_date", "at_s", F.sum("change").over(so_far).alias("present"))
+    highest = present.groupBy("visit_date").agg(F.max(F.struct("present", (-F.col("at_s")).alias("earlier"))).alias("top"))
+    return highest.filter("top.present > 0").select(
+        "visit_date", F.col("top.present").alias("peak"), (-F.col("top.earlier")).alias("peak_s"))

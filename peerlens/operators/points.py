@@ -8,7 +8,7 @@ shuffle of partial sums, however skewed the peers are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.columns import is_start
@@ -178,3 +178,21 @@ def update_points_ledger(transferred_points: DataFrame, new_p2p: DataFrame, chec
         *keys,
         (F.coalesce("ledger_points", F.lit(0)) + F.coalesce("reviews", F.lit(0))).cast("long").alias("points_amount"),
     )
+
+
+def peer_balance_history(p2p: DataFrame, checks: DataFrame) -> DataFrame:
+    """Per peer and month with a review: points earned and paid, and the balance at the month's end.
+
+    Reviews are those of :func:`review_counts`; every balance begins at 0.
+    Points are summed per peer and month first, so the running balance sorts
+    one row per month however many reviews a peer has.
+    """
+    starts = distinct_by_id(p2p.filter(is_start("state")).select("id", "check_id", "checking_peer"), by=["check_id"])
+    month = F.trunc("check_date", "month").alias("month")
+    reviewed = starts.join(checks.select(F.col("id").alias("check_id"), "peer", month), "check_id")
+    sides = F.inline(F.array(
+        F.struct(F.col("checking_peer").alias("peer"), F.lit(1).alias("earned"), F.lit(0).alias("paid")),
+        F.struct(F.col("peer"), F.lit(0).alias("earned"), F.lit(1).alias("paid"))))
+    per_month = reviewed.select("month", sides).groupBy("peer", "month").agg(F.sum("earned").alias("earned"), F.sum("paid").alias("paid"))
+    so_far = Window.partitionBy("peer").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_month.withColumn("balance", F.sum(F.col("earned") - F.col("paid")).over(so_far))

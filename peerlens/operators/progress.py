@@ -486,3 +486,45 @@ def block_completion_cohorts(tasks: DataFrame, checks: DataFrame, xp: DataFrame)
         percent(F.col("d60"), F.col("peers")).alias("within_60_days"),
         percent(F.col("d90"), F.col("peers")).alias("within_90_days"),
     )
+
+
+def task_progress_funnel(peers: DataFrame, tasks: DataFrame, checks: DataFrame, xp: DataFrame) -> DataFrame:
+    """Per task: peers who could start it, started it and completed it, and the median days from its parent.
+
+    A task is open to those who completed its parent, a root to everybody; a
+    parent that is no task opens nothing.  Completion counts from the earliest
+    check with an XP award.  Attempts shrink to one row per peer and task
+    before they meet those at the parent.
+    """
+    awarded = awarded_check_ids(xp).select(F.col("check_id").alias("id"), F.lit(True).alias("awarded"))
+    attempts = (
+        checks.join(awarded, "id", "left")
+        .groupBy("peer", "task")
+        .agg(F.min(F.when(F.col("awarded"), F.col("check_date"))).alias("done"))
+        .join(peers, F.col("peer") == F.col("nickname"), "left_semi")
+    )
+    curriculum = tasks.select(F.col("title").alias("task"), F.when(~is_root("parent_task"), F.col("parent_task")).alias("parent"))
+    finished = attempts.filter(F.col("done").isNotNull())
+    opened = finished.select("peer", F.col("task").alias("parent"), F.col("done").alias("parent_done"))
+    of_task = attempts.join(curriculum, "task").join(opened, ["peer", "parent"], "left")
+    reached = of_task.filter(F.col("parent").isNull() | F.col("parent_done").isNotNull())
+    counts = reached.groupBy("task").agg(
+        F.count(F.lit(1)).alias("started"),
+        F.count("done").alias("completed"),
+        F.percentile(F.datediff("done", "parent_done"), F.lit(0.5)).alias("median_days"),
+    )
+    unlocked = finished.groupBy(F.col("task").alias("parent")).agg(F.count(F.lit(1)).alias("unlocked")).join(
+        tasks.select(F.col("title").alias("parent")), "parent", "left_semi")
+    everybody = peers.agg(F.count(F.lit(1)).alias("everybody"))
+    return (
+        curriculum.join(unlocked, "parent", "left")
+        .join(counts, "task", "left")
+        .crossJoin(F.broadcast(everybody))
+        .select(
+            "task",
+            F.coalesce(F.when(F.col("parent").isNull(), F.col("everybody")).otherwise(F.col("unlocked")), F.lit(0)).alias("unlocked"),
+            F.coalesce("started", F.lit(0)).alias("started"),
+            F.coalesce("completed", F.lit(0)).alias("completed"),
+            "median_days",
+        )
+    )

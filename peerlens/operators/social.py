@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.session import checkpoint_root
+
 
 def friend_pairs_clean(friends: DataFrame) -> DataFrame:
     """One row per unordered, non-self friendship with the number of rows naming it."""
@@ -79,3 +81,36 @@ def recommended_checkers(friends: DataFrame, recommendations: DataFrame, peers:
     paths = friend_edges(friends).join(recs, "friend").filter(F.col("recommended_peer") != F.col("peer"))
     scores = paths.groupBy("peer", "recommended_peer").agg(F.count(F.lit(1)).alias("score"))
     return _best(scores)
+
+
+def reviewer_trust_rank(recommendations: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Trust in each named peer, where a recommendation counts by the trust in who gives it.
+
+    Each peer shares ``damping`` of its score equally among those it
+    recommends (among everybody if it recommends nobody); the rest is spread
+    evenly.  Repeated, NULL and self recommendations don't count.  Scores sum
+    to 1.  They are refined until no score moves by more than ``tolerance`` of
+    itself; what is left to move is then below ``tolerance`` * damping / (1 -
+    damping).  Every round is checkpointed, so a lost executor costs one round.
+    """
+    checkpoint_root(recommendations.sparkSession)
+    links = recommendations.filter(F.col("recommended_peer") != F.col("peer")).select("peer", "recommended_peer").distinct()
+    names = links.select(F.inline(F.array(
+        F.struct(F.col("peer"), F.lit(1).alias("link")), F.struct(F.col("recommended_peer").alias("peer"), F.lit(0).alias("link")))))
+    scores = names.groupBy("peer").agg(F.sum("link").alias("links")).checkpoint()
+    total = scores.count()
+    scores = scores.withColumn("score", F.lit(1.0 / max(total, 1)))
+    # the links carry how many others share the giver's score
+    links = links.join(scores.select("peer", "links"), "peer").checkpoint()
+    moved = 1.0 if total else 0.0
+    while moved > tolerance:
+        idle = scores.filter("links = 0").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+        given = links.join(scores.select("peer", "score"), "peer").groupBy(F.col("recommended_peer").alias("peer")).agg(
+            F.sum(F.col("score") / F.col("links")).alias("received"))
+        evenly = (1 - damping + damping * idle) / total
+        renewed = scores.join(given, "peer", "left").select(
+            "peer", "links", (F.lit(evenly) + damping * F.coalesce("received", F.lit(0.0))).alias("score"), F.col("score").alias("before"),
+        ).checkpoint()
+        moved = renewed.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
+        scores = renewed.drop("before")
+    return scores.select("peer", "score")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.operators import attendance as attendance_ops
-from peerlens.operators import outcomes, points, progress, reviews, social, tree
+from peerlens.operators import outcomes, points, progress, reviews, school, social, tree
 from peerlens.sources.tables import read_table, read_tables
 
 DAY = dt.date(2024, 3, 12)
@@ -60,9 +60,25 @@ def ledger_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return points.ledger_reconciliation(tp, p2p, checks)
 
 
+def peer_balance_history(spark: SparkSession, base: str) -> DataFrame:
+    """Points earned and paid per peer and month, with the balance reached."""
+    p2p, checks = _t(spark, base, "p2p", "checks")
+    return points.peer_balance_history(p2p, checks)
+
+
 # -- XP and progress --------------------------------------------------------
 
 
+def task_progress_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Peers who could start, started and completed each task, and how long it took."""
+    return progress.task_progress_funnel(*_t(spark, base, "peers", "tasks", "checks", "xp"))
+
+
+def school_month_report(spark: SparkSession, base: str) -> DataFrame:
+    """One line per month on checks, outcomes, XP, reviewers and campus use."""
+    return school.school_month_report(*_t(spark, base, "checks", "p2p", "autotests", "xp", "time_tracking"))
+
+
 def completed_tasks(spark: SparkSession, base: str) -> DataFrame:
     """Every XP award with the peer and task of its check."""
     checks, xp = _t(spark, base, "checks", "xp")
@@ -300,6 +316,11 @@ def mutual_review_pairs(spark: SparkSession, base: str) -> DataFrame:
     return reviews.mutual_review_pairs(p2p, checks)
 
 
+def reviewer_trust_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Reviewers by recommendations, weighed by how recommended the recommender is."""
+    return social.reviewer_trust_rank(read_table(spark, base, "recommendations"))
+
+
 def stale_open_reviews(spark: SparkSession, base: str, as_of: dt.date = dt.date(2024, 9, 1), days: int = 30) -> DataFrame:
     """Per reviewer: reviews still open more than `days` days after their check date."""
     checks, p2p = _t(spark, base, "checks", "p2p")
@@ -394,3 +415,9 @@ def campus_minutes_by_month(spark: SparkSession, base: str, attendance: str | No
     """Closed visits, minutes on campus and open entries per peer and month."""
     tt, dedup = _visits(spark, base, attendance)
     return attendance_ops.campus_minutes_by_month(tt, deduplicated=dedup)
+
+
+def campus_peak_occupancy(spark: SparkSession, base: str, attendance: str | None = None) -> DataFrame:
+    """The most peers on campus at once per day, and when that was first so."""
+    tt, dedup = _visits(spark, base, attendance)
+    return attendance_ops.campus_peak_occupancy(tt, deduplicated=dedup)
