@@ -130,23 +130,26 @@ def add_autotest_checks_literal(spark: SparkSession, base: str) -> DataFrame:
     return _autotests(spark, base, "literal")
 
 
-def decide_requests(tables: dict[str, DataFrame], requests: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+def decide_requests(
+    tables: dict[str, DataFrame], requests: DataFrame, as_of: dt.date, earlier: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """All decisions of a batch plus the accepted review rows.
 
     Returns ``(decisions, reviews)``: decisions are ``seq, stage, accepted,
     reason, check_id, stage_row_id``; reviews are the accepted p2p rows with
     the check they belong to.  Autotest requests see the successful reviews
-    accepted for smaller ``seq``.
+    accepted for smaller ``seq``.  ``earlier`` has the reviews accepted in
+    earlier parts of the same batch.
     """
     t = tables
-    # both decision sets feed several outputs; reliable checkpoints keep them from being recomputed
-    review = writes.add_p2p_checks(requests, t["checks"], t["p2p"], t["peers"], t["tasks"], as_of).checkpoint()
+    # review decisions feed several outputs; a reliable checkpoint keeps them from being recomputed
+    review = writes.add_p2p_checks(requests, t["checks"], t["p2p"], t["peers"], t["tasks"], as_of, earlier).checkpoint()
     fresh = review.filter(F.col("accepted") & (F.col("state") == SUCCESS)).select(
         "seq", "checked_peer", "task", "check_id", "check_date", F.col("time_s").alias("success_s")
     )
     auto = writes.add_autotest_checks(
         requests, t["checks"], t["p2p"], t["autotests"], t["peers"], t["tasks"], "spec", new_successes=fresh
-    ).checkpoint()
+    )
     other = requests.filter(~F.col("stage").isin("p2p", "autotest") | F.col("stage").isNull()).select(
         "seq", "stage", F.lit(False).alias("accepted"), F.lit("invalid_request").alias("reason"),
         F.lit(None).cast("long").alias("check_id"), F.lit(None).cast("long").alias("stage_row_id"),
@@ -209,6 +212,8 @@ def apply_review_requests(
         return spark.read.parquet(f"{root}/decisions.parquet")
     t = read_tables(spark, base, ["peers", "tasks", "checks", "p2p", "autotests", "transferred_points"])
     decided, review = decide_requests(t, requests, as_of)
+    _write(decided, f"{root}/decisions.parquet")
+    decided = spark.read.parquet(f"{root}/decisions.parquet")
     accepted_reviews = review.filter("accepted")
     new_checks = accepted_reviews.filter(F.col("state") == START).select(
         F.col("check_id").alias("id"), F.col("checked_peer").alias("peer"), "task", F.col("check_date")
@@ -225,7 +230,6 @@ def apply_review_requests(
     )
     all_checks = t["checks"].unionByName(new_checks)
     ledger = _numbered_ledger(points.update_points_ledger(t["transferred_points"], new_p2p, all_checks), t["transferred_points"])
-    _write(decided, f"{root}/decisions.parquet")
     _write(new_checks, f"{root}/checks_new.parquet")
     _write(new_p2p, f"{root}/p2p_new.parquet")
     _write(auto_rows, f"{root}/autotests_new.parquet")
@@ -233,7 +237,7 @@ def apply_review_requests(
     _write(rejected, f"{root}/rejected_requests.parquet")
     body = json.dumps(identity | {"tables": ["checks", "p2p", "autotests", "transferred_points"]})
     spark.createDataFrame([(body,)], "body string").coalesce(1).write.mode("overwrite").json(f"{root}/_manifest")
-    return spark.read.parquet(f"{root}/decisions.parquet")
+    return decided
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -266,6 +266,22 @@ def current_outcomes(spark: SparkSession, out: str, checks: DataFrame) -> DataFr
 # -- review requests --------------------------------------------------------
 
 
+def _earlier_batches(spark: SparkSession, out: str, name: str, batch_id: int, every: int) -> DataFrame | None:
+    """The rows that the batches before ``batch_id`` wrote to ``out/name``; None for the first batch.
+
+    Each time ``every`` batches are complete, the next one merges them into
+    one folder, so a long-running stream opens few files and every row is
+    merged once.
+    """
+    whole = batch_id - batch_id % every
+    if batch_id and batch_id == whole:
+        complete = spark.read.parquet(*(f"{out}/{name}/b={b}" for b in range(whole - every, whole)))
+        complete.coalesce(1 + every // 10).write.mode("overwrite").parquet(f"{out}/{name}_merged/upto={whole}")
+    paths = [f"{out}/{name}_merged/upto={u}" for u in range(every, whole + 1, every)]
+    paths += [f"{out}/{name}/b={b}" for b in range(whole, batch_id)]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def stream_review_requests(
     spark: SparkSession,
     requests_source: str,
@@ -282,30 +298,31 @@ def stream_review_requests(
     Batch ``k`` sees the starting tables plus the rows accepted in batches
     ``0 .. k-1`` and writes its decisions, new rows, rejected requests and
     ledger increment under ``b=k`` (with a full ledger every
-    ``compact_every`` batches, as in :func:`stream_points_ledger`).  Replaying batch ``k`` reads the same
+    ``compact_every`` batches, as in :func:`stream_points_ledger`).  A review
+    goes on from the trio's last accepted request, so decisions and ids don't
+    depend on where the stream is cut.  Replaying batch ``k`` reads the same
     earlier batches and overwrites the same folders, so a restart never
     applies a request twice.  Batches must arrive in ``seq`` order (for
     example one file per time slice).
     """
     rows = _read_stream(spark, requests_source, "review_requests", max_files)
 
-    def earlier(session: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        df = read_if_present(session, f"{out}/{name}")
-        return None if df is None else df.filter(F.col("b") < batch_id).drop("b")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        base = f"b={batch_id}"
+
+        def publish(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{out}/{name}/{base}")
+            return session.read.parquet(f"{out}/{name}/{base}")
+
         state = dict(tables)
         for name in ("checks", "p2p", "autotests"):
-            extra = earlier(session, f"{name}_new", batch_id)
-            if extra is not None:
-                state[name] = state[name].unionByName(extra)
-        decisions, review = decide_requests(state, batch, as_of)
-        base = f"b={batch_id}"
-        decisions.write.mode("overwrite").parquet(f"{out}/_stage/decisions/{base}")
-        review.filter("accepted").write.mode("overwrite").parquet(f"{out}/_stage/reviews/{base}")
-        decided = session.read.parquet(f"{out}/_stage/decisions/{base}")
-        accepted = session.read.parquet(f"{out}/_stage/reviews/{base}")
+            new = _earlier_batches(session, out, f"{name}_new", batch_id, compact_every)
+            if new is not None:
+                state[name] = state[name].unionByName(new)
+        decisions, review = decide_requests(state, batch, as_of, _earlier_batches(session, out, "reviews", batch_id, compact_every))
+        decided = publish(decisions, "decisions")
+        accepted = publish(review.filter("accepted"), "reviews")
         new_checks = accepted.filter(F.col("state") == START).select(
             F.col("check_id").alias("id"), F.col("checked_peer").alias("peer"), "task", "check_date"
         )
@@ -313,14 +330,13 @@ def stream_review_requests(
         new_auto = decided.filter((F.col("stage") == "autotest") & F.col("accepted")).join(
             batch.select("seq", "state", "time_s"), "seq"
         ).select(F.col("stage_row_id").alias("id"), "check_id", "state", "time_s")
-        rejected = decided.filter(~F.col("accepted")).select("seq", "reason").join(batch, "seq")
-        increment = points.review_counts(new_p2p, state["checks"].unionByName(new_checks))
-        decided.write.mode("overwrite").parquet(f"{out}/decisions/{base}")
-        new_checks.write.mode("overwrite").parquet(f"{out}/checks_new/{base}")
-        new_p2p.write.mode("overwrite").parquet(f"{out}/p2p_new/{base}")
-        new_auto.write.mode("overwrite").parquet(f"{out}/autotests_new/{base}")
-        rejected.write.mode("overwrite").parquet(f"{out}/rejected/{base}")
-        increment.write.mode("overwrite").parquet(f"{out}/increments/{base}")
+        publish(new_checks, "checks_new")
+        publish(new_p2p, "p2p_new")
+        publish(new_auto, "autotests_new")
+        publish(decided.filter(~F.col("accepted")).select("seq", "reason").join(batch, "seq"), "rejected")
+        # an accepted Start names both peers, so its point needs no look at the checks
+        publish(accepted.filter(F.col("state") == START).groupBy("checking_peer", "checked_peer").agg(
+            F.count(F.lit(1)).alias("reviews")), "increments")
         if batch_id % compact_every == 0:
             ledger_as_of(session, out, tables["transferred_points"], batch_id).write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
         session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")

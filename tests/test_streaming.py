@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from peerlens import schemas
 from peerlens.operators import outcomes, points, writes
 from peerlens.plans import maintenance
 from peerlens.sources.tables import read_table
@@ -104,3 +106,30 @@ def test_request_stream_keeps_the_ledger_current(spark, scratch_dir):
     streamed = jobs.latest_ledger(spark, out, tables["transferred_points"])
     ledger = maintenance.read_snapshot(spark, whole, "transferred_points").select(streamed.columns)
     assert _rows(streamed) == _rows(ledger)
+
+
+def test_requests_of_a_peer_with_two_open_reviews_can_be_split_anywhere(spark, scratch_dir):
+    day = dt.date(2024, 8, 1)
+    rows = {  # made-up tables: ann has two open reviews of the same task by bob
+        "peers": [("ann", day), ("bob", day)],
+        "tasks": [("C1_start", None, 100)],
+        "checks": [(1, "ann", "C1_start", day), (2, "ann", "C1_start", day)],
+        "p2p": [(1, 1, "bob", "Start", 100), (2, 2, "bob", "Start", 200)],
+        "autotests": [],
+        "transferred_points": [],
+    }
+    tables = {name: spark.createDataFrame(own, schemas.ALL[name]) for name, own in rows.items()}
+    at = dt.datetime(2024, 9, 1)
+    events = [("p2p", "bob", "Success"), ("p2p", "bob", "Start"), ("autotest", None, "Start"), ("p2p", "bob", "Start"), ("p2p", "bob", "Success")]
+    requests = spark.createDataFrame(
+        [(seq, at, stage, checker, "ann", "C1_start", state, 300 + seq) for seq, (stage, checker, state) in enumerate(events, start=1)],
+        schemas.ALL["review_requests"])
+    decisions, _ = maintenance.decide_requests(tables, requests, maintenance.BATCH_DAY)
+    src, out = os.path.join(scratch_dir, "review_requests.parquet"), os.path.join(scratch_dir, "out")
+    _split(spark, requests, src, len(events), "seq")
+    jobs.stream_review_requests(
+        spark, src, tables, out, os.path.join(scratch_dir, "ck"), maintenance.BATCH_DAY, max_files=1, compact_every=2).awaitTermination()
+    got = _rows(jobs.applied_requests(spark, out))
+    assert got == _rows(decisions)
+    assert [(seq, accepted, check) for seq, _, accepted, _, check, _ in got] == [
+        (1, True, 2), (2, True, 3), (3, True, 2), (4, False, None), (5, True, 3)]
