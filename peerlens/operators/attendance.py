@@ -176,3 +176,16 @@ def campus_peak_occupancy(time_tracking: DataFrame, deduplicated: bool = False)
     highest = present.groupBy("visit_date").agg(F.max(F.struct("present", (-F.col("at_s")).alias("earlier"))).alias("top"))
     return highest.filter("top.present > 0").select(
         "visit_date", F.col("top.present").alias("peak"), (-F.col("top.earlier")).alias("peak_s"))
+
+
+def latest_events(time_tracking: DataFrame) -> DataFrame:
+    """The latest entry or exit of each peer, by date, time and id."""
+    event = F.struct("visit_date", "time_s", "id", "state")
+    latest = time_tracking.filter(F.col("state").isin(ENTRY, EXIT)).groupBy("peer").agg(F.max(event).alias("event"))
+    return latest.select("peer", "event.*")
+
+
+def presence(time_tracking: DataFrame) -> DataFrame:
+    """Per peer: when the turnstile saw it last, and whether it is on campus since."""
+    return latest_events(time_tracking).select(
+        "peer", F.col("visit_date").alias("last_date"), F.col("time_s").alias("last_s"), (F.col("state") == ENTRY).alias("on_campus"))

@@ -23,8 +23,6 @@ from peerlens.operators import points, writes
 from peerlens.session import fresh_dir
 from peerlens.sources.tables import read_manifest, read_table, read_tables
 
-BATCH_DAY = dt.date(2024, 9, 1)
-
 
 def _target(spark: SparkSession, out: str | None, label: str) -> str:
     return out.rstrip("/") if out else fresh_dir(spark, label)
@@ -91,10 +89,11 @@ def admit_xp_literal(spark: SparkSession, base: str) -> DataFrame:
 # -- request batches --------------------------------------------------------
 
 
-def add_p2p_checks(spark: SparkSession, base: str, out: str | None = None, as_of: dt.date = BATCH_DAY) -> DataFrame:
+def add_p2p_checks(spark: SparkSession, base: str, out: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """Decisions for the review requests of a batch; writes the new checks and p2p rows.
 
-    Accepted Starts open checks dated ``as_of`` (``checks_new``); every
+    Accepted Starts open checks dated ``as_of``, by default the day the request
+    arrived (``checks_new``); every
     accepted request becomes a p2p row with the request's checker, state and
     time (``p2p_new``).  Returns the decisions.
     """
@@ -131,7 +130,7 @@ def add_autotest_checks_literal(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decide_requests(
-    tables: dict[str, DataFrame], requests: DataFrame, as_of: dt.date, earlier: DataFrame | None = None
+    tables: dict[str, DataFrame], requests: DataFrame, as_of: dt.date | None, earlier: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """All decisions of a batch plus the accepted review rows.
 
@@ -165,10 +164,10 @@ def decide_requests(
     return decisions, review
 
 
-def _identity(base: str, as_of: dt.date, requests: DataFrame) -> dict:
+def _identity(base: str, as_of: dt.date | None, requests: DataFrame) -> dict:
     """What tells one batch from another: where and when it applies, and its rows in any order."""
     rows = requests.agg(F.count("*"), F.sum(F.xxhash64(*requests.columns).cast("decimal(38,0)"))).first()
-    return {"base": base.rstrip("/"), "as_of": as_of.isoformat(), "requests": rows[0], "digest": str(rows[1])}
+    return {"base": base.rstrip("/"), "as_of": as_of and as_of.isoformat(), "requests": rows[0], "digest": str(rows[1])}
 
 
 def _numbered_ledger(ledger: DataFrame, previous: DataFrame) -> DataFrame:
@@ -185,12 +184,13 @@ def _numbered_ledger(ledger: DataFrame, previous: DataFrame) -> DataFrame:
 
 
 def apply_review_requests(
-    spark: SparkSession, base: str, out: str | None = None, as_of: dt.date = BATCH_DAY, requests: DataFrame | None = None
+    spark: SparkSession, base: str, out: str | None = None, as_of: dt.date | None = None, requests: DataFrame | None = None
 ) -> DataFrame:
     """Daily write job: apply a request batch and publish one new snapshot.
 
     ``requests`` is the batch, by default the table ``review_requests`` in
-    ``base``.  The snapshot folder holds the new rows of ``checks``, ``p2p``
+    ``base``.  New checks are dated ``as_of``, by default the day on which their
+    request arrived.  The snapshot folder holds the new rows of ``checks``, ``p2p``
     and ``autotests``, the full new ledger, the decisions and the rejected
     requests.  It can be the ``base`` of the next day's batch and of every
     report: readers add the new rows to the tables they belong to.
@@ -240,6 +240,33 @@ def apply_review_requests(
     return decided
 
 
+def apply_request_days(spark: SparkSession, base: str, requests: DataFrame, out: str | None = None) -> DataFrame:
+    """Apply the request batches of several days in order, each to the snapshot of the day before.
+
+    ``requests`` has the columns of ``review_requests`` and ``batch_date``, the
+    day to which a row belongs and on which its new check is dated.  The
+    snapshot of each day is published in ``out/<day>`` as by
+    :func:`apply_review_requests`: days that are there already are not applied
+    again, and another batch for such a day is refused.  Returns one row per
+    request with its decision and the date of its check.
+    """
+    root, folder = _target(spark, out, "request-days"), base
+    days = [row[0] for row in requests.select("batch_date").distinct().orderBy("batch_date").collect()]
+    decisions = None
+    for day in days:
+        batch = requests.filter(F.col("batch_date") == F.lit(day)).drop("batch_date")
+        decided = apply_review_requests(spark, folder, f"{root}/{day}", day, batch).withColumn("batch_date", F.lit(day))
+        decisions = decided if decisions is None else decisions.unionByName(decided)
+        folder = f"{root}/{day}"
+    if decisions is None:
+        raise ValueError("no requests to apply")
+    dates = read_table(spark, folder, "checks").select(F.col("id").alias("check_id"), "check_date")
+    # only the checks that the requests name are looked up
+    named = dates.join(decisions.select("check_id").distinct(), "check_id", "left_semi")
+    return decisions.join(named, "check_id", "left").select(
+        "batch_date", "seq", "stage", "accepted", "reason", "check_id", "stage_row_id", "check_date")
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A table as published by :func:`apply_review_requests`: base rows plus the batch's new rows."""
     if read_manifest(spark, root) is None:

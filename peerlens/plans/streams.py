@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.plans.maintenance import BATCH_DAY
 from peerlens.session import fresh_dir
 from peerlens.sources.tables import read_tables
 from peerlens.streaming import jobs
@@ -52,8 +51,15 @@ def stream_check_outcomes(spark: SparkSession, base: str, out: str | None = None
     return jobs.current_outcomes(spark, root, read_tables(spark, base, ["checks"])["checks"])
 
 
+def stream_campus_presence(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream turnstile events into who is on campus."""
+    root = _out(spark, out, "stream-presence")
+    jobs.stream_campus_presence(spark, jobs.stream_path(base, "time_tracking"), root, f"{root}/_checkpoint", max_files).awaitTermination()
+    return jobs.campus_presence(spark, root)
+
+
 def stream_review_requests(
-    spark: SparkSession, base: str, out: str | None = None, as_of: dt.date = BATCH_DAY, max_files: int | None = None
+    spark: SparkSession, base: str, out: str | None = None, as_of: dt.date | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Stream request batches into checks, stages and the ledger."""
     root = _out(spark, out, "stream-requests")

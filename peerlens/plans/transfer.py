@@ -1,11 +1,15 @@
-"""CSV export jobs over a folder of tables; each takes ``(spark, base)``."""
+"""Jobs that hand the tables on, as CSV or without names, over a folder of tables; each takes ``(spark, base)``."""
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens import schemas
+from peerlens.functions.pseudonyms import with_pseudonyms
 from peerlens.session import fresh_dir
 from peerlens.sources.csv_io import export_table, read_table_csv, write_table_csv
 from peerlens.sources.tables import read_table
@@ -29,7 +33,30 @@ def export_dataset(spark: SparkSession, base: str, out: str | None = None, sep:
         write_table_csv(read_table(spark, base, table), f"{root}/{table}", table, sep)
         back = read_table_csv(spark, f"{root}/{table}", table, sep, multi_line=True)
         counts.append(back.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_written")))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts)
+
+
+def publish_pseudonymous_dataset(spark: SparkSession, base: str, out: str | None = None, secret: str | None = None) -> DataFrame:
+    """Write the ten tables without nicknames and exact birthdays; one row per table with its rows and people.
+
+    A name gets the same pseudonym wherever it occurs, so every join still
+    works.  The same ``secret`` gives the same pseudonyms in a later run;
+    without one a random secret is used and forgotten.  Neither the secret nor
+    a list of names is written.  Birthdays become the first of their month.
+    """
+    root = (out or fresh_dir(spark, "pseudonymous")).rstrip("/")
+    secret = secret or secrets.token_hex(32)
+    summary = []
+    for table in schemas.DOMAIN:
+        named = [column for child, column, parent, _ in schemas.FOREIGN_KEYS if (child, parent) == (table, "peers")]
+        named += ["nickname"] if table == "peers" else []
+        rows = read_table(spark, base, table)
+        if named:
+            rows = with_pseudonyms(rows, named, secret)
+        if table == "peers":
+            rows = rows.withColumn("birthday", F.trunc("birthday", "month"))
+        rows.write.mode("overwrite").parquet(f"{root}/{table}.parquet")
+        written = spark.read.parquet(f"{root}/{table}.parquet")
+        people = written.select(F.explode(F.array(*named).cast("array<string>")).alias("name")).distinct().agg(F.count("name").alias("people"))
+        summary.append(written.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_written")).crossJoin(people))
+    return reduce(DataFrame.unionByName, summary)

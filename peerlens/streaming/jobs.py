@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep derived tables current as rows arrive.
 
-All four jobs follow one pattern: a file stream of new rows, optional
+All jobs follow one pattern: a file stream of new rows, optional
 stateful de-duplication or aggregation, and a ``foreachBatch`` sink that
 writes one output folder per micro-batch id.  ``foreachBatch`` is
 at-least-once: after a failure the last batch runs again with the same
@@ -18,6 +18,7 @@ per check) grows with the tables; on a cluster use the RocksDB state store
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerlens import schemas
 from peerlens.functions.columns import START
-from peerlens.operators import outcomes, points, writes
+from peerlens.operators import attendance, outcomes, points, writes
 from peerlens.plans.maintenance import decide_requests
 from peerlens.sources.tables import read_if_present
 
@@ -263,32 +264,75 @@ def current_outcomes(spark: SparkSession, out: str, checks: DataFrame) -> DataFr
     )
 
 
-# -- review requests --------------------------------------------------------
+# -- rows of earlier batches ------------------------------------------------
 
 
-def _earlier_batches(spark: SparkSession, out: str, name: str, batch_id: int, every: int) -> DataFrame | None:
-    """The rows that the batches before ``batch_id`` wrote to ``out/name``; None for the first batch.
+def _merge_batches(spark: SparkSession, out: str, name: str, batch_id: int, every: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """After every ``every``-th batch, merge what the last ``every`` ones wrote to ``out/name``.
 
-    Each time ``every`` batches are complete, the next one merges them into
-    one folder, so a long-running stream opens few files and every row is
-    merged once.
+    So a long-running stream opens few files, and every row is merged once.
     """
+    done = batch_id + 1
+    if done % every == 0:
+        complete = spark.read.parquet(*(f"{out}/{name}/b={b}" for b in range(done - every, done)))
+        merge(complete).write.mode("overwrite").parquet(f"{out}/{name}_merged/upto={done}")
+
+
+def _batches_before(spark: SparkSession, out: str, name: str, batch_id: int, every: int) -> DataFrame | None:
+    """What the batches before ``batch_id`` wrote to ``out/name``; None for the first batch."""
     whole = batch_id - batch_id % every
-    if batch_id and batch_id == whole:
-        complete = spark.read.parquet(*(f"{out}/{name}/b={b}" for b in range(whole - every, whole)))
-        complete.coalesce(1 + every // 10).write.mode("overwrite").parquet(f"{out}/{name}_merged/upto={whole}")
-    paths = [f"{out}/{name}_merged/upto={u}" for u in range(every, whole + 1, every)]
+    paths = [f"{out}/{name}_merged/upto={done}" for done in range(every, whole + 1, every)]
     paths += [f"{out}/{name}/b={b}" for b in range(whole, batch_id)]
     return spark.read.parquet(*paths) if paths else None
 
 
+# -- campus presence --------------------------------------------------------
+
+
+def stream_campus_presence(
+    spark: SparkSession,
+    visits_source: str,
+    out: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    trigger: dict | None = None,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """Keep each peer's latest turnstile event while events arrive.
+
+    Each batch writes the latest event per peer among its own rows.  The latest
+    of those is the latest of all, whatever the order, the split or repeats, so
+    the stream needs no state besides its progress.
+    """
+    rows = _read_stream(spark, visits_source, "time_tracking", max_files)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        attendance.latest_events(batch).write.mode("overwrite").parquet(f"{out}/latest/b={batch_id}")
+        _merge_batches(session, out, "latest", batch_id, compact_every, attendance.latest_events)
+        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")
+
+    return rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start()
+
+
+def campus_presence(spark: SparkSession, out: str, compact_every: int = 20) -> DataFrame:
+    """Who is on campus after the last committed batch of :func:`stream_campus_presence`."""
+    committed = read_if_present(spark, f"{out}/_committed")
+    batches = 0 if committed is None else committed.agg(F.max("b")).first()[0] + 1
+    events = _batches_before(spark, out, "latest", batches, compact_every)
+    return attendance.presence(spark.createDataFrame([], schemas.TIME_TRACKING) if events is None else events)
+
+
+# -- review requests --------------------------------------------------------
+
+
 def stream_review_requests(
     spark: SparkSession,
     requests_source: str,
     tables: dict[str, DataFrame],
     out: str,
     checkpoint: str,
-    as_of: dt.date,
+    as_of: dt.date | None = None,
     max_files: int | None = None,
     trigger: dict | None = None,
     compact_every: int = 20,
@@ -317,10 +361,10 @@ def stream_review_requests(
 
         state = dict(tables)
         for name in ("checks", "p2p", "autotests"):
-            new = _earlier_batches(session, out, f"{name}_new", batch_id, compact_every)
+            new = _batches_before(session, out, f"{name}_new", batch_id, compact_every)
             if new is not None:
                 state[name] = state[name].unionByName(new)
-        decisions, review = decide_requests(state, batch, as_of, _earlier_batches(session, out, "reviews", batch_id, compact_every))
+        decisions, review = decide_requests(state, batch, as_of, _batches_before(session, out, "reviews", batch_id, compact_every))
         decided = publish(decisions, "decisions")
         accepted = publish(review.filter("accepted"), "reviews")
         new_checks = accepted.filter(F.col("state") == START).select(
@@ -337,6 +381,8 @@ def stream_review_requests(
         # an accepted Start names both peers, so its point needs no look at the checks
         publish(accepted.filter(F.col("state") == START).groupBy("checking_peer", "checked_peer").agg(
             F.count(F.lit(1)).alias("reviews")), "increments")
+        for name in ("checks_new", "p2p_new", "autotests_new", "reviews"):
+            _merge_batches(session, out, name, batch_id, compact_every, lambda rows: rows.coalesce(1 + compact_every // 10))
         if batch_id % compact_every == 0:
             ledger_as_of(session, out, tables["transferred_points"], batch_id).write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
         session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")

@@ -52,3 +52,24 @@ def test_only_a_missing_path_counts_as_empty(spark, scratch_dir):
     os.mkdir(os.path.join(scratch_dir, "unreadable"))
     with pytest.raises(AnalysisException):
         read_if_present(spark, os.path.join(scratch_dir, "unreadable"))
+
+
+def test_days_carry_reviews_over_and_are_applied_once(spark, scratch_dir):
+    base, out = data_dir("sf0.001"), os.path.join(scratch_dir, "days")
+    # of each pair of requests, the second one arrives a day later
+    requests = read_table(spark, base, "review_requests").withColumn("batch_date", F.expr("date_add(DATE '2024-09-01', cast(seq % 2 AS int))"))
+    days = maintenance.apply_request_days(spark, base, requests, out)
+    got = sorted(tuple(row) for row in days.collect())
+    assert len(got) == requests.count()
+    folder, want = base, []
+    for day in (dt.date(2024, 9, 1), dt.date(2024, 9, 2)):
+        batch, now = requests.filter(F.col("batch_date") == F.lit(day)).drop("batch_date"), os.path.join(scratch_dir, str(day))
+        decided = maintenance.apply_review_requests(spark, folder, now, day, batch).collect()
+        dates = {row["id"]: row["check_date"] for row in read_table(spark, now, "checks").collect()}
+        want += [(day, *row, dates.get(row["check_id"])) for row in decided]
+        folder = now
+    assert got == sorted(want)
+    again = maintenance.apply_request_days(spark, base, requests, out)
+    assert sorted(tuple(row) for row in again.collect()) == got
+    with pytest.raises(ValueError, match="another batch"):
+        maintenance.apply_request_days(spark, base, requests.filter("seq > 5"), out)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from peerlens import schemas
-from peerlens.operators import outcomes, points, writes
+from peerlens.operators import attendance, outcomes, points, writes
 from peerlens.plans import maintenance
 from peerlens.sources.tables import read_table
 from peerlens.streaming import jobs
@@ -85,11 +85,11 @@ def test_request_stream_split_equals_one_batch(spark, scratch_dir):
     src = os.path.join(scratch_dir, "in", "review_requests.parquet")
     _split(spark, requests, src, 4, "seq")
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    jobs.stream_review_requests(spark, src, tables, out, ck, maintenance.BATCH_DAY, max_files=1).awaitTermination()
+    jobs.stream_review_requests(spark, src, tables, out, ck, None, max_files=1).awaitTermination()
     whole = maintenance.apply_review_requests(spark, base, out=os.path.join(scratch_dir, "whole"))
     assert _rows(jobs.applied_requests(spark, out)) == _rows(whole)
     # a rerun of the finished stream finds nothing new and changes nothing
-    jobs.stream_review_requests(spark, src, tables, out, ck, maintenance.BATCH_DAY, max_files=1).awaitTermination()
+    jobs.stream_review_requests(spark, src, tables, out, ck, None, max_files=1).awaitTermination()
     assert _rows(jobs.applied_requests(spark, out)) == _rows(whole)
 
 
@@ -100,7 +100,7 @@ def test_request_stream_keeps_the_ledger_current(spark, scratch_dir):
     src = os.path.join(scratch_dir, "in", "review_requests.parquet")
     _split(spark, read_table(spark, base, "review_requests"), src, 3, "seq")
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    jobs.stream_review_requests(spark, src, tables, out, ck, maintenance.BATCH_DAY, max_files=1, compact_every=2).awaitTermination()
+    jobs.stream_review_requests(spark, src, tables, out, ck, None, max_files=1, compact_every=2).awaitTermination()
     whole = os.path.join(scratch_dir, "whole")
     maintenance.apply_review_requests(spark, base, out=whole)
     streamed = jobs.latest_ledger(spark, out, tables["transferred_points"])
@@ -124,12 +124,22 @@ def test_requests_of_a_peer_with_two_open_reviews_can_be_split_anywhere(spark, s
     requests = spark.createDataFrame(
         [(seq, at, stage, checker, "ann", "C1_start", state, 300 + seq) for seq, (stage, checker, state) in enumerate(events, start=1)],
         schemas.ALL["review_requests"])
-    decisions, _ = maintenance.decide_requests(tables, requests, maintenance.BATCH_DAY)
+    decisions, _ = maintenance.decide_requests(tables, requests, None)
     src, out = os.path.join(scratch_dir, "review_requests.parquet"), os.path.join(scratch_dir, "out")
     _split(spark, requests, src, len(events), "seq")
     jobs.stream_review_requests(
-        spark, src, tables, out, os.path.join(scratch_dir, "ck"), maintenance.BATCH_DAY, max_files=1, compact_every=2).awaitTermination()
+        spark, src, tables, out, os.path.join(scratch_dir, "ck"), None, max_files=1, compact_every=2).awaitTermination()
     got = _rows(jobs.applied_requests(spark, out))
     assert got == _rows(decisions)
     assert [(seq, accepted, check) for seq, _, accepted, _, check, _ in got] == [
         (1, True, 2), (2, True, 3), (3, True, 2), (4, False, None), (5, True, 3)]
+
+
+def test_presence_stream_in_any_order_with_repeats_and_a_restart(spark, scratch_dir):
+    visits = read_table(spark, data_dir("odd"), "time_tracking")
+    src, out, ck = (os.path.join(scratch_dir, name) for name in ("time_tracking.parquet", "out", "ck"))
+    _split(spark, visits, src, 4, F.xxhash64("id"))
+    jobs.stream_campus_presence(spark, src, out, ck, max_files=1, compact_every=2).awaitTermination()
+    _split(spark, visits.limit(50), src, 1, "id")
+    jobs.stream_campus_presence(spark, src, out, ck, max_files=1, compact_every=2).awaitTermination()
+    assert _rows(jobs.campus_presence(spark, out, compact_every=2)) == _rows(attendance.presence(visits))
