@@ -11,7 +11,6 @@ lineage starts at the written files.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from peerlens.functions import numbering
 from peerlens.functions.columns import START, SUCCESS
 from peerlens.operators import points, writes
 from peerlens.session import fresh_dir
-from peerlens.sources.tables import read_manifest, read_table, read_tables
+from peerlens.sources.tables import read_manifest, read_table, read_tables, write_manifest
 
 
 def _target(spark: SparkSession, out: str | None, label: str) -> str:
@@ -235,8 +234,7 @@ def apply_review_requests(
     _write(auto_rows, f"{root}/autotests_new.parquet")
     _write(ledger, f"{root}/transferred_points.parquet")
     _write(rejected, f"{root}/rejected_requests.parquet")
-    body = json.dumps(identity | {"tables": ["checks", "p2p", "autotests", "transferred_points"]})
-    spark.createDataFrame([(body,)], "body string").coalesce(1).write.mode("overwrite").json(f"{root}/_manifest")
+    write_manifest(spark, root, identity | {"tables": ["checks", "p2p", "autotests", "transferred_points"]})
     return decided
 
 

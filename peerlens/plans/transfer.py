@@ -1,18 +1,42 @@
-"""Jobs that hand the tables on, as CSV or without names, over a folder of tables; each takes ``(spark, base)``."""
+"""Jobs that take tables in from CSV files and hand them on, as CSV or without names."""
 
 from __future__ import annotations
 
 import secrets
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens import schemas
 from peerlens.functions.pseudonyms import with_pseudonyms
 from peerlens.session import fresh_dir
+from peerlens.sources import loader
 from peerlens.sources.csv_io import export_table, read_table_csv, write_table_csv
-from peerlens.sources.tables import read_table
+from peerlens.sources.tables import read_table, table_path
+
+
+def import_table_csv(spark: SparkSession, base: str, path: str, table: str, sep: str = ";", multi_line: bool = False) -> DataFrame:
+    """Append a headed CSV file to a table of ``base`` as it is; returns the number of rows added.
+
+    A malformed row fails the job, and nothing is added.
+    """
+    counted = Observation("imported")
+    rows = read_table_csv(spark, path, table, sep, multi_line).observe(counted, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("append").parquet(table_path(base, table))
+    return spark.createDataFrame([(table, counted.get["rows"])], "table_name string, rows_added long")
+
+
+def load_dataset(spark: SparkSession, base: str, out: str, sep: str = ";", multi_line: bool = False) -> DataFrame:
+    """Check the ten CSV files in ``base`` and publish the sound rows as a snapshot in ``out``."""
+    return loader.load_dataset(spark, base, out, sep, multi_line=multi_line)
+
+
+def append_dataset(
+    spark: SparkSession, base: str, csv: str, out: str, tables: str = ",".join(schemas.DOMAIN), sep: str = ";", multi_line: bool = False
+) -> DataFrame:
+    """Check a delivery of CSV files against the dataset in ``base`` and publish both together in ``out``."""
+    return loader.append_dataset(spark, base, csv, out, {table: table for table in tables.split(",")}, sep, multi_line)
 
 
 def export_table_csv(spark: SparkSession, base: str, out: str | None = None, table: str = "transferred_points", sep: str = ",") -> DataFrame:

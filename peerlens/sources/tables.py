@@ -35,6 +35,12 @@ def read_manifest(spark: SparkSession, folder: str) -> dict | None:
     return json.loads(row["body"]) if row else None
 
 
+def write_manifest(spark: SparkSession, folder: str, content: dict) -> None:
+    """Publish the snapshot in ``folder``; to be called once everything else is written."""
+    body = spark.createDataFrame([(json.dumps(content),)], "body string")
+    body.coalesce(1).write.mode("overwrite").json(f"{folder.rstrip('/')}/_manifest")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One table of the folder ``base``.
 
