@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.columns import FAILURE, SUCCESS, block_of, is_root, percent
@@ -196,39 +198,32 @@ def block_start_shares(peers: DataFrame, tasks: DataFrame, checks: DataFrame, bl
     )
 
 
-def block_start_shares_approx(peers: DataFrame, tasks: DataFrame, checks: DataFrame, block1: str, block2: str, lg_k: int = 14) -> DataFrame:
-    """Block start shares from HyperLogLog distinct counts, for very large peer sets.
+def block_start_shares_approx(peers: DataFrame, tasks: DataFrame, checks: DataFrame, block1: str, block2: str, lg_k: int = 16) -> DataFrame:
+    """Block start shares from theta sketches, for very large peer sets.
 
-    One pass over the checks of the two blocks with mergeable DataSketches
-    HLL sketches (``2**lg_k`` buckets; lg_k = 14 gives about 0.8% relative
-    error): no shuffle of rows by peer.  ``both`` follows by inclusion-exclusion, and
-    ``neither`` is the remainder, so the four shares sum to 100.
+    One pass over the checks of the two blocks and one over ``peers`` build
+    mergeable sketches (samples of ``2**lg_k`` names), so no rows are shuffled
+    by peer.  The sketches are intersected with that of ``peers``; a share of
+    the sample is off by about 0.2 percentage points.  The shares sum to 100,
+    and up to ``2**lg_k`` names they are exact.
     """
     titles = block_tasks(tasks).filter(F.col("block").isin(block1, block2))
-    attempts = (
-        checks.join(titles, F.col("task") == F.col("title"), "inner")
-        .join(peers, F.col("peer") == F.col("nickname"), "left_semi")
-    )
-    b = F.col("block")
-    def distinct(c):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    attempts = checks.select("peer", "task").join(titles, F.col("task") == F.col("title"), "inner")
 
-    sketch = attempts.agg(
-        distinct(F.when(b == block1, F.col("peer"))).alias("u1"),
-        distinct(F.when(b == block2, F.col("peer"))).alias("u2"),
-        distinct(F.col("peer")).alias("u12"),
-    )
-    n = peers.agg(F.count(F.lit(1)).alias("n"))
-    both = F.greatest(F.lit(0), F.least(F.col("u1"), F.col("u2"), F.col("u1") + F.col("u2") - F.col("u12")))
-    only1 = F.greatest(F.lit(0), F.col("u1") - both)
-    only2 = F.greatest(F.lit(0), F.col("u2") - both)
-    neither = F.col("n") - only1 - only2 - both
-    return n.crossJoin(sketch).select(
-        percent(only1, F.col("n")).alias("started_block1"),
-        percent(only2, F.col("n")).alias("started_block2"),
-        percent(both, F.col("n")).alias("started_both"),
-        percent(neither, F.col("n")).alias("started_neither"),
+    def started(block: str, name: str) -> Column:
+        return F.theta_sketch_agg(F.when(F.col("block") == block, F.col("peer")), lg_k).alias(name)
+
+    everybody = peers.agg(F.theta_sketch_agg("nickname", lg_k).alias("all"))
+    sketches = everybody.crossJoin(attempts.agg(started(block1, "b1"), started(block2, "b2")))
+    in1, in2 = F.theta_intersection("all", "b1"), F.theta_intersection("all", "b2")
+    parts = sketches.select(
+        F.theta_sketch_estimate(F.theta_difference(in1, "b2")).alias("started_block1"),
+        F.theta_sketch_estimate(F.theta_difference(in2, "b1")).alias("started_block2"),
+        F.theta_sketch_estimate(F.theta_intersection(in1, in2)).alias("started_both"),
+        F.theta_sketch_estimate(F.theta_difference(F.theta_difference("all", "b1"), "b2")).alias("started_neither"),
     )
+    total = reduce(Column.__add__, (F.col(name) for name in parts.columns))
+    return parts.select(*(percent(F.col(name), total).alias(name) for name in parts.columns))
 
 
 # -- birthdays --------------------------------------------------------------
@@ -264,9 +259,11 @@ def birthday_check_shares(peers: DataFrame, checks: DataFrame, p2p: DataFrame, a
             percent(F.col("ok"), F.col("n"), 10).alias("successful"),
             percent(F.col("bad"), F.col("n"), 10).alias("unsuccessful"),
         )
-    outcomes = check_outcomes(checks, p2p, autotests).filter(F.col("outcome").isin(SUCCESS, FAILURE))
-    bday = _birthday_checks(peers, outcomes.withColumnRenamed("check_id", "id"))
-    per_peer = bday.groupBy("peer").agg(
+    # few checks fall on a birthday: only their stage rows are grouped
+    bday = _birthday_checks(peers, checks).select(checks.columns)
+    ids = bday.select(F.col("id").alias("check_id"))
+    outcomes = check_outcomes(bday, p2p.join(ids, "check_id", "left_semi"), autotests.join(ids, "check_id", "left_semi"))
+    per_peer = outcomes.groupBy("peer").agg(
         F.bool_or(F.col("outcome") == SUCCESS).alias("ok"), F.bool_or(F.col("outcome") == FAILURE).alias("bad")
     )
     counts = per_peer.agg(F.count_if("ok").alias("ok"), F.count_if("bad").alias("bad"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from peerlens.operators import progress
 from peerlens.plans import reports
 from tests.conftest import data_dir
 from tests.oracle import duck
@@ -36,3 +38,15 @@ def test_distinct_reviewers_within_five_percent(spark, folder):
     for task, (reviewers, peers) in exact.items():
         assert abs(got[task][0] - reviewers) <= 0.05 * reviewers
         assert abs(got[task][1] - peers) <= 0.05 * peers
+
+
+def test_block_start_shares_approx_with_many_peers_who_all_take_part(spark):
+    tasks = spark.createDataFrame([("SQL1", None, 1), ("A1", "SQL1", 1)], "title string, parent_task string, max_xp int")
+    for seed in range(5):
+        name = F.concat(F.lit(f"{seed}-"), F.col("id"))
+        peers = spark.range(200_000).select(name.alias("nickname"))
+        # half of them start both blocks; as many strangers, who don't count, start one
+        started = spark.range(400_000).select(name.alias("peer"), F.lit("SQL1").alias("task")).union(
+            spark.range(100_000).select(name.alias("peer"), F.lit("A1").alias("task")))
+        shares = progress.block_start_shares_approx(peers, tasks, started, "SQL", "A").first()
+        assert [float(share) for share in shares] == pytest.approx([50, 0, 50, 0], abs=1)
