@@ -46,18 +46,15 @@ def export_table_csv(spark: SparkSession, base: str, out: str | None = None, tab
 
 
 def export_dataset(spark: SparkSession, base: str, out: str | None = None, sep: str = ";") -> DataFrame:
-    """Write all ten domain tables as CSV folders; one row per table with the rows written.
-
-    The counts are taken from the written folders, so they also prove that
-    every folder reads back.
-    """
+    """Write all ten domain tables as CSV folders; one row per table with the rows written."""
     root = (out or fresh_dir(spark, "export")).rstrip("/")
     counts = []
     for table in schemas.DOMAIN:
-        write_table_csv(read_table(spark, base, table), f"{root}/{table}", table, sep)
-        back = read_table_csv(spark, f"{root}/{table}", table, sep, multi_line=True)
-        counts.append(back.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_written")))
-    return reduce(DataFrame.unionByName, counts)
+        written = Observation(f"export {table}")
+        rows = read_table(spark, base, table).observe(written, F.count(F.lit(1)).alias("rows"))
+        write_table_csv(rows, f"{root}/{table}", table, sep)
+        counts.append((table, written.get["rows"]))
+    return spark.createDataFrame(counts, "table_name string, rows_written long")
 
 
 def publish_pseudonymous_dataset(spark: SparkSession, base: str, out: str | None = None, secret: str | None = None) -> DataFrame:

@@ -156,9 +156,13 @@ def stream_admit_xp(
     rows = _read_stream(spark, xp_source, "xp", max_files).dropDuplicates(["id"])
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        decided = writes.admit_xp(batch, checks, tasks, p2p, autotests)
+        session = batch.sparkSession
+        # stored first: the decisions read the awards twice, and de-duplication shall run once
+        batch.write.mode("overwrite").parquet(f"{out}/_awards/b={batch_id}")
+        awards = session.read.parquet(f"{out}/_awards/b={batch_id}")
+        decided = writes.admit_xp(awards, checks, tasks, p2p, autotests)
         decided.write.mode("overwrite").parquet(f"{out}/_decisions/b={batch_id}")
-        stored = batch.sparkSession.read.parquet(f"{out}/_decisions/b={batch_id}")
+        stored = session.read.parquet(f"{out}/_decisions/b={batch_id}")
         stored.filter("accepted").select("id", "check_id", "xp_amount").write.mode("overwrite").parquet(f"{out}/accepted/b={batch_id}")
         stored.filter("NOT accepted").select("id", "check_id", "xp_amount", "reason").write.mode("overwrite").parquet(
             f"{out}/rejected/b={batch_id}"

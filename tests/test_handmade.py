@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from peerlens import schemas
 from peerlens.operators import attendance, points, progress, social, writes
-from peerlens.plans import sql_views
+from peerlens.plans import reports, sql_views
 from tests.conftest import data_dir
 
 D = dt.date(2024, 3, 12)
@@ -244,3 +244,9 @@ def test_literal_streaks_run_over_raw_stage_rows(spark):
     # literal: Start rows break the run between the Success rows
     assert rows(progress.lucky_days_literal(checks, p2p, autotests, 2)) == []
     assert rows(progress.lucky_days_literal(checks, p2p, autotests, 1)) == [(D,)]
+
+
+def test_sql_view_of_a_report_with_parameters(spark):
+    base = data_dir("sf0.01")
+    sql_views.register_report(spark, base, "block_finishers", "finished_a", block="A")
+    assert sorted(spark.sql("SELECT * FROM finished_a").collect()) == sorted(reports.block_finishers(spark, base, "A").collect())
