@@ -1,17 +1,24 @@
-"""Scoring documents with a stupid-backoff bigram model of the whole corpus.
+"""Scoring documents with a stupid-backoff trigram model of the whole corpus.
 
-A word that the corpus has seen after its predecessor scores the share of that
-pair among all pairs with the predecessor; any other word scores 0.4 times its
-own share.  All counts and scores are made by grouping and joining tables.
+A word that other texts have after the same two words scores the share of that
+continuation; else 0.4 times its share after the one word before it, else 0.16
+times its own share.  Each text is judged by all others: its own occurrences
+are subtracted, as it would predict itself perfectly.
+
+Texts are counted in blocks of a few megabytes.  Each block sends every
+distinct n-gram once, as a 64-bit hash, and gets back the totals of those that
+other blocks have too; so nothing has to fit into one task but a block.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,85 +26,138 @@ from peerlens.llm.tables import stored
 from peerlens.llm.texts import collapse_blanks, lower_ascii, pieces, utf8_texts
 
 BACKOFF = 0.4
-_ID_BITS = 24
-_START = 0  # stands before the first word
-_RARE = 1  # stands for every word outside the vocabulary
-
+_BLOCK_BYTES = 8 << 20
+_BEFORE = 2  # start marks before the first word
+_START = 0x9E3779B97F4A7C15  # stands for the hash of a start mark
+_FIRST = (1, 1, 2)  # place from which n-grams of each length lie within one text
 
-def _words(text: bytes) -> list[bytes]:
-    line = lower_ascii(collapse_blanks(text)).strip(b" ")
-    return line.split(b" ") if line else []
 
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``, its occurrences in all texts; the empty word counts the texts with words."""
+def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Each text with single blanks and in lower case, its number of words and the block it belongs to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 4096):
-            seen: Counter = Counter()
-            for words in map(_words, utf8_texts(batch["text"])):
-                seen.update(words)
-                seen[b""] += bool(words)
-            yield pa.record_batch([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], names=["word", "n"])
-
-    return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _vocabulary(docs: DataFrame, least_share: float) -> DataFrame:
-    """``id``, ``word``, ``n`` and ``alone``, the logarithm of what the word scores after an unknown predecessor."""
-    counts = stored(word_counts(docs), "word-counts")
-    is_start = F.length("word") == 0
-    total = counts.where(~is_start).agg(F.sum("n")).first()[0] or 0
-    common = counts.where(is_start | (F.col("n") >= least_share * total)).withColumn(
-        "id", F.when(is_start, _START).otherwise(F.row_number().over(Window.orderBy("word")) + _RARE))
-    rare = counts.where(~is_start & (F.col("n") < least_share * total)).agg(F.sum("n").alias("n")).select(
-        F.lit(None).cast("binary").alias("word"), F.greatest(F.lit(1), F.coalesce("n", F.lit(0))).alias("n"), F.lit(_RARE).alias("id"))
-    return stored(common.unionByName(rare).withColumn("alone", F.log(BACKOFF * F.col("n") / max(1, total))), "vocabulary")
-
-
-def score_documents(docs: DataFrame, least_share: float = 2e-6) -> DataFrame:
-    """How well the corpus predicts each document's words.
+        block, size = TaskContext.get().partitionId() << 32, 0
+        for batch in pieces(batches):
+            texts = [lower_ascii(collapse_blanks(text)).strip(b" ") for text in utf8_texts(batch["text"])]
+            blocks = []
+            for text in texts:
+                if size and size + len(text) > block_bytes:
+                    block, size = block + 1, 0
+                blocks.append(block)
+                size += len(text)
+            n_words = [text.count(b" ") + 1 if text else 0 for text in texts]
+            yield pa.record_batch([pa.array(blocks, pa.int64()), batch["doc_id"], pa.array(texts, pa.binary()), pa.array(n_words, pa.int64())],
+                                  names=["block", "doc_id", "text", "n_words"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "block long, doc_id long, text binary, n_words long")
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of hashes; the order matters."""
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(factor)
+    return mixed ^ (mixed >> np.uint64(30))
+
+
+def _grams(texts: pa.Array, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For every word and start mark its text, its place in it, and the hashes of the 1, 2 and 3 words that end there."""
+    lengths = np.where(n_words > 0, n_words + _BEFORE, 0)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    words = pc.split_pattern(texts.filter(pa.array(n_words > 0)), pattern=b" ").flatten().dictionary_encode()
+    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words.dictionary.to_pylist()], np.uint64)
+    one = np.full(len(text), _START, np.uint64)
+    if len(hashes):
+        one[place >= _BEFORE] = hashes[words.indices.to_numpy()]
+    two, three = np.zeros_like(one), np.zeros_like(one)
+    two[1:] = _joined(one[:-1], one[1:])
+    three[1:] = _joined(two[:-1], one[1:])
+    return text, place, [one.view(np.int64), two.view(np.int64), three.view(np.int64)]
+
+
+def _counted(place: np.ndarray, grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams that lie within one text, in order, and how often each occurs."""
+    return np.unique(np.concatenate([gram[place >= least] for gram, least in zip(grams, _FIRST)]), return_counts=True)
+
+
+def _gram_counts(blocks: DataFrame) -> DataFrame:
+    """``block``, ``gram`` and ``n``; a block that several tasks read has several rows of a gram."""
+    def count(block: int, texts: list[pa.Array], n_words: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        _, place, grams = _grams(pa.concat_arrays(texts), np.concatenate(n_words))
+        gram, n = _counted(place, grams)
+        for start in range(0, len(gram), 100_000):
+            part = slice(start, start + 100_000)
+            yield pa.record_batch([pa.array(np.full(len(gram[part]), block)), pa.array(gram[part]), pa.array(n[part], pa.int64())],
+                                  names=["block", "gram", "n"])
 
-    The vocabulary holds the words that make up ``least_share`` of all words
-    or more, so it never has more than ``1 / least_share`` of them and can be
-    sent to every task; all others count as one rare word.  Pairs that occur
-    once in the corpus don't count as seen.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, texts, n_words = None, [], []
+        for batch in pieces(batches):
+            numbers = batch["block"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
+            for start, end in zip(cuts, cuts[1:]):
+                if texts and numbers[start] != current:
+                    yield from count(current, texts, n_words)
+                    texts, n_words = [], []
+                current = numbers[start]
+                texts.append(batch["text"].slice(start, end - start))
+                n_words.append(batch["n_words"].slice(start, end - start).to_numpy())
+        if texts:
+            yield from count(current, texts, n_words)
+
+    return blocks.select("block", "text", "n_words").mapInArrow(run, "block long, gram long, n long")
+
+
+def _scores(texts: pa.Array, n_words: np.ndarray, shared: np.ndarray, totals: np.ndarray, corpus_words: int) -> np.ndarray:
+    """The summed logarithms of each text's words; ``shared`` has the n-grams of other blocks in order."""
+    text, place, grams = _grams(texts, n_words)
+    known, total = _counted(place, grams)
+    if len(shared):
+        total[np.searchsorted(known, shared)] = totals
+
+    def elsewhere(gram: np.ndarray, least: int) -> np.ndarray:
+        within = place >= least
+        number = np.searchsorted(known, gram[within])
+        _, same, own = np.unique(text[within] * len(known) + number, return_inverse=True, return_counts=True)
+        counts = np.zeros(len(gram), np.int64)
+        counts[within] = total[number] - own[same]
+        return counts
+
+    one, two, three = map(elsewhere, grams, _FIRST)
+    at = np.flatnonzero(place >= _BEFORE)
+    others = np.maximum(1, corpus_words - n_words)[text[at]]
+    share = BACKOFF**2 * np.maximum(1, one[at]) / others  # a word of this text only counts once
+    after_one, after_two = two[at] > 0, three[at] > 0
+    share[after_one] = BACKOFF * two[at][after_one] / np.maximum(1, one[at - 1][after_one])
+    share[after_two] = three[at][after_two] / two[at - 1][after_two]
+    return np.bincount(text[at], np.log(share), len(n_words))
+
+
+def score_documents(docs: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    """How well the rest of the corpus predicts each document's words.
+
+    Every word, pair and triple of the corpus counts, however rare.  A word
+    that no other text has scores as if one had it once.  ``block_bytes`` is
+    the size of the blocks that texts are counted in; it doesn't change scores.
 
     ``docs`` needs ``doc_id`` and ``text``; further columns are ignored.  Rows
-    that share an id are one document, so are those without one.  Returns for
-    each document ``doc_id``, ``n_words`` and ``score``, the mean natural
-    logarithm over its words; null without words.
+    that share an id are one document, so are those without one; each row is
+    still judged by all others.  Returns for each document ``doc_id``,
+    ``n_words`` and ``score``, the mean natural logarithm over its words; null
+    without words.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    vocabulary = _vocabulary(docs, least_share)
-    rows = vocabulary.select("id", "word", "alone").collect()
-    alone = np.zeros(len(rows) + _RARE + 1)
-    for row in rows:
-        alone[row["id"]] = row["alone"]
-    sent = docs.sparkSession.sparkContext.broadcast(({bytes(row["word"]): row["id"] for row in rows if row["word"]}, alone))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, alone = sent.value
-        for batch in pieces(batches):
-            parts = []
-            for place, text in enumerate(utf8_texts(batch["text"])):
-                words = np.array([_START, *(ids.get(word, _RARE) for word in _words(text))], np.int64)
-                pair, n = np.unique((words[:-1] << _ID_BITS) + words[1:], return_counts=True)
-                if not len(pair):
-                    pair, n = np.array([-1]), np.array([0])
-                base = np.zeros(len(pair))
-                base[0] = alone[words[1:]].sum()  # what the document scores if no pair is known
-                parts.append((np.full(len(pair), place), pair, n, base))
-            place, pair, n, base = map(np.concatenate, zip(*parts))
-            yield pa.record_batch([batch["doc_id"].take(pa.array(place)), pa.array(pair), pa.array(n, pa.int32()), pa.array(base)],
-                                  names=["doc_id", "pair", "n", "base"])
-
-    pairs = docs.mapInArrow(run, "doc_id long, pair long, n int, base double")
-    seen = pairs.groupBy("pair").agg(F.sum("n").alias("seen")).where("seen > 1")
-    before = F.broadcast(vocabulary.select(F.col("id").alias("first"), F.col("n").alias("first_n")))
-    word = F.broadcast(vocabulary.select(F.col("id").alias("second"), "alone"))
-    gains = seen.withColumn("first", F.shiftright("pair", _ID_BITS).cast("int")).withColumn(
-        "second", F.col("pair").bitwiseAND((1 << _ID_BITS) - 1).cast("int")).join(before, "first").join(word, "second").select(
-        "pair", (F.log("seen") - F.log("first_n") - F.col("alone")).alias("gain"))
-    value = F.col("base") + F.col("n") * F.coalesce("gain", F.lit(0.0))
-    return pairs.join(gains, "pair", "left").groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum(value).alias("value")).select(
+    blocks = stored(_blocks(docs, block_bytes), "text-blocks")
+    corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    total = F.sum("n").over(Window.partitionBy("gram"))
+    shared = _gram_counts(blocks).withColumn("total", total).where("total > n").select("block", "gram", "total")
+
+    def score(texts: pa.Table, grams: pa.Table) -> pa.Table:
+        gram, first = np.unique(grams["gram"].to_numpy(), return_index=True)
+        n_words = texts["n_words"].to_numpy()
+        values = _scores(texts["text"].combine_chunks(), n_words, gram, grams["total"].to_numpy()[first], corpus_words)
+        return pa.table({"doc_id": texts["doc_id"], "n_words": texts["n_words"], "value": pa.array(values, pa.float64())})
+
+    scored = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, value double")
+    return scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("value").alias("value")).select(
         "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("value") / F.col("n_words")).alias("score"))

@@ -183,26 +183,37 @@ def test_lexicon_fingerprints(spark):
     assert np.mean([r.near_edited for r in found]) > np.mean([r.near_next for r in found])
 
 
-def test_language_model(docs):
-    texts = {}
-    for doc_id, text, _ in ROWS:
-        texts.setdefault(doc_id, []).append(_words(text))
-    counts = Counter(w for lists in texts.values() for words in lists for w in words)
-    total = sum(counts.values())
-    common = {w for w, n in counts.items() if n >= 1e-3 * total}
-    coded = {i: [["<s>", *(w if w in common else None for w in words)] for words in lists if words] for i, lists in texts.items()}
-    counts[None] = sum(n for w, n in counts.items() if w not in common)
-    counts["<s>"] = sum(map(len, coded.values()))
-    pairs = Counter(p for lists in coded.values() for words in lists for p in zip(words, words[1:]))
-    found = {r.doc_id: r for r in language_model.score_documents(docs, 1e-3).collect()}
-    assert found.keys() == texts.keys()
-    for doc_id, lists in coded.items():
-        scores = [log(pairs[p] / counts[p[0]]) if pairs[p] > 1 else log(0.4 * counts[p[1]] / total)
-                  for words in lists for p in zip(words, words[1:])]
+@pytest.mark.parametrize("block_bytes", [60, 8 << 20])
+def test_language_model(docs, block_bytes):
+    rows = [(doc_id, ["<s>", "<s>", *_words(text)]) for doc_id, text, _ in ROWS]
+
+    def count(words):
+        return Counter(tuple(words[i - n:i]) for n in (1, 2, 3) for i in range(max(2, n), len(words) + 1)) if len(words) > 2 else Counter()
+
+    everywhere, total = sum((count(words) for _, words in rows), Counter()), sum(len(words) - 2 for _, words in rows)
+    expected = {}
+    for doc_id, words in rows:
+        own, scores = count(words), expected.setdefault(doc_id, [])
+        for i in range(2, len(words)):
+            a, b, c = words[i - 2:i + 1]
+            abc, ab, bc, just_b, just_c = (everywhere[g] - own[g] for g in ((a, b, c), (a, b), (b, c), (b,), (c,)))
+            scores.append(log(abc / ab if abc else 0.4 * bc / just_b if bc else 0.16 * max(1, just_c) / (total - len(words) + 2)))
+    found = {r.doc_id: r for r in language_model.score_documents(docs, block_bytes).collect()}
+    assert found.keys() == expected.keys()
+    for doc_id, scores in expected.items():
         assert found[doc_id].n_words == len(scores)
         assert found[doc_id].score == (pytest.approx(sum(scores) / len(scores)) if scores else None)
 
 
+def test_language_model_finds_gibberish_unlikely(spark):
+    rng = random.Random(6)
+    # made-up texts: one of words that occur nowhere else among many of few words
+    rows = [(i, " ".join(rng.choices(["boat", "river", "quiet", "evening"], k=2000))) for i in range(300)]
+    rows.append((300, " ".join(f"{rng.getrandbits(40):x}" for _ in range(2000))))
+    scores = {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert scores[300] < log(1e-5) and min(scores[i] for i in range(300)) > log(0.2)
+
+
 def test_secrets(docs):
     found = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.find_secrets(docs).collect() if r.spans}
     assert found == {10: [(0, "assign", 25), (11, "guess", 25), (30, "assign", 69),
