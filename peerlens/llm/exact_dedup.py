@@ -49,11 +49,11 @@ def chunks(text: bytes) -> list[bytes]:
     return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def _by_document(make: Callable[[int | None, bytes], list[tuple]], schema: pa.Schema) -> Callable:
+def _by_document(make: Callable[[tuple, bytes], list[tuple]], schema: pa.Schema) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            rows = [row for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"]), strict=True)
-                    for row in make(doc_id, collapse_blanks(text))]
+            ids = zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), strict=True)
+            rows = [row for own, text in zip(ids, utf8_texts(batch["text"]), strict=True) for row in make(own, collapse_blanks(text))]
             columns = zip(*rows) if rows else [()] * len(schema)
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
     return run
@@ -63,7 +63,7 @@ def _identifier(id_bits: int) -> Callable[[bytes], int]:
     return lambda chunk: (xxhash.xxh3_64_intdigest(chunk) >> (64 - id_bits)) - (1 << id_bits - 1)
 
 
-def exact_duplicates(docs: DataFrame, id_bits: int = 64) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_bits: int = 64, row: str | None = None) -> DataFrame:
     """Group documents whose texts are equal once each run of blanks counts as one space.
 
     ``docs`` needs ``doc_id`` and ``text``; further columns are ignored, a null
@@ -72,23 +72,25 @@ def exact_duplicates(docs: DataFrame, id_bits: int = 64) -> DataFrame:
     exactly one row of each group) and ``text_sha256`` of the text with single
     spaces.  Rows without an id stay only where no row of the group has one.
     ``id_bits`` is the length of chunk identifiers; shorter ones clash more
-    often, which costs time and changes nothing else.
+    often, which costs time and changes nothing else.  ``row`` names a column
+    with a different whole number in each row, which is then returned as well.
     """
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), number.cast("long").alias("row"))
     identify = _identifier(id_bits)
 
-    def recipe(doc_id: int | None, text: bytes) -> list[tuple]:
-        return [(doc_id, hashlib.sha256(text).hexdigest(), [identify(c) for c in chunks(text)])]
+    def recipe(ids: tuple, text: bytes) -> list[tuple]:
+        return [(*ids, hashlib.sha256(text).hexdigest(), [identify(c) for c in chunks(text)])]
 
-    def contents(doc_id: int | None, text: bytes) -> list[tuple]:
+    def contents(ids: tuple, text: bytes) -> list[tuple]:
         return [(identify(c), c) for c in chunks(text)]
 
     recipes = stored(
         source.mapInArrow(
-            _by_document(recipe, pa.schema([("doc_id", pa.int64()), ("text_sha256", pa.string()),
+            _by_document(recipe, pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("text_sha256", pa.string()),
                                             ("recipe", pa.list_(pa.int64()))])),
-            "doc_id long, text_sha256 string, recipe array<long>",
-        ).withColumn("row", F.monotonically_increasing_id()), "recipes")
+            "doc_id long, row long, text_sha256 string, recipe array<long>",
+        ), "recipes")
     distinct = source.mapInArrow(
         _by_document(contents, pa.schema([("chunk", pa.int64()), ("content", pa.binary())])),
         "chunk long, content binary",
@@ -104,7 +106,7 @@ def exact_duplicates(docs: DataFrame, id_bits: int = 64) -> DataFrame:
     groups = recipes.groupBy(key).agg(first, F.count("*").alias("group_size"))
     return recipes.join(groups, key).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256", *([F.col("row").alias(row)] if row else []))
 
 
 def _with_variants(source: DataFrame, recipes: DataFrame, distinct: DataFrame, clashing: DataFrame,
@@ -118,7 +120,7 @@ def _with_variants(source: DataFrame, recipes: DataFrame, distinct: DataFrame, c
     number = F.row_number().over(Window.partitionBy("chunk").orderBy("content"))
     numbered = distinct.join(clashing, "chunk", "left_semi").withColumn("variant", number)
 
-    def places(doc_id: int | None, text: bytes) -> list[tuple]:
+    def places(ids: tuple, text: bytes) -> list[tuple]:
         digest = hashlib.sha256(text).hexdigest()
         return [(digest, place, identify(c), c) for place, c in enumerate(chunks(text))]
 

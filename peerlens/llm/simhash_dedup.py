@@ -16,16 +16,17 @@ from peerlens.llm.texts import pieces, utf8_texts
 _SEGMENT_BITS = 32
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and the SimHash of each text's word shingles as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, words: int, row: str | None = None) -> DataFrame:
+    """``doc_id``, a number of the ``row`` and the SimHash of each text's word shingles as a signed 64-bit number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             prints = [fingerprint(text, words) for text in utf8_texts(batch["text"])]
             signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-            yield pa.record_batch([batch["doc_id"], pa.array(signed, pa.int64())], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([batch["doc_id"], batch["row"], pa.array(signed, pa.int64())], names=["doc_id", "row", "fingerprint"])
 
-    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return columns.mapInArrow(run, "doc_id long, fingerprint long")
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), number.cast("long").alias("row"))
+    return columns.mapInArrow(run, "doc_id long, row long, fingerprint long")
 
 
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -59,7 +60,7 @@ def _half(value: Column, half: int) -> Column:
     return F.shiftrightunsigned(value, half * _SEGMENT_BITS).bitwiseAND(F.lit((1 << _SEGMENT_BITS) - 1))
 
 
-def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, row: str | None = None) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
 
     ``docs`` needs ``doc_id`` and ``text``; further columns are ignored.  Only
@@ -68,9 +69,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     linked like any other.  Returns one row per row of ``docs``: ``doc_id``,
     ``fingerprint`` (16 lower-case hex digits), ``component_id`` (smallest id
     in the group; null only if no row of it has one) and ``kept``, true for one
-    row of each group.
+    row of each group.  ``row`` names a column with a different whole number in
+    each row, which is then returned as well.
     """
-    prints = stored(fingerprints(docs, words).withColumn("row", F.monotonically_increasing_id()), "fingerprints")
+    prints = stored(fingerprints(docs, words, row), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     distinct = stored(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     components = connected_components(close_pairs(distinct, max_bits))
@@ -80,4 +82,5 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     groups = labelled.drop("first").join(smallest, "component").drop("component")
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
+        F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"),
+        *([F.col("row").alias(row)] if row else []))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.llm.exact_dedup import exact_duplicates
@@ -24,17 +27,12 @@ def _with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return docs.join(decisions, docs["doc_id"].eqNullSafe(decisions["_id"])).drop("_id")
 
 
-def _keep_one_each(docs: DataFrame, groups: DataFrame, version: Column) -> DataFrame:
-    """The rows that ``groups`` keeps; where rows share an id, the first of each version of it."""
-    by_id = stored(groups.groupBy("doc_id").agg(F.count_if("kept").alias("_kept"), F.count("*").alias("_rows")).where("_kept > 0"), "kept")
-    if by_id.where("_rows > 1").isEmpty():
-        return _with_decisions(docs, by_id.select("doc_id"))
-    decided = _with_decisions(docs, by_id).withColumn("_version", version)
-    number = F.row_number().over(Window.partitionBy("doc_id", "_version").orderBy("text"))
-    shared = decided.where("_rows > 1").withColumn("_number", number).where("_number = 1")
-    order = F.row_number().over(Window.partitionBy("doc_id").orderBy("_version", "text"))
-    shared = shared.withColumn("_number", order).where("_number <= _kept")
-    return decided.where("_rows = 1").select(docs.columns).union(shared.select(docs.columns))
+def _kept(docs: DataFrame, find: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``find`` keeps, told apart by a number of their own where ids are missing or repeated."""
+    if docs.groupBy(F.col("doc_id").cast("long")).count().where("count > 1").isEmpty():
+        return _with_decisions(docs, find(docs).where("kept").select("doc_id")).select(docs.columns)
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    return numbered.join(find(numbered, row="_row").where("kept").select("_row"), "_row").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,12 +44,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
-    return _keep_one_each(docs, exact_duplicates(docs), F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " ")).select(docs.columns)
+    return _kept(docs, exact_duplicates)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _keep_one_each(docs, near_duplicates(docs, words=4, max_bits=4), F.lit(0)).select(docs.columns)
+    return _kept(docs, partial(near_duplicates, words=4, max_bits=4))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from peerlens.llm import stages
 from peerlens.llm.tables import read, stored
 from tests.conftest import data_dir
 
@@ -25,3 +26,13 @@ def test_stages_keep_documents_and_pack_them_all(spark):
     assert counts[0] > counts[1] >= counts[2] > 0
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.where("piece = 0").count() == counts[3]
+
+
+def test_rows_without_an_id_stay_unless_they_are_copies(spark):
+    # made-up texts; of the rows without an id only the first is a copy
+    texts = ["a quiet harbour", "seven grey boats drift past the light", "nobody wakes before the morning bell", "letters lie in the garden"]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (2, texts[3]), (2, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (stages.without_exact_duplicates, stages.without_near_duplicates):
+        kept = {tuple(row) for row in stage(spark, docs, "").collect()}
+        assert kept == {(1, texts[0]), (2, texts[1]), (None, texts[2]), (2, texts[3])}
