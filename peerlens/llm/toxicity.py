@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.llm.labelled import labelled_documents
-from peerlens.llm.noisy_text import Reader, trigram_counts
+from peerlens.llm.noisy_text import Reader, plain_words, trigram_counts
 from peerlens.llm.tables import stored
 from peerlens.llm.texts import pieces, utf8_texts
 
 #: Log-likelihood ratio from which a word counts as a sign (chance: about 1 in 10,000).
 CLEAR_SIGN = 15.0
 MOST_SIGNS = 1000
+#: Words that tell where spaced-out words end.
+COMMON_WORDS = 100_000
 #: Share of the toxic documents that a sign must occur in; rarer words are often those of one story.
 LEAST_SHARE = 0.02
 #: How much commoner a sign must be in toxic documents than in others.
@@ -48,19 +50,29 @@ def beginnings(words: set[bytes]) -> set[bytes]:
 
 
 def character_model(docs: DataFrame) -> Reader:
-    """Count the character trigrams of all texts; at most 28 x 28 x 28 sums reach the driver."""
+    """Count the character trigrams of all texts and their words.
+
+    At most 28 x 28 x 28 sums and the commonest ``COMMON_WORDS`` words reach the driver.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = trigram_counts(b"")
-        for batch in pieces(batches):
-            total += trigram_counts(b"\n".join(utf8_texts(batch["text"])))
+        for batch in pieces(batches, 4096):
+            text = b"\n".join(utf8_texts(batch["text"]))
+            total += trigram_counts(text)
+            words = plain_words(text)
+            yield pa.record_batch([pa.nulls(len(words), pa.int32()), pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())],
+                                  names=["code", "word", "n"])
         codes = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(codes, pa.int32()), pa.array(total[codes], pa.int64())], names=["code", "n"])
+        yield pa.record_batch([pa.array(codes, pa.int32()), pa.nulls(len(codes), pa.binary()), pa.array(total[codes], pa.int64())],
+                              names=["code", "word", "n"])
 
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "code int, n long")
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "code int, word binary, n long")
+    counted = stored(counted.groupBy("code", "word").agg(F.sum("n").alias("n")), "text-counts")
     counts = trigram_counts(b"")
-    for row in counted.groupBy("code").agg(F.sum("n").alias("n")).collect():
+    for row in counted.where("code is not null").collect():
         counts[row["code"]] = row["n"]
-    return Reader(counts)
+    common = counted.where("word is not null").orderBy(F.col("n").desc(), "word").limit(COMMON_WORDS).collect()
+    return Reader(counts, {bytes(row["word"]): row["n"] for row in common})
 
 
 @dataclass(frozen=True)

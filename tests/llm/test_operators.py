@@ -223,6 +223,15 @@ def test_secrets(docs):
     assert costs == sorted(costs) and costs[1] < 3 and costs[-1] > 20
 
 
+def test_disguised_words_are_read(spark):
+    # made-up insults, spaced out beside other words, with accents, and long
+    plain = "what a stupid man you are an idiot and an imb\u00e9cile of the rindfleischetikettierungsgesetz "
+    reader = toxicity.character_model(spark.createDataFrame([(1, plain * 50)], "doc_id long, text string"))
+    for text, word in (("what a s t u p i d man", "stupid"), ("y o u i d i o t", "idiot"), ("an 1mb\u00e9c1le", "imb\u00e9cile"),
+                       ("i m b \u00e9 c i l e", "imb\u00e9cile"), ("rindfle1schetikettierungsgesetz", "rindfleischetikettierungsgesetz")):
+        assert word.encode() in reader.words(text.encode())
+
+
 def test_quality_and_toxicity_learn_from_labels(spark):
     rng = random.Random(4)
     plain = ["boat", "river", "quiet", "evening", "window", "garden", "letter", "morning"]
