@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from peerlens.llm.labelled import labelled_documents
 from peerlens.llm.noisy_text import Reader, plain_words, trigram_counts
+from peerlens.llm.simhash_dedup import near_duplicates
 from peerlens.llm.tables import stored
 from peerlens.llm.texts import pieces, utf8_texts
 
 #: Log-likelihood ratio from which a word counts as a sign (chance: about 1 in 10,000).
 CLEAR_SIGN = 15.0
-MOST_SIGNS = 1000
 #: Words that tell where spaced-out words end.
 COMMON_WORDS = 100_000
-#: Share of the toxic documents that a sign must occur in; rarer words are often those of one story.
-LEAST_SHARE = 0.02
+#: Toxic documents that a sign must occur in, copies and near copies of one story counted once.
+LEAST_DOCUMENTS = 4
 #: How much commoner a sign must be in toxic documents than in others.
 LEAST_RATIO = 10.0
 _SHORTEST, _LONGEST = 4, 8
@@ -109,28 +109,30 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, reader: Reader, max_do
         yield pa.record_batch([pa.array(words, pa.binary()), pa.array([seen[1][w] for w in words], pa.int64()),
                                pa.array([seen[0][w] for w in words], pa.int64())], names=["word", "toxic", "clean"])
 
-    sample = labelled_documents(docs, labels, max_documents).dropDuplicates(["text"]).select(F.col("text").cast("string"), F.col("label").cast("int"))
-    counts = sample.mapInArrow(run, "word binary, toxic long, clean long").groupBy("word").agg(
+    sample = stored(labelled_documents(docs, labels, max_documents).withColumn("row", F.monotonically_increasing_id()), "labelled")
+    stories = near_duplicates(sample, row="row").select("row", "component_id")
+    sample = sample.join(stories, "row").groupBy("component_id", F.col("label").cast("int").alias("label")).agg(
+        F.min_by(F.col("text").cast("string"), F.struct("doc_id", "row")).alias("text"))
+    counts = sample.select("text", "label").mapInArrow(run, "word binary, toxic long, clean long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = stored(counts, "word-counts")
     total = counts.where(F.length("word") == 0).first()
     if total is None or not total["toxic"] or not total["clean"]:
         return ToxicWords(reader, {}, 0.0)
     toxic, clean = total["toxic"], total["clean"]
-    often_enough = counts.where(F.col("toxic") >= max(4, LEAST_SHARE * toxic))
-    rows = often_enough.orderBy((F.col("toxic") / (F.col("clean") + 1)).desc(), "word").limit(20 * MOST_SIGNS).collect()
+    clearer = (F.col("toxic") + 0.5) / (toxic + 1) >= LEAST_RATIO * (F.col("clean") + 0.5) / (clean + 1)
+    rows = counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & clearer).collect()
     signs = sorted(((association(r["toxic"], r["clean"], toxic, clean), bytes(r["word"]), r["toxic"], r["clean"])
-                    for r in rows if r["word"]), reverse=True)[:MOST_SIGNS]
-    weights, without = {}, log(toxic / clean)
+                    for r in rows if r["word"]), reverse=True)
+    weights, without, starts = {}, log(toxic / clean), set()
     for strength, sign, in_toxic, in_clean in signs:
-        if strength < CLEAR_SIGN or any(sign.startswith(other) or other.startswith(sign) for other in weights):
+        if strength < CLEAR_SIGN or sign in starts or any(sign[:n] in weights for n in range(len(sign))):
             continue  # of a stem and its longer forms, the clearest counts
         often, seldom = (in_toxic + 0.5) / (toxic + 1), (in_clean + 0.5) / (clean + 1)
-        if often < LEAST_RATIO * seldom:
-            continue
         absent = log((1 - often) / (1 - seldom))
         weights[sign] = log(often / seldom) - absent
         without += absent
+        starts.update(sign[:n] for n in range(len(sign) + 1))
     return ToxicWords(reader, weights, without)
 
 

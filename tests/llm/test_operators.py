@@ -232,6 +232,20 @@ def test_disguised_words_are_read(spark):
         assert word.encode() in reader.words(text.encode())
 
 
+def test_rare_clear_signs_count_and_copies_of_one_story_do_not(spark):
+    rng = random.Random(9)
+    # made-up texts: one insult in most toxic ones, another in 12 of 812, a harmless word in 12 copies of a toxic story
+    def text(*words):
+        return " ".join([*rng.choices([f"plain{i}" for i in range(300)], k=40), *words])
+
+    story = text("scoundrel", "moonstone")
+    rows = [(text("scoundrel"), 1) for _ in range(800)] + [(text("blackguard"), 1) for _ in range(12)]
+    rows += [(story + " " * i, 1) for i in range(12)] + [(text(), 0) for _ in range(1200)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, label int")
+    signs = toxicity.learn_toxic_words(docs, docs.select("doc_id", "label"), toxicity.character_model(docs)).weights
+    assert {word for word in (b"scoundrel", b"blackguard", b"moonstone") if any(word.startswith(s) for s in signs)} == {b"scoundrel", b"blackguard"}
+
+
 def test_quality_and_toxicity_learn_from_labels(spark):
     rng = random.Random(4)
     plain = ["boat", "river", "quiet", "evening", "window", "garden", "letter", "morning"]
