@@ -18,7 +18,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Further names that announce a credential, and users in addresses.
 _CONTEXT = re.compile(
     r"""(?i:pwd|pass(?:phrase|code|word|wd)?|secret|token|credentials?|(?:api|access|private|auth|secret)[_-]?key)"""
-    r"""["']?[ \t]{0,8}(?:[:=]|=>|\bis\b)[ \t]{0,8}["']?([^\s"'<>]{6,200})|://[^\s:/@]{1,64}:([^\s:/@]{6,200})@""", re.ASCII)
+    r"""["']?[ \t]{0,8}(?:[:=]|=>|\bis\b)[ \t]{0,8}["']?([^\s"'<>]{6,})|://[^\s:/@]+:([^\s:/@]{6,})@""", re.ASCII)
 #: Powers of ten of guesses from which a value counts as a real secret.
 HARD_TO_GUESS = 12.0
 KINDS = ("assign", "access", "hex", "guess")

@@ -223,6 +223,12 @@ def test_secrets(docs):
     assert costs == sorted(costs) and costs[1] < 3 and costs[-1] > 20
 
 
+def test_long_secrets_are_found_whole():
+    value = "".join(random.Random(8).choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=900))  # made up
+    for before, after in (("private_key=", " end"), (f"https://{'user' * 30}:", "@host.example")):
+        assert secret_scan.hard_values(before + value + after) == [(len(before), 3, len(before) + len(value))]
+
+
 def test_disguised_words_are_read(spark):
     # made-up insults, spaced out beside other words, with accents, and long
     plain = "what a stupid man you are an idiot and an imb\u00e9cile of the rindfleischetikettierungsgesetz "
