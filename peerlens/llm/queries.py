@@ -17,6 +17,7 @@ from peerlens.llm.quality import learn_quality, quality_scores
 from peerlens.llm.secret_scan import find_secrets
 from peerlens.llm.simhash_dedup import near_duplicates
 from peerlens.llm.tables import read
+from peerlens.llm.token_alignment import align_documents
 from peerlens.llm.toxicity import character_model, learn_toxic_words, toxicity_scores
 from peerlens.llm.web_archive import derive_records
 
@@ -26,6 +27,12 @@ def lower_case_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut all documents, and how usual the token pairs are."""
+    vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_documents(read(spark, folder, "documents"), *vocabularies)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces in sequences of at most 2048 tokens."""
     return pack(read(spark, folder, "documents"), lower_case_tokenizer(), 2048)
