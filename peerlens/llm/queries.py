@@ -19,6 +19,7 @@ from peerlens.llm.simhash_dedup import near_duplicates
 from peerlens.llm.tables import read
 from peerlens.llm.token_alignment import align_documents
 from peerlens.llm.toxicity import character_model, learn_toxic_words, toxicity_scores
+from peerlens.llm.vector_search import largest_products
 from peerlens.llm.web_archive import derive_records
 
 
@@ -33,6 +34,11 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return align_documents(read(spark, folder, "documents"), *vocabularies)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the largest inner products for every hundredth id, among all."""
+    return largest_products(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces in sequences of at most 2048 tokens."""
     return pack(read(spark, folder, "documents"), lower_case_tokenizer(), 2048)
