@@ -33,6 +33,11 @@ def scalar_function_signatures(routines: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def searchable_definitions(routines: DataFrame) -> DataFrame:
+    """Procedures and scalar functions with their definitions."""
+    return routines.filter(_scalar_or_procedure()).select("routine_id", "name", "routine_type", "definition")
+
+
 def search_definitions(routines: DataFrame, text: str, mode: str = "spec") -> DataFrame:
     """Procedures and scalar functions whose definition contains ``text``.
 
@@ -41,11 +46,9 @@ def search_definitions(routines: DataFrame, text: str, mode: str = "spec") -> Da
     wildcards) and there is one row per parameter, so routines without
     parameters are missed.
     """
-    base = routines.filter(_scalar_or_procedure())
     if mode == "literal":
-        hits = base.filter(F.col("definition").like(f"%{text}%"))
+        hits = routines.filter(_scalar_or_procedure()).filter(F.col("definition").like(f"%{text}%"))
         return hits.select(
             "routine_id", F.explode("params").alias("p"), "name", "routine_type", "definition"
         ).select("routine_id", F.col("p.pos").alias("pos"), "name", "routine_type", "definition")
-    hits = base.filter(F.instr(F.col("definition"), text) > 0)
-    return hits.select("routine_id", "name", "routine_type", "definition")
+    return searchable_definitions(routines).filter(F.instr(F.col("definition"), text) > 0)

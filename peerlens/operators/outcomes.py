@@ -26,6 +26,18 @@ def _any(cond):
     return F.bool_or(F.coalesce(cond, F.lit(False)))
 
 
+def flag_aggregates() -> list[F.Column]:
+    """The flags of a check over rows with ``state``, ``time_s`` and ``is_review``; NULL there marks rows of neither stage."""
+    r, s = F.col("is_review"), F.col("state")
+    return [
+        _any(s == FAILURE).alias("any_failure"),
+        _any(r & (s == SUCCESS)).alias("review_success"),
+        _any(~r).alias("has_autotest"),
+        _any(~r & (s == SUCCESS)).alias("autotest_success"),
+        F.min(F.when(r & is_start(s), F.col("time_s"))).alias("start_s"),
+    ]
+
+
 def stage_flags(p2p: DataFrame, autotests: DataFrame | None = None) -> DataFrame:
     """Per ``check_id``: failure / success flags of both stages and the review start time."""
     review = p2p.select("check_id", "state", "time_s", F.lit(True).alias("is_review"))
@@ -33,15 +45,7 @@ def stage_flags(p2p: DataFrame, autotests: DataFrame | None = None) -> DataFrame
     if autotests is not None:
         auto = autotests.select("check_id", "state", "time_s", F.lit(False).alias("is_review"))
         stages = review.unionByName(auto)
-    r = F.col("is_review")
-    s = F.col("state")
-    return stages.groupBy("check_id").agg(
-        _any(s == FAILURE).alias("any_failure"),
-        _any(r & (s == SUCCESS)).alias("review_success"),
-        _any(~r).alias("has_autotest"),
-        _any(~r & (s == SUCCESS)).alias("autotest_success"),
-        F.min(F.when(r & is_start(s), F.col("time_s"))).alias("start_s"),
-    )
+    return stages.groupBy("check_id").agg(*flag_aggregates())
 
 
 def outcome_of(flags_prefix: str = "") -> F.Column:

@@ -137,6 +137,12 @@ def peer_block_progress(tasks: DataFrame, checks: DataFrame, xp: DataFrame) -> D
     )
 
 
+def started_blocks(peers: DataFrame, tasks: DataFrame, checks: DataFrame) -> DataFrame:
+    """Distinct ``peer, block``: the blocks in which each nickname of ``peers`` has a check."""
+    attempts = checks.select("peer", "task").join(block_tasks(tasks), F.col("task") == F.col("title")).select("peer", "block").distinct()
+    return attempts.join(peers, F.col("peer") == F.col("nickname"), "left_semi")
+
+
 def block_start_flags(peers: DataFrame, checks: DataFrame, tasks: DataFrame | None, block1: str, block2: str, mode: str) -> DataFrame:
     """Per nickname in ``peers``: whether it has a check in block 1 and in block 2."""
     if mode == "literal":
@@ -371,7 +377,12 @@ def peer_progress_report(peers: DataFrame, checks: DataFrame, p2p: DataFrame, au
 
 
 def lucky_days(checks: DataFrame, p2p: DataFrame, autotests: DataFrame, xp: DataFrame, tasks: DataFrame, n: int) -> DataFrame:
-    """Days with at least ``n`` consecutive successful checks of high XP.
+    """Days with at least ``n`` consecutive successful checks of high XP (see :func:`success_streaks`)."""
+    return success_streaks(checks, p2p, autotests, xp, tasks).filter(F.col("longest") >= n).select("day").orderBy("day")
+
+
+def success_streaks(checks: DataFrame, p2p: DataFrame, autotests: DataFrame, xp: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per day, the longest run of successful checks of high XP (``day, longest``).
 
     Per day, finished checks are taken in order of their review start (then
     check id); Pending checks and checks without a start are skipped.  A
@@ -388,14 +399,13 @@ def lucky_days(checks: DataFrame, p2p: DataFrame, autotests: DataFrame, xp: Data
     good = (F.col("outcome") == SUCCESS) & F.coalesce(
         F.col("best_xp").cast("long") * 5 >= F.col("max_xp").cast("long") * 4, F.lit(False)
     )
-    runs = longest_runs(
+    return longest_runs(
         finished.withColumnRenamed("check_date", "day"),
         group="day",
         bucket=F.floor(F.col("start_s") / 60),
         order=[F.col("start_s"), F.col("check_id")],
         good=good,
     )
-    return runs.filter(F.col("longest") >= n).select("day").orderBy("day")
 
 
 def lucky_days_literal(checks: DataFrame, p2p: DataFrame, autotests: DataFrame, n: int) -> DataFrame:
@@ -502,7 +512,8 @@ def task_progress_funnel(peers: DataFrame, tasks: DataFrame, checks: DataFrame,
     )
     curriculum = tasks.select(F.col("title").alias("task"), F.when(~is_root("parent_task"), F.col("parent_task")).alias("parent"))
     finished = attempts.filter(F.col("done").isNotNull())
-    opened = finished.select("peer", F.col("task").alias("parent"), F.col("done").alias("parent_done"))
+    titles = tasks.select(F.col("title").alias("parent"))
+    opened = finished.select("peer", F.col("task").alias("parent"), F.col("done").alias("parent_done")).join(titles, "parent", "left_semi")
     of_task = attempts.join(curriculum, "task").join(opened, ["peer", "parent"], "left")
     reached = of_task.filter(F.col("parent").isNull() | F.col("parent_done").isNotNull())
     counts = reached.groupBy("task").agg(
@@ -510,8 +521,7 @@ def task_progress_funnel(peers: DataFrame, tasks: DataFrame, checks: DataFrame,
         F.count("done").alias("completed"),
         F.percentile(F.datediff("done", "parent_done"), F.lit(0.5)).alias("median_days"),
     )
-    unlocked = finished.groupBy(F.col("task").alias("parent")).agg(F.count(F.lit(1)).alias("unlocked")).join(
-        tasks.select(F.col("title").alias("parent")), "parent", "left_semi")
+    unlocked = opened.groupBy("parent").agg(F.count(F.lit(1)).alias("unlocked"))
     everybody = peers.agg(F.count(F.lit(1)).alias("everybody"))
     return (
         curriculum.join(unlocked, "parent", "left")

@@ -235,6 +235,11 @@ def task_prerequisite_chains(spark: SparkSession, base: str) -> DataFrame:
     return tree.task_prerequisite_chains(spark, read_table(spark, base, "tasks"))
 
 
+def study_plan(spark: SparkSession, base: str, block: str = "SQL") -> DataFrame:
+    """Per peer, the tasks still to do to finish a block, prerequisites first."""
+    return tree.study_plan(spark, *_t(spark, base, "peers", "tasks", "checks", "xp"), block)
+
+
 def task_tree_issues(spark: SparkSession, base: str) -> DataFrame:
     """Roots, missing parents and unreachable tasks."""
     return tree.task_tree_issues(spark, read_table(spark, base, "tasks"))

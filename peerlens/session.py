@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  AQE coalesces small shuffle partitions and
 # splits skewed ones; ANSI mode makes overflow and division by zero fail
@@ -54,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df``, written once below the shared checkpoint folder and read back.
+
+    What follows starts from the files, so an iteration's plan doesn't grow
+    and a lost executor costs a re-read.
+    """
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

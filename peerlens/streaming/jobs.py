@@ -18,42 +18,17 @@ per check) grows with the tables; on a cluster use the RocksDB state store
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlens import schemas
-from peerlens.functions.columns import START
-from peerlens.operators import attendance, outcomes, points, writes
+from peerlens.functions.columns import START, is_start
+from peerlens.operators import attendance, outcomes, points
 from peerlens.plans.maintenance import decide_requests
 from peerlens.sources.tables import read_if_present
-
-
-def stream_path(base: str, table: str) -> str:
-    """Source path of a table for a file stream.
-
-    The file stream source needs a folder or a glob; the one-character class
-    makes the path a glob, so a table stored as one file streams as well as
-    a folder of parts.
-    """
-    return f"{base.rstrip('/')}/{table}.parque[t]"
-
-
-def _read_stream(spark: SparkSession, source: str, table: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.ALL[table])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
-
-
-def _trigger(trigger: dict | None) -> dict:
-    """Trigger options; by default drain what has arrived and stop (``availableNow``).
-
-    Pass e.g. ``{"processingTime": "1 minute"}`` to run as a service.
-    """
-    return trigger or {"availableNow": True}
+from peerlens.streaming.batches import batches_before, commit_batch, committed_batches, merge_batches, read_stream, trigger_options
 
 
 # -- points ledger ----------------------------------------------------------
@@ -72,28 +47,32 @@ def stream_points_ledger(
 ) -> StreamingQuery:
     """Keep the points ledger current while review rows arrive.
 
-    Repeated p2p ids are dropped across batches and restarts by streaming
+    ``checks`` is a table, or a stream of checks: then a review that arrives
+    before its check waits and counts in the batch that brings the check.
+    Repeated ids are dropped across batches and restarts by streaming
     de-duplication.  Batch ``k`` writes only its increment (reviews per pair
     of the rows it received), so its cost follows the batch, not the ledger;
     every ``compact_every`` batches it also writes the full ledger as of
     ``k``.  Ledger version ``k`` is the latest full ledger at or before ``k``
     plus the increments after it (:func:`ledger_as_of`).
     """
-    rows = _read_stream(spark, p2p_source, "p2p", max_files).dropDuplicates(["id"])
+    starts = read_stream(spark, p2p_source, "p2p", max_files).filter(is_start("state")).select("id", "check_id", "checking_peer").dropDuplicates(["id"])
+    own = checks.select(F.col("id").alias("check_id"), F.col("peer").alias("checked_peer"))
+    reviews = starts.join(own.dropDuplicates(["check_id"]) if own.isStreaming else own, "check_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        increment = points.review_counts(batch, checks)
+        increment = batch.groupBy("checking_peer", "checked_peer").agg(F.count(F.lit(1)).alias("reviews"))
         increment.write.mode("overwrite").parquet(f"{out}/increments/b={batch_id}")
         if batch_id % compact_every == 0:
             full = ledger_as_of(session, out, ledger, batch_id)
             full.write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
-        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")
+        commit_batch(session, out, batch_id)
 
     return (
-        rows.writeStream.foreachBatch(apply)
+        reviews.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(**_trigger(trigger))
+        .trigger(**trigger_options(trigger))
         .start()
     )
 
@@ -132,60 +111,7 @@ def ledger_as_of(spark: SparkSession, out: str, initial: DataFrame, batch_id: in
 
 def latest_ledger(spark: SparkSession, out: str, initial: DataFrame) -> DataFrame:
     """The ledger after the last committed batch of :func:`stream_points_ledger`."""
-    committed = read_if_present(spark, f"{out}/_committed")
-    last = committed.agg(F.max("b")).first()[0] if committed is not None else -1
-    return ledger_as_of(spark, out, initial, last, include_same=True)
-
-
-# -- XP admission -----------------------------------------------------------
-
-
-def stream_admit_xp(
-    spark: SparkSession,
-    xp_source: str,
-    checks: DataFrame,
-    tasks: DataFrame,
-    p2p: DataFrame,
-    autotests: DataFrame,
-    out: str,
-    checkpoint: str,
-    max_files: int | None = None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Route arriving XP rows to ``accepted`` and ``rejected`` outputs (one folder per batch)."""
-    rows = _read_stream(spark, xp_source, "xp", max_files).dropDuplicates(["id"])
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        # stored first: the decisions read the awards twice, and de-duplication shall run once
-        batch.write.mode("overwrite").parquet(f"{out}/_awards/b={batch_id}")
-        awards = session.read.parquet(f"{out}/_awards/b={batch_id}")
-        decided = writes.admit_xp(awards, checks, tasks, p2p, autotests)
-        decided.write.mode("overwrite").parquet(f"{out}/_decisions/b={batch_id}")
-        stored = session.read.parquet(f"{out}/_decisions/b={batch_id}")
-        stored.filter("accepted").select("id", "check_id", "xp_amount").write.mode("overwrite").parquet(f"{out}/accepted/b={batch_id}")
-        stored.filter("NOT accepted").select("id", "check_id", "xp_amount", "reason").write.mode("overwrite").parquet(
-            f"{out}/rejected/b={batch_id}"
-        )
-
-    return rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start()
-
-
-def routed_xp(spark: SparkSession, out: str) -> DataFrame:
-    """Both outputs of :func:`stream_admit_xp` as ``id, check_id, xp_amount, accepted, reason``."""
-    parts = []
-    acc = read_if_present(spark, f"{out}/accepted")
-    if acc is not None:
-        parts.append(acc.select("id", "check_id", "xp_amount", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")))
-    rej = read_if_present(spark, f"{out}/rejected")
-    if rej is not None:
-        parts.append(rej.select("id", "check_id", "xp_amount", F.lit(False).alias("accepted"), "reason"))
-    if not parts:
-        return spark.createDataFrame([], "id bigint, check_id bigint, xp_amount int, accepted boolean, reason string")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return ledger_as_of(spark, out, initial, committed_batches(spark, out) - 1, include_same=True)
 
 
 # -- check outcomes ---------------------------------------------------------
@@ -212,8 +138,8 @@ def stream_check_outcomes(
     written in full, so readers (:func:`current_outcomes`) combine one full
     copy with the few deltas after it.
     """
-    review = _read_stream(spark, p2p_source, "p2p", max_files)
-    auto = _read_stream(spark, autotests_source, "autotests", max_files)
+    review = read_stream(spark, p2p_source, "p2p", max_files)
+    auto = read_stream(spark, autotests_source, "autotests", max_files)
     flags = outcomes.stage_flags(review, auto)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -221,13 +147,13 @@ def stream_check_outcomes(
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/flags/b={batch_id}")
         if batch_id % compact_every == 0:
             flags_as_of(session, out, batch_id).write.mode("overwrite").parquet(f"{out}/flags_full/v={batch_id}")
-        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")
+        commit_batch(session, out, batch_id)
 
     return (
         flags.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .trigger(**_trigger(trigger))
+        .trigger(**trigger_options(trigger))
         .start()
     )
 
@@ -258,9 +184,7 @@ def flags_as_of(spark: SparkSession, out: str, batch_id: int, include_same: bool
 
 def current_outcomes(spark: SparkSession, out: str, checks: DataFrame) -> DataFrame:
     """Outcome per check from the newest stage flags of each check."""
-    committed = read_if_present(spark, f"{out}/_committed")
-    last = committed.agg(F.max("b")).first()[0] if committed is not None else -1
-    latest = flags_as_of(spark, out, last, include_same=True)
+    latest = flags_as_of(spark, out, committed_batches(spark, out) - 1, include_same=True)
     return (
         checks.select(F.col("id").alias("check_id"), "peer", "task", "check_date")
         .join(latest, "check_id", "left")
@@ -268,28 +192,6 @@ def current_outcomes(spark: SparkSession, out: str, checks: DataFrame) -> DataFr
     )
 
 
-# -- rows of earlier batches ------------------------------------------------
-
-
-def _merge_batches(spark: SparkSession, out: str, name: str, batch_id: int, every: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """After every ``every``-th batch, merge what the last ``every`` ones wrote to ``out/name``.
-
-    So a long-running stream opens few files, and every row is merged once.
-    """
-    done = batch_id + 1
-    if done % every == 0:
-        complete = spark.read.parquet(*(f"{out}/{name}/b={b}" for b in range(done - every, done)))
-        merge(complete).write.mode("overwrite").parquet(f"{out}/{name}_merged/upto={done}")
-
-
-def _batches_before(spark: SparkSession, out: str, name: str, batch_id: int, every: int) -> DataFrame | None:
-    """What the batches before ``batch_id`` wrote to ``out/name``; None for the first batch."""
-    whole = batch_id - batch_id % every
-    paths = [f"{out}/{name}_merged/upto={done}" for done in range(every, whole + 1, every)]
-    paths += [f"{out}/{name}/b={b}" for b in range(whole, batch_id)]
-    return spark.read.parquet(*paths) if paths else None
-
-
 # -- campus presence --------------------------------------------------------
 
 
@@ -308,22 +210,20 @@ def stream_campus_presence(
     of those is the latest of all, whatever the order, the split or repeats, so
     the stream needs no state besides its progress.
     """
-    rows = _read_stream(spark, visits_source, "time_tracking", max_files)
+    rows = read_stream(spark, visits_source, "time_tracking", max_files)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         attendance.latest_events(batch).write.mode("overwrite").parquet(f"{out}/latest/b={batch_id}")
-        _merge_batches(session, out, "latest", batch_id, compact_every, attendance.latest_events)
-        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")
+        merge_batches(session, out, "latest", batch_id, compact_every, attendance.latest_events)
+        commit_batch(session, out, batch_id)
 
-    return rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start()
+    return rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start()
 
 
 def campus_presence(spark: SparkSession, out: str, compact_every: int = 20) -> DataFrame:
     """Who is on campus after the last committed batch of :func:`stream_campus_presence`."""
-    committed = read_if_present(spark, f"{out}/_committed")
-    batches = 0 if committed is None else committed.agg(F.max("b")).first()[0] + 1
-    events = _batches_before(spark, out, "latest", batches, compact_every)
+    events = batches_before(spark, out, "latest", committed_batches(spark, out), compact_every)
     return attendance.presence(spark.createDataFrame([], schemas.TIME_TRACKING) if events is None else events)
 
 
@@ -353,7 +253,7 @@ def stream_review_requests(
     applies a request twice.  Batches must arrive in ``seq`` order (for
     example one file per time slice).
     """
-    rows = _read_stream(spark, requests_source, "review_requests", max_files)
+    rows = read_stream(spark, requests_source, "review_requests", max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -365,10 +265,10 @@ def stream_review_requests(
 
         state = dict(tables)
         for name in ("checks", "p2p", "autotests"):
-            new = _batches_before(session, out, f"{name}_new", batch_id, compact_every)
+            new = batches_before(session, out, f"{name}_new", batch_id, compact_every)
             if new is not None:
                 state[name] = state[name].unionByName(new)
-        decisions, review = decide_requests(state, batch, as_of, _batches_before(session, out, "reviews", batch_id, compact_every))
+        decisions, review = decide_requests(state, batch, as_of, batches_before(session, out, "reviews", batch_id, compact_every))
         decided = publish(decisions, "decisions")
         accepted = publish(review.filter("accepted"), "reviews")
         new_checks = accepted.filter(F.col("state") == START).select(
@@ -386,12 +286,12 @@ def stream_review_requests(
         publish(accepted.filter(F.col("state") == START).groupBy("checking_peer", "checked_peer").agg(
             F.count(F.lit(1)).alias("reviews")), "increments")
         for name in ("checks_new", "p2p_new", "autotests_new", "reviews"):
-            _merge_batches(session, out, name, batch_id, compact_every, lambda rows: rows.coalesce(1 + compact_every // 10))
+            merge_batches(session, out, name, batch_id, compact_every, lambda rows: rows.coalesce(1 + compact_every // 10))
         if batch_id % compact_every == 0:
             ledger_as_of(session, out, tables["transferred_points"], batch_id).write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
-        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/_committed/b={batch_id}")
+        commit_batch(session, out, batch_id)
 
-    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start()
+    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start()
 
 
 def applied_requests(spark: SparkSession, out: str) -> DataFrame:

@@ -13,7 +13,8 @@ from peerlens import schemas
 from peerlens.operators import attendance, outcomes, points, writes
 from peerlens.plans import maintenance
 from peerlens.sources.tables import read_table
-from peerlens.streaming import jobs
+from peerlens.streaming import jobs, standing
+from peerlens.streaming.batches import read_stream
 from tests.conftest import data_dir
 
 
@@ -47,20 +48,57 @@ def test_ledger_stream_over_micro_batches_and_restart(spark, scratch_dir, compac
     assert _rows(jobs.latest_ledger(spark, out, ledger)) == _rows(expected)
 
 
-def test_xp_stream_never_duplicates_an_id(spark, scratch_dir):
+@pytest.mark.parametrize(("order", "compact_every"), [(["xp", "autotests", "p2p", "checks"], 2), (["checks", "xp", "p2p", "autotests"], 20)])
+def test_awards_and_standing_in_any_order_of_arrival(spark, scratch_dir, order, compact_every):
+    """Whole tables arrive one after another; stage rows that come late overturn awards already decided."""
     base = data_dir("odd")
-    t = {n: read_table(spark, base, n) for n in ("xp", "checks", "tasks", "p2p", "autotests")}
-    src = os.path.join(scratch_dir, "in", "xp.parquet")
-    _split(spark, t["xp"], src, 3, "id")
+    tasks, tables = read_table(spark, base, "tasks"), {name: read_table(spark, base, name) for name in order}
+    sources = {name: os.path.join(scratch_dir, f"{name}.parquet") for name in order}
+    for name in order:
+        tables[name].limit(0).write.parquet(sources[name])
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    args = (t["checks"], t["tasks"], t["p2p"], t["autotests"], out, ck)
-    jobs.stream_admit_xp(spark, src, *args, max_files=1).awaitTermination()
-    _split(spark, t["xp"].limit(100), src, 1, "id")  # the same awards arrive again
-    jobs.stream_admit_xp(spark, src, *args, max_files=1).awaitTermination()
-    routed = jobs.routed_xp(spark, out)
-    assert routed.count() == routed.select("id").distinct().count()
-    expected = writes.admit_xp(t["xp"], t["checks"], t["tasks"], t["p2p"], t["autotests"])
-    assert _rows(routed) == _rows(expected)
+
+    def run():
+        standing.stream_reviewed_checks(spark, sources, tasks, out, ck, compact_every=compact_every).awaitTermination()
+
+    so_far = {name: table.limit(0) for name, table in tables.items()}
+    for name in order:
+        tables[name].coalesce(1).write.mode("append").parquet(sources[name])
+        run()  # every run is a restart
+        so_far[name] = tables[name]
+        expected = writes.admit_xp(so_far["xp"], so_far["checks"], tasks, so_far["p2p"], so_far["autotests"])
+        assert _rows(standing.routed_awards(spark, out, compact_every)) == _rows(expected)
+    for name in order:
+        tables[name].limit(50).write.mode("append").parquet(sources[name])  # the same rows arrive again
+    run()
+    routed = standing.routed_awards(spark, out, compact_every)
+    assert _rows(routed) == _rows(expected) and routed.count() == routed.select("id").distinct().count()
+    found = {r.peer: r for r in standing.peer_standing(spark, out, tasks, compact_every).collect()}
+    assert sum(r.points for r in found.values()) == 0
+    outcome = outcomes.check_outcomes(tables["checks"], tables["p2p"], tables["autotests"]).groupBy("peer").pivot(
+        "outcome", ["Success", "Failure", "Pending"]).count().fillna(0).collect()
+    assert {r.peer: (r.Success, r.Failure, r.Pending) for r in outcome} == {p: (r.successes, r.failures, r.pending) for p, r in found.items() if r.successes + r.failures + r.pending}
+    balance = points.points_change(points.rebuild_points_ledger(tables["p2p"], tables["checks"])).collect()
+    assert {r.peer: r.points_change for r in balance if r.points_change} == {p: r.points for p, r in found.items() if r.points}
+
+
+def test_reviews_that_arrive_before_their_check(spark, scratch_dir):
+    base = data_dir("odd")
+    p2p, checks, ledger = (read_table(spark, base, name) for name in ("p2p", "checks", "transferred_points"))
+    reviews, arriving = os.path.join(scratch_dir, "p2p.parquet"), os.path.join(scratch_dir, "checks.parquet")
+    checks.limit(0).write.parquet(arriving)
+    _split(spark, p2p, reviews, 2, "id")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+
+    def run():
+        jobs.stream_points_ledger(spark, reviews, read_stream(spark, arriving, "checks", 1), ledger, out, ck, max_files=1, compact_every=2).awaitTermination()
+
+    run()
+    assert _rows(jobs.latest_ledger(spark, out, ledger)) == _rows(points.update_points_ledger(ledger, p2p.limit(0), checks))
+    _split(spark, checks, arriving, 2, "id")
+    p2p.limit(40).write.mode("append").parquet(reviews)
+    run()
+    assert _rows(jobs.latest_ledger(spark, out, ledger)) == _rows(points.update_points_ledger(ledger, p2p, checks))
 
 
 @pytest.mark.parametrize("compact_every", [1, 20])
