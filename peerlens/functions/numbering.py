@@ -13,9 +13,13 @@ than ``(max - min) / buckets + 1`` distinct values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.session import stored
+
 
 def max_id(df: DataFrame, col: str = "id") -> DataFrame:
     """One-row ``offset`` = max(col), 0 for an empty table."""
@@ -49,3 +53,18 @@ def rank_flags(df: DataFrame, order_col: str, flags: dict[str, Column], starts:
         numbered = numbered.withColumn(name, F.when(F.col(f"_f_{name}") == 1, rank.cast("long")))
     drop = ["_bk", "_lo", "_w"] + [c for n in flags for c in (f"_f_{n}", f"_o_{n}", f"_s_{n}")]
     return numbered.drop(*drop)
+
+
+def number_by_range(df: DataFrame, order: Sequence[str], start: DataFrame, name: str = "id") -> DataFrame:
+    """Number the rows in the order of columns of any type, after ``start``'s ``offset``.
+
+    Rows are dealt into ranges by sampled bounds and stored, so that counting
+    them and numbering them see the same ranges.
+    """
+    spark = df.sparkSession
+    ranges = stored(spark, df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    numbered = ranges.join(F.broadcast(offsets.crossJoin(start)), "_range")
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return numbered.withColumn(name, F.col("offset") + F.col("_before") + within).drop("_range", "_before", "offset")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.functions.skew import join_in_slices
 from peerlens.session import checkpoint_root
 
 
@@ -78,7 +79,8 @@ def recommended_checkers(friends: DataFrame, recommendations: DataFrame, peers:
         .select(F.col("peer").alias("friend"), "recommended_peer")
         .distinct()
     )
-    paths = friend_edges(friends).join(recs, "friend").filter(F.col("recommended_peer") != F.col("peer"))
+    # a peer who is everybody's friend would else put all edges into one task
+    paths = join_in_slices(friend_edges(friends), recs, "friend", "peer").filter(F.col("recommended_peer") != F.col("peer"))
     scores = paths.groupBy("peer", "recommended_peer").agg(F.count(F.lit(1)).alias("score"))
     return _best(scores)
 

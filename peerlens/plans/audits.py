@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens import schemas
 from peerlens.operators import metadata, validation
+from peerlens.operators.definition_index import search_definition_index
 from peerlens.sources.tables import read_table, read_tables
 
 
@@ -38,8 +39,10 @@ def scalar_function_signatures(spark: SparkSession, base: str, schema: str = "pu
     return metadata.scalar_function_signatures(read_table(spark, base, "routines"), schema)
 
 
-def search_definitions(spark: SparkSession, base: str, text: str = "transferred_points") -> DataFrame:
-    """Procedures and scalar functions whose definition contains a text."""
+def search_definitions(spark: SparkSession, base: str, text: str = "transferred_points", index: str | None = None) -> DataFrame:
+    """Procedures and scalar functions whose definition contains a text; an index saves reading all of them."""
+    if index is not None:
+        return search_definition_index(spark, index, text)
     return metadata.search_definitions(read_table(spark, base, "routines"), text)
 
 

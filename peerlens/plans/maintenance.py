@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens import schemas
 from peerlens.functions import numbering
 from peerlens.functions.columns import START, SUCCESS
 from peerlens.operators import points, writes
+from peerlens.operators.definition_index import write_definition_index
 from peerlens.session import fresh_dir
 from peerlens.sources.tables import read_manifest, read_table, read_tables, write_manifest
 
@@ -176,8 +177,7 @@ def _numbered_ledger(ledger: DataFrame, previous: DataFrame) -> DataFrame:
     """
     pair = ["checking_peer", "checked_peer"]
     known = ledger.join(previous.groupBy(pair).agg(F.min("id").alias("id")), pair, "left")
-    new = known.filter("id IS NULL").withColumn("id", F.row_number().over(Window.orderBy(pair)))
-    new = new.crossJoin(F.broadcast(numbering.max_id(previous))).withColumn("id", F.col("id") + F.col("offset"))
+    new = numbering.number_by_range(known.filter("id IS NULL").drop("id"), pair, numbering.max_id(previous))
     columns = [F.col(f.name).cast(f.dataType) for f in schemas.TRANSFERRED_POINTS.fields]
     return known.filter("id IS NOT NULL").select(columns).unionByName(new.select(columns))
 
@@ -304,3 +304,9 @@ def write_attendance_by_date(spark: SparkSession, base: str, out: str | None = N
     written = spark.read.parquet(path)
     days = per_day.select("visit_date")
     return written.join(days, "visit_date", "left_semi").groupBy("visit_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def index_definitions(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Store an index of all routine definitions in ``out`` for ``search_definitions``; returns the number of definitions."""
+    write_definition_index(read_table(spark, base, "routines"), out)
+    return spark.read.parquet(f"{out}/definitions").agg(F.count(F.lit(1)).alias("definitions"))
