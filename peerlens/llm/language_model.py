@@ -5,24 +5,27 @@ continuation; else 0.4 times its share after the one word before it, else 0.16
 times its own share.  Each text is judged by all others: its own occurrences
 are subtracted, as it would predict itself perfectly.
 
-Texts are counted in blocks of a few megabytes.  Each block sends every
-distinct n-gram once, as a 64-bit hash, and gets back the totals of those that
-other blocks have too; so nothing has to fit into one task but a block.
+Texts are counted in blocks of a few megabytes, and most n-grams of a block
+occur in no other.  So blocks first compare the first bits of their n-grams'
+hashes, and only n-grams with company are counted over the whole corpus, in
+tables partitioned by hash.  Their totals return to the blocks, which join
+them to the n-grams of each text.  Nothing has to fit into one task but a
+block or a range of hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.llm.tables import stored
+from peerlens.llm.arrays import packed, packed_ascending, unpacked, unpacked_ascending
 from peerlens.llm.texts import collapse_blanks, lower_ascii, pieces, utf8_texts
 
 BACKOFF = 0.4
@@ -32,24 +35,21 @@ _START = 0x9E3779B97F4A7C15  # stands for the hash of a start mark
 _FIRST = (1, 1, 2)  # place from which n-grams of each length lie within one text
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each text with single blanks and in lower case, its number of words and the block it belongs to."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = TaskContext.get().partitionId() << 32, 0
+def _words_of(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """Each text with single blanks and in lower case, and its number of words."""
+    texts = [lower_ascii(collapse_blanks(text)).strip(b" ") for text in utf8_texts(column)]
+    return pa.array(texts, pa.binary()), np.array([text.count(b" ") + 1 if text else 0 for text in texts], np.int64)
+
+
+def _size(docs: DataFrame) -> tuple[int, int]:
+    """Bytes and words of all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            texts = [lower_ascii(collapse_blanks(text)).strip(b" ") for text in utf8_texts(batch["text"])]
-            blocks = []
-            for text in texts:
-                if size and size + len(text) > block_bytes:
-                    block, size = block + 1, 0
-                blocks.append(block)
-                size += len(text)
-            n_words = [text.count(b" ") + 1 if text else 0 for text in texts]
-            yield pa.record_batch([pa.array(blocks, pa.int64()), batch["doc_id"], pa.array(texts, pa.binary()), pa.array(n_words, pa.int64())],
-                                  names=["block", "doc_id", "text", "n_words"])
+            texts, n_words = _words_of(batch["text"])
+            yield pa.record_batch([pa.array([int(texts.nbytes)]), pa.array([int(n_words.sum())])], names=["bytes", "words"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "block long, doc_id long, text binary, n_words long")
+    row = docs.select("text").mapInArrow(count, "bytes long, words long").agg(F.sum("bytes"), F.sum("words")).first()
+    return row[0] or 0, row[1] or 0
 
 
 def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -73,7 +73,7 @@ def _grams(texts: pa.Array, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray
     two, three = np.zeros_like(one), np.zeros_like(one)
     two[1:] = _joined(one[:-1], one[1:])
     three[1:] = _joined(two[:-1], one[1:])
-    return text, place, [one.view(np.int64), two.view(np.int64), three.view(np.int64)]
+    return text, place, [one, two, three]
 
 
 def _counted(place: np.ndarray, grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,40 +81,100 @@ def _counted(place: np.ndarray, grams: list[np.ndarray]) -> tuple[np.ndarray, np
     return np.unique(np.concatenate([gram[place >= least] for gram, least in zip(grams, _FIRST)]), return_counts=True)
 
 
-def _gram_counts(blocks: DataFrame) -> DataFrame:
-    """``block``, ``gram`` and ``n``; a block that several tasks read has several rows of a gram."""
-    def count(block: int, texts: list[pa.Array], n_words: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        _, place, grams = _grams(pa.concat_arrays(texts), np.concatenate(n_words))
-        gram, n = _counted(place, grams)
-        for start in range(0, len(gram), 100_000):
-            part = slice(start, start + 100_000)
-            yield pa.record_batch([pa.array(np.full(len(gram[part]), block)), pa.array(gram[part]), pa.array(n[part], pa.int64())],
-                                  names=["block", "gram", "n"])
+class _Ranges:
+    """How n-grams are dealt into ranges of their hashes, and how many first bits tell them apart well enough.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, texts, n_words = None, [], []
-        for batch in pieces(batches):
-            numbers = batch["block"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
-            for start, end in zip(cuts, cuts[1:]):
-                if texts and numbers[start] != current:
-                    yield from count(current, texts, n_words)
-                    texts, n_words = [], []
-                current = numbers[start]
-                texts.append(batch["text"].slice(start, end - start))
-                n_words.append(batch["n_words"].slice(start, end - start).to_numpy())
-        if texts:
-            yield from count(current, texts, n_words)
-
-    return blocks.select("block", "text", "n_words").mapInArrow(run, "block long, gram long, n long")
-
-
-def _scores(texts: pa.Array, n_words: np.ndarray, shared: np.ndarray, totals: np.ndarray, corpus_words: int) -> np.ndarray:
-    """The summed logarithms of each text's words; ``shared`` has the n-grams of other blocks in order."""
+    With 7 bits more than there are n-grams, fewer than one in a hundred has
+    company by chance; that costs room but changes no count.
+    """
+
+    def __init__(self, corpus_words: int, grams_in_range: int = 4_000_000) -> None:
+        grams = 3 * corpus_words + 1
+        self.prefix_bits = min(64, ceil(log2(grams)) + 7)
+        self.range_bits = max(0, ceil(log2(grams / grams_in_range)))
+
+    def prefixes(self, grams: np.ndarray) -> np.ndarray:
+        return grams >> np.uint64(64 - self.prefix_bits)
+
+    def cut(self, ascending: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+        """Each range that has some of the numbers, of so many bits, and where they stand."""
+        number = (ascending >> np.uint64(bits - self.range_bits)).astype(np.int64) if self.range_bits else np.zeros(len(ascending), np.int64)
+        first = np.flatnonzero(np.diff(number, prepend=-1))
+        yield from zip(number[first].tolist(), map(slice, first.tolist(), [*first[1:].tolist(), len(number)]))
+
+    def with_company(self, grams: np.ndarray, marks: pa.Table) -> np.ndarray:
+        """Places of the n-grams whose first bits are marked as those of another block, too."""
+        prefixes, place = np.unique(self.prefixes(grams), return_inverse=True)
+        marked, of_range = np.zeros(len(prefixes), bool), dict(zip(marks["range"].to_pylist(), marks["marks"].to_pylist()))
+        for number, at in self.cut(prefixes, self.prefix_bits):
+            if number in of_range:
+                marked[at] = np.unpackbits(unpacked(of_range[number]).astype(np.uint8), count=at.stop - at.start)
+        return np.flatnonzero(marked[place])
+
+
+def _block_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    _, place, grams = _grams(*_words_of(texts["text"]))
+    return _counted(place, grams)
+
+
+def _rows(schema: str, rows: list[tuple]) -> pa.Table:
+    """A table of rows; ``schema`` as Spark writes it."""
+    kinds = {"long": pa.int64(), "binary": pa.binary()}
+    fields = [field.split(" ") for field in schema.split(", ")]
+    columns = zip(*rows) if rows else [[]] * len(fields)
+    return pa.table({name: pa.array(values, kinds[kind]) for (name, kind), values in zip(fields, columns)})
+
+
+_PREFIXES = "range long, block long, prefixes binary"
+_MARKS = "to long, range long, marks binary"
+_COUNTS = "range long, block long, marks binary, grams binary, counts binary"
+_TOTALS = "to long, range long, marks binary, totals binary"
+
+
+def _totals(blocks: DataFrame, ranges: _Ranges) -> DataFrame:
+    """For each block and range of hashes the n-grams that other blocks have, too, and their counts in the corpus."""
+    def prefixes(texts: pa.Table) -> pa.Table:
+        block, found = texts["block"][0].as_py(), np.unique(ranges.prefixes(_block_grams(texts)[0]))
+        return _rows(_PREFIXES, [(number, block, packed_ascending(found[at])) for number, at in ranges.cut(found, ranges.prefix_bits)])
+
+    def company(sent: pa.Table) -> pa.Table:
+        parts = [unpacked_ascending(data) for data in sent["prefixes"].to_pylist()]
+        whole = np.concatenate(parts)
+        order = np.argsort(whole)
+        same = np.diff(whole[order]) == 0
+        marked = np.zeros(len(whole), bool)
+        marked[order[1:][same]] = marked[order[:-1][same]] = True
+        marks = np.split(marked, np.cumsum([len(part) for part in parts])[:-1])
+        return _rows(_MARKS, [(block, number, packed(np.packbits(own))) for block, number, own in zip(sent["block"].to_pylist(), sent["range"].to_pylist(), marks) if own.any()])
+
+    def counts(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        if not marks.num_rows:
+            return _rows(_COUNTS, [])
+        grams, n = _block_grams(texts)
+        at = ranges.with_company(grams, marks)
+        grams, n, of_range = grams[at], n[at], dict(zip(marks["range"].to_pylist(), marks["marks"].to_pylist()))
+        return _rows(_COUNTS, [(number, texts["block"][0].as_py(), of_range[number], packed_ascending(grams[own]), packed(n[own])) for number, own in ranges.cut(grams, 64)])
+
+    def totals(sent: pa.Table) -> pa.Table:
+        grams = [unpacked_ascending(data) for data in sent["grams"].to_pylist()]
+        _, place = np.unique(np.concatenate(grams), return_inverse=True)
+        total = np.zeros(place.max() + 1, np.uint64)
+        np.add.at(total, place, np.concatenate([unpacked(data) for data in sent["counts"].to_pylist()]))
+        own = np.split(total[place], np.cumsum([len(part) for part in grams])[:-1])
+        return _rows(_TOTALS, list(zip(*(sent[name].to_pylist() for name in ("block", "range", "marks")), map(packed, own))))
+
+    marks = blocks.groupBy("block").applyInArrow(prefixes, _PREFIXES).groupBy("range").applyInArrow(company, _MARKS)
+    sent = blocks.groupBy("block").cogroup(marks.groupBy("to")).applyInArrow(counts, _COUNTS)
+    return sent.groupBy("range").applyInArrow(totals, _TOTALS)
+
+
+def _scores(texts: pa.Array, n_words: np.ndarray, ranges: _Ranges, totals: pa.Table, corpus_words: int) -> np.ndarray:
+    """The summed logarithms of each text's words; ``totals`` has the counts of n-grams that other blocks have, too."""
     text, place, grams = _grams(texts, n_words)
     known, total = _counted(place, grams)
-    if len(shared):
-        total[np.searchsorted(known, shared)] = totals
+    if totals.num_rows:
+        totals = totals.sort_by("range")
+        total[ranges.with_company(known, totals)] = np.concatenate([unpacked(data) for data in totals["totals"].to_pylist()]).astype(np.int64)
 
     def elsewhere(gram: np.ndarray, least: int) -> np.ndarray:
         within = place >= least
@@ -147,17 +207,17 @@ def score_documents(docs: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFra
     ``n_words`` and ``score``, the mean natural logarithm over its words; null
     without words.
     """
-    blocks = stored(_blocks(docs, block_bytes), "text-blocks")
-    corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    total = F.sum("n").over(Window.partitionBy("gram"))
-    shared = _gram_counts(blocks).withColumn("total", total).where("total > n").select("block", "gram", "total")
-
-    def score(texts: pa.Table, grams: pa.Table) -> pa.Table:
-        gram, first = np.unique(grams["gram"].to_numpy(), return_index=True)
-        n_words = texts["n_words"].to_numpy()
-        values = _scores(texts["text"].combine_chunks(), n_words, gram, grams["total"].to_numpy()[first], corpus_words)
-        return pa.table({"doc_id": texts["doc_id"], "n_words": texts["n_words"], "value": pa.array(values, pa.float64())})
-
-    scored = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, value double")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size, corpus_words = _size(docs)
+    ranges = _Ranges(corpus_words)
+    # all steps below read the same exchange of the texts
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(ceil((size + 1) / block_bytes))))
+
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        words, n_words = _words_of(texts["text"])
+        values = _scores(words, n_words, ranges, totals, corpus_words)
+        return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(n_words), "value": pa.array(values, pa.float64())})
+
+    scored = blocks.groupBy("block").cogroup(_totals(blocks, ranges).groupBy("to")).applyInArrow(score, "doc_id long, n_words long, value double")
     return scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("value").alias("value")).select(
         "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("value") / F.col("n_words")).alias("score"))

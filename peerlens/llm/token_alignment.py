@@ -21,11 +21,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.llm.arrays import packed, unpacked
 from peerlens.llm.tables import stored
 from peerlens.llm.texts import pieces
 
@@ -200,16 +200,6 @@ class AlignedBlock:
         return counts
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers below 2^32, their lowest bytes first, compressed."""
-    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
-
-
 def _blocks(texts: DataFrame, byte_level: str, piece_model: str) -> DataFrame:
     """One row per block: its texts, the pairs that they link, and which text links which of them how often."""
     def row(number: int, keys: list[str], copies: list[int], texts: list[str]) -> pa.RecordBatch:
@@ -220,7 +210,7 @@ def _blocks(texts: DataFrame, byte_level: str, piece_model: str) -> DataFrame:
         steps = np.diff(block.place, prepend=0)
         first = np.flatnonzero(np.diff(block.text, prepend=-1))
         steps[first] = block.place[first]
-        links = [_packed(np.bincount(block.text, minlength=len(texts))), _packed(steps), _packed(block.times)]
+        links = [packed(np.bincount(block.text, minlength=len(texts))), packed(steps), packed(block.times)]
         lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (rows, pa.array(block.pairs), pa.array(counts))]
         return pa.record_batch([pa.array([number]), *lists, *(pa.array([x]) for x in links)],
                                names=["block", "texts", "pairs", "documents", "n_pairs", "steps", "times"])
@@ -246,7 +236,7 @@ def _judged(block: pa.Table, counts: pa.Table) -> pa.Table:
     """The block's texts, with what the corpus-wide counts of their links add up to."""
     order = np.argsort(counts["pair"].to_numpy())
     total, best = (counts[name].to_numpy().astype(np.int64)[order] for name in ("total", "best"))
-    n_pairs, steps, times = (_unpacked(block[name][0].as_py()) for name in ("n_pairs", "steps", "times"))
+    n_pairs, steps, times = (unpacked(block[name][0].as_py()).astype(np.int64) for name in ("n_pairs", "steps", "times"))
     ends = np.cumsum(n_pairs)
     before = np.concatenate([[0], np.cumsum(steps)])
     place = before[1:] - np.repeat(before[ends - n_pairs], n_pairs)
