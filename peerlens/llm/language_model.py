@@ -29,7 +29,7 @@ from peerlens.llm.arrays import packed, packed_ascending, unpacked, unpacked_asc
 from peerlens.llm.texts import collapse_blanks, lower_ascii, pieces, utf8_texts
 
 BACKOFF = 0.4
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 10 << 20
 _BEFORE = 2  # start marks before the first word
 _START = 0x9E3779B97F4A7C15  # stands for the hash of a start mark
 _FIRST = (1, 1, 2)  # place from which n-grams of each length lie within one text
@@ -84,13 +84,13 @@ def _counted(place: np.ndarray, grams: list[np.ndarray]) -> tuple[np.ndarray, np
 class _Ranges:
     """How n-grams are dealt into ranges of their hashes, and how many first bits tell them apart well enough.
 
-    With 7 bits more than there are n-grams, fewer than one in a hundred has
+    With 5 bits more than it takes to number all n-grams, at most one in 32 has
     company by chance; that costs room but changes no count.
     """
 
     def __init__(self, corpus_words: int, grams_in_range: int = 4_000_000) -> None:
         grams = 3 * corpus_words + 1
-        self.prefix_bits = min(64, ceil(log2(grams)) + 7)
+        self.prefix_bits = min(64, ceil(log2(grams)) + 5)
         self.range_bits = max(0, ceil(log2(grams / grams_in_range)))
 
     def prefixes(self, grams: np.ndarray) -> np.ndarray:
