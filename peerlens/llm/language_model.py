@@ -104,7 +104,9 @@ class _Ranges:
 
     def with_company(self, grams: np.ndarray, marks: pa.Table) -> np.ndarray:
         """Places of the n-grams whose first bits are marked as those of another block, too."""
-        prefixes, place = np.unique(self.prefixes(grams), return_inverse=True)
+        prefixes = self.prefixes(grams)  # ascending, as the n-grams are
+        first = np.diff(prefixes, prepend=~prefixes[:1]) != 0
+        prefixes, place = prefixes[first], np.cumsum(first) - 1
         marked, of_range = np.zeros(len(prefixes), bool), dict(zip(marks["range"].to_pylist(), marks["marks"].to_pylist()))
         for number, at in self.cut(prefixes, self.prefix_bits):
             if number in of_range:
@@ -112,6 +114,13 @@ class _Ranges:
         return np.flatnonzero(marked[place])
 
 
+def _block_prefixes(texts: pa.Table, ranges: _Ranges) -> np.ndarray:
+    _, place, grams = _grams(*_words_of(texts["text"]))
+    found = ranges.prefixes(np.concatenate([gram[place >= least] for gram, least in zip(grams, _FIRST)]))
+    found.sort()
+    return found[np.diff(found, prepend=~found[:1]) != 0]
+
+
 def _block_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     _, place, grams = _grams(*_words_of(texts["text"]))
     return _counted(place, grams)
@@ -134,7 +143,7 @@ _TOTALS = "to long, range long, marks binary, totals binary"
 def _totals(blocks: DataFrame, ranges: _Ranges) -> DataFrame:
     """For each block and range of hashes the n-grams that other blocks have, too, and their counts in the corpus."""
     def prefixes(texts: pa.Table) -> pa.Table:
-        block, found = texts["block"][0].as_py(), np.unique(ranges.prefixes(_block_grams(texts)[0]))
+        block, found = texts["block"][0].as_py(), _block_prefixes(texts, ranges)
         return _rows(_PREFIXES, [(number, block, packed_ascending(found[at])) for number, at in ranges.cut(found, ranges.prefix_bits)])
 
     def company(sent: pa.Table) -> pa.Table:
@@ -176,12 +185,20 @@ def _scores(texts: pa.Array, n_words: np.ndarray, ranges: _Ranges, totals: pa.Ta
         totals = totals.sort_by("range")
         total[ranges.with_company(known, totals)] = np.concatenate([unpacked(data) for data in totals["totals"].to_pylist()]).astype(np.int64)
 
+    # n-grams that occur once in the corpus occur nowhere else; the others are few
+    often = np.flatnonzero(total > 1)
+    known, total = known[often], total[often]
+
     def elsewhere(gram: np.ndarray, least: int) -> np.ndarray:
-        within = place >= least
-        number = np.searchsorted(known, gram[within])
-        _, same, own = np.unique(text[within] * len(known) + number, return_inverse=True, return_counts=True)
-        counts = np.zeros(len(gram), np.int64)
-        counts[within] = total[number] - own[same]
+        counts, at = np.zeros(len(gram), np.int64), np.flatnonzero(place >= least)
+        at = at[np.argsort(gram[at], kind="stable")]  # equal n-grams of one text stand together
+        number = np.searchsorted(known, gram[at])
+        found = np.flatnonzero(number < len(known))
+        found = found[known[number[found]] == gram[at[found]]]
+        at, number = at[found], number[found]
+        first = np.flatnonzero((np.diff(number, prepend=-1) != 0) | (np.diff(text[at], prepend=-1) != 0))
+        own = np.diff(first, append=len(at))
+        counts[at] = total[number] - np.repeat(own, own)
         return counts
 
     one, two, three = map(elsewhere, grams, _FIRST)
