@@ -20,7 +20,7 @@ from peerlens.functions import numbering
 from peerlens.functions.columns import START, SUCCESS
 from peerlens.operators import points, writes
 from peerlens.operators.definition_index import write_definition_index
-from peerlens.session import fresh_dir
+from peerlens.session import fresh_dir, stored
 from peerlens.sources.tables import read_manifest, read_table, read_tables, write_manifest
 
 
@@ -289,9 +289,10 @@ def write_attendance_by_date(spark: SparkSession, base: str, out: str | None = N
     path = f"{_target(spark, out, 'attendance')}/time_tracking"
     tt = read_table(spark, base, "time_tracking")
     cols = tt.columns
-    per_day = tt.groupBy("visit_date").agg(
+    # one row per date, read for the slices and again for the answer
+    per_day = stored(spark, tt.groupBy("visit_date").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("_slices")
-    )
+    ), "visits-per-day")
     sliced = tt.join(F.broadcast(per_day), "visit_date").withColumn("_slice", F.pmod(F.xxhash64("id"), F.col("_slices")))
     distinct = sliced.repartition("visit_date", "_slice").dropDuplicates(["visit_date", "_slice", "id"]).select(*cols)
     (
