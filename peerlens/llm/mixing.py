@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most_epochs: float = 2.0,
-        seed: int = 17) -> DataFrame:
+        seed: int = 17, row: str | None = None) -> DataFrame:
     """Take documents in random order until each source has given exactly its target.
 
     Every document gets a random key from its id and ``seed``.  The rows are
@@ -59,12 +59,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     ignored.  Documents without words take part with 0.  Rows without an id
     and repeated rows are documents of their own.  Returns one row per row of
     ``docs``: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``.
+    ``row`` names a column with a different whole number in each row, which is
+    then returned as well.
     """
+    own = [F.col(row).cast("long").alias("row")] if row else []
     key = F.xxhash64(F.lit(seed), "doc_id")
     sized = stored(docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), key.alias("key")
+        F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), key.alias("key"), *own
     ), "document-sizes")  # texts are read once, although range partitioning reads its input twice
-    order = [F.col("source"), F.col("key"), F.col("doc_id"), F.col("size")]
+    order = ["source", "key", "doc_id", "size", *(["row"] if row else [])]
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = stored(sized.repartitionByRange(ranges, *order).withColumn("slice", F.spark_partition_id()), "sized-documents")
 
@@ -76,11 +79,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     same_source = F.col("s.source").eqNullSafe(F.col("t.source"))
     starts = slices.alias("s").join(targets.alias("t"), same_source).select("s.source", "slice", "slice_start", "source_size", "target")
 
-    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "slice").orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, -1)
     numbered = sliced.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = numbered.alias("s").join(starts.alias("t"), same_source & (F.col("s.slice") == F.col("t.slice")))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size") - F.col("start") - F.col("slice_start")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
-    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"),
+                         *([F.col("row").alias(row)] if row else []))

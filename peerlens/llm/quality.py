@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.llm.labelled import labelled_documents
@@ -20,6 +20,9 @@ from peerlens.llm.texts import pieces, utf8_texts
 
 #: Lines that are learned from together; longer documents give several chains.
 _CHAIN_LINES = 64
+#: Lines whose features are held at a time, and lines of all documents that are labelled together.
+_LINES_AT_ONCE = 1 << 16
+_CELLS = 1 << 20
 _CLASSES = 8
 
 
@@ -82,15 +85,41 @@ class LineModel:
     weights: np.ndarray
     stay: float
 
-    def good_lines(self, features: list[np.ndarray]) -> list[np.ndarray]:
-        """For each document, the probability that each of its lines is good."""
-        lengths = np.array([len(f) for f in features])
-        scores = np.zeros((lengths.max(initial=1), len(features)))
-        for column, own in enumerate(features):
-            scores[:len(own), column] = own @ self.weights
-        forward, backward = _passes(scores, lengths, self.stay)
-        good = _sigmoid(forward + backward)
-        return [good[:n, column] for column, n in enumerate(lengths)]
+    def line_scores(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds that each line is good, seen without the labels of others, and the lines' lengths in bytes plus one."""
+        lines = text.split(b"\n")
+        scores = []
+        for start in range(0, len(lines), _LINES_AT_ONCE):
+            before = min(1, start)  # neighbours on both sides give features too
+            features, _ = line_features(b"\n".join(lines[start - before:start + _LINES_AT_ONCE + 1]))
+            scores.append((features @ self.weights)[before:before + _LINES_AT_ONCE])
+        return np.concatenate(scores), np.array([len(line) + 1 for line in lines])
+
+    def good_lines(self, scores: list[np.ndarray]) -> list[np.ndarray]:
+        """For each document, the probability that each of its lines is good.
+
+        Documents of similar length are worked on together, very long ones alone.
+        """
+        good: list[np.ndarray] = [np.empty(0)] * len(scores)
+        by_length = sorted(range(len(scores)), key=lambda i: len(scores[i]))
+        while by_length:
+            size = 1
+            while size < len(by_length) and (size + 1) * len(scores[by_length[size]]) <= _CELLS:
+                size += 1
+            group, by_length = by_length[:size], by_length[size:]
+            lengths = np.array([len(scores[i]) for i in group])
+            table = np.zeros((lengths.max(), size))
+            for column, i in enumerate(group):
+                table[:lengths[column], column] = scores[i]
+            forward, backward = _passes(table, lengths, self.stay)
+            for column, i in enumerate(group):
+                good[i] = _sigmoid(forward[:lengths[column], column] + backward[:lengths[column], column])
+        return good
+
+    def score(self, texts: list[bytes]) -> list[float]:
+        """The share of good lines of each text, weighted by their lengths."""
+        scores, lengths = zip(*map(self.line_scores, texts), strict=True) if texts else ((), ())
+        return [float(np.average(own, weights=n)) for own, n in zip(self.good_lines(list(scores)), lengths, strict=True)]
 
 
 def fit_line_model(chains: list[tuple[np.ndarray, int]], steps: int = 150, penalty: float = 1e-3) -> LineModel:
@@ -148,16 +177,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 4000,
                            for row in rows.collect()])
 
 
-def quality_scores(docs: DataFrame, model: LineModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every row of ``docs``.
+def quality_of(text: Column, model: LineModel) -> Column:
+    """The quality of a text (0 to 1, higher is better); each line counts by its length.
 
-    Each line counts by its length.  A null or empty text is one empty line.
+    A null or empty text is one empty line.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 128):
-            found = [line_features(text) for text in utf8_texts(batch["text"])]
-            good = model.good_lines([features for features, _ in found])
-            scores = [float(np.average(own, weights=lengths)) for own, (_, lengths) in zip(good, found, strict=True)]
-            yield pa.record_batch([batch["doc_id"], pa.array(scores, pa.float64())], names=["doc_id", "score"])
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([score for start in range(0, len(texts), 128)
+                            for score in model.score(utf8_texts(texts.slice(start, 128)))], pa.float64())
+
+    return scores(text.cast("string"))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
+
+def quality_scores(docs: DataFrame, model: LineModel) -> DataFrame:
+    """``doc_id`` and ``score`` (see ``quality_of``) of every row of ``docs``; repeated rows have a score each."""
+    return docs.select(F.col("doc_id").cast("long"), quality_of(F.col("text"), model).alias("score"))

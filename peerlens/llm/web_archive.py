@@ -18,9 +18,9 @@ from peerlens.llm.texts import pieces
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 _BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|section|article|header|footer|nav|main|aside|form|"
-                    r"blockquote|pre|figure|title|body|head|option|select)\b[^>]*>", re.IGNORECASE)
-_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
+                    r"blockquote|pre|figure|title|body|head|option|select)\b", re.IGNORECASE)
+_OPENING = re.compile(r"<(?=/?[a-zA-Z!?])")
+_TITLE, _TITLE_END = re.compile(r"<title\b", re.IGNORECASE), re.compile(r"</title", re.IGNORECASE)
 _LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.IGNORECASE)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _COLUMNS = ("record_id", "headers", "date")
@@ -31,19 +31,43 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def tags(page: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each tag, found in one pass; what opens and never closes is text."""
+    end = 0
+    for opening in _OPENING.finditer(page):
+        if opening.start() >= end:
+            end = page.find(">", opening.end()) + 1
+            if not end:
+                return
+            yield opening.start(), end
+
+
 def plain_text(page: str) -> str:
     """What a page shows, a line for each block, without blank lines."""
-    page = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page).replace("\n", " ")))
-    lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
+    page = _HIDDEN.sub(" ", page).replace("\n", " ")
+    parts, after = [], 0
+    for start, end in tags(page):
+        parts += [page[after:start], "\n" if _BREAK.match(page, start) else ""]
+        after = end
+    lines = (" ".join(line.split()) for line in html.unescape("".join([*parts, page[after:]])).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
 def described(page: str, url: str) -> str:
     """Title, language and links of a page as named fields, one a line."""
-    visible = _HIDDEN.sub(" ", page)
-    fields = [(name, " ".join(html.unescape(match[1]).split())) for name, match in
-              (("title", _TITLE.search(visible)), ("language", _LANGUAGE.search(visible))) if match]
-    for link in dict.fromkeys(next(filter(None, m.groups()), "") for m in _LINK.finditer(visible)):
+    page = _HIDDEN.sub(" ", page)
+    title = language = None
+    links: dict[str, None] = {}  # in order, each once
+    for start, end in tags(page):
+        if title is None and _TITLE.match(page, start):
+            close = _TITLE_END.search(page, end)
+            title = page[end:close.start()] if close else ""
+        elif match := _LINK.match(page, start):
+            links[next(filter(None, match.groups()), "")] = None
+        elif language is None and (match := _LANGUAGE.match(page, start)):
+            language = match[1]
+    fields = [(name, html.unescape(value)) for name, value in (("title", title), ("language", language)) if value is not None]
+    for link in links:
         try:
             fields.append(("outlink", urljoin(url, html.unescape(link).strip())))
         except ValueError:

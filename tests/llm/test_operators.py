@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
+import time
 from collections import Counter
 from math import log
 
@@ -289,6 +291,34 @@ def test_web_archive_records(spark):
     assert b"outlink: http://a.example/c" in records[1, "metadata"].record and b"http-header: Server: s" in records[1, "metadata"].record
 
 
+def test_pages_of_unclosed_tags_take_linear_time():
+    started = time.monotonic()
+    for part in ("<a ", "<title>", "<html ", "<a href='"):
+        page = part * (4_000_000 // len(part))
+        assert web_archive.described(page, "http://a.example/") is not None and web_archive.plain_text(page) is not None
+    assert time.monotonic() - started < 60
+
+
+def test_line_labels_against_all_labelings():
+    rng = np.random.default_rng(7)
+    model = quality.LineModel(np.array([]), 0.8)
+    scores = [rng.normal(0, 2, n) for n in (1, 4, 9, 2)]
+    for own, found in zip(scores, model.good_lines(scores), strict=True):
+        labelings = np.array(list(itertools.product((0, 1), repeat=len(own))))
+        weight = np.exp(labelings @ own + 0.8 * (labelings[:, 1:] == labelings[:, :-1]).sum(axis=1))
+        assert found == pytest.approx(weight @ labelings / weight.sum())
+
+
+def test_quality_of_a_text_of_many_lines(monkeypatch):
+    width = quality.line_features(b"")[0].shape[1]
+    model = quality.LineModel(np.linspace(-1, 1, width), 0.5)
+    text = "\n".join(f"line {i} of a LONG text" * (i % 5) for i in range(1000)).encode()
+    whole = model.score([text, b"short"])
+    monkeypatch.setattr(quality, "_LINES_AT_ONCE", 7)
+    monkeypatch.setattr(quality, "_CELLS", 100)
+    assert model.score([text, b"short"]) == pytest.approx(whole)
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, label int")
