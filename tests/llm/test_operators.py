@@ -228,7 +228,41 @@ def test_secrets(docs):
 def test_long_secrets_are_found_whole():
     value = "".join(random.Random(8).choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=900))  # made up
     for before, after in (("private_key=", " end"), (f"https://{'user' * 30}:", "@host.example")):
-        assert secret_scan.hard_values(before + value + after) == [(len(before), 3, len(before) + len(value))]
+        assert secret_scan.credential_values(before + value + after) == [(len(before), value)]
+        assert secret_scan.settled(value, secret_scan.HARD_TO_GUESS)
+
+
+def test_ordinary_words_are_no_secrets(spark):
+    # made-up texts; both words also occur in sentences without a credential, the two passwords don't
+    texts = ["the password is incorrect", "The token is meaningless here", "password is           qzvkwjxbhpt", "the password is incorrectqzvkwjxb",
+             *[f"an incorrect and meaningless remark number {i}" for i in range(20)]]
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.find_secrets(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect() if r.spans}
+    assert found == {2: [(22, "guess", 33)], 3: [(16, "guess", 33)]}
+
+
+def test_guess_cost_is_that_of_the_cheapest_division():
+    ranks = {"boat": 3, "oat": 1, "tea": 40, "harbour": 900}
+    dates, walks = {"2024": 200, "311299": 40_000}, ("qwe", "wer", "qwer", "321", "123", "1234")
+
+    def part_cost(part, each):  # cheapest way to guess one part as a whole
+        ways = [each * len(part)]
+        if part in ranks:
+            ways.append(log(ranks[part] + 1, 10))
+        if part in dates:
+            ways.append(log(dates[part], 10))
+        if part in walks:
+            ways.append(log(40 * len(part), 10))
+        if len(part) > 2 and len(set(part)) == 1:
+            ways.append(each + log(len(part), 10))
+        return min(ways)
+
+    for value in ("boatea", "boat2024", "xxxxoat", "qwertea", "harbour321", "zboatz", "tea311299"):
+        each = log(26 * any(map(str.isalpha, value)) + 10 * any(map(str.isdigit, value)), 10)
+        divisions = ([value[a:b] for a, b in itertools.pairwise((0, *cuts, len(value)))]
+                     for n in range(len(value)) for cuts in itertools.combinations(range(1, len(value)), n))
+        cheapest = min(sum(part_cost(part, each) for part in parts) + len(parts) - 1 for parts in divisions)
+        assert guess_cost.guesses(value, lambda word: ranks.get(word, 0)) == pytest.approx(cheapest), value
 
 
 def test_disguised_words_are_read(spark):
