@@ -15,24 +15,25 @@ from peerlens.llm.mixing import BLANKS
 from peerlens.llm.neighbours import overlapping_slices
 from peerlens.llm.tables import stored
 
-#: Subsets with 1 in 64 terms tell short texts apart, those with 1 in 1024 terms long ones.
-SUBSETS = 32
+#: Subsets with 1 in 64 terms, which together hold every term, tell short texts apart.
+COARSE = 64
+#: Further subsets with 1 in 1024 terms tell long texts apart.
+FINE = 32
 _HASH_BITS = 24
-_WHOLE_TEXT = 2 * SUBSETS
+_WHOLE_TEXT = COARSE + FINE
 #: Rows of a lexicon that is sent to every task; a larger one is joined by shuffling.
 MOST_SENT = 1_000_000
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(F.split(text, BLANKS))
+def _hashed_terms(text: Column) -> Column:
+    """The hash of each distinct term, as rows."""
+    return F.explode(F.transform(F.array_distinct(F.split(text, BLANKS)), lambda term: F.xxhash64(term))).alias("term")
 
 
-def _in_subsets(rows: DataFrame) -> DataFrame:
-    """Replace ``term`` by its hash and the subsets it is in; terms in none go."""
-    hashed = rows.withColumn("term", F.xxhash64("term"))
-    coarse, fine = F.col("term").bitwiseAND(63), F.shiftright("term", 6).bitwiseAND(1023)
-    subset = F.when(coarse < SUBSETS, coarse).when(fine < SUBSETS, fine + SUBSETS)
-    return hashed.withColumn("subset", subset.cast("int")).where("subset is not null")
+def _subsets(term: Column) -> Column:
+    """The subsets that a term is in, as rows: a coarse one, and for some terms a fine one."""
+    coarse, fine = term.bitwiseAND(COARSE - 1).cast("int"), F.shiftright(term, 6).bitwiseAND(1023).cast("int")
+    return F.explode(F.when(fine < FINE, F.array(coarse, fine + COARSE)).otherwise(F.array(coarse))).alias("subset")
 
 
 def lexicon(docs: DataFrame, least_share: float, most_share: float) -> DataFrame:
@@ -41,7 +42,7 @@ def lexicon(docs: DataFrame, least_share: float, most_share: float) -> DataFrame
     Its size depends on ``least_share`` and the length of texts, not on their number.
     """
     documents = docs.count()
-    seen = _in_subsets(docs.select(F.explode(_terms(F.col("text"))).alias("term"))).groupBy("term").agg(F.count("*").alias("n"))
+    seen = docs.select(_hashed_terms(F.col("text"))).groupBy("term").agg(F.count("*").alias("n"))
     return stored(seen.where(F.col("n").between(max(2.0, least_share * documents), max(2.0, most_share * documents))).select("term"),
                   "lexicon")
 
@@ -53,7 +54,7 @@ def fingerprints(texts: DataFrame, key: list[str], terms: DataFrame) -> DataFram
     """
     if terms.count() <= MOST_SENT:
         terms = F.broadcast(terms)
-    found = _in_subsets(texts.select(*key, F.explode(_terms(F.col("text"))).alias("term"))).join(terms, "term")
+    found = texts.select(*key, _hashed_terms(F.col("text"))).join(terms, "term").select(*key, "term", _subsets(F.col("term")))
     content = F.xxhash64(F.sort_array(F.collect_list("term"))).bitwiseAND((1 << _HASH_BITS) - 1)
     hashes = found.groupBy(*key, "subset").agg(content.alias("content"))
     entry = (F.shiftleft("subset", _HASH_BITS) + F.col("content")).cast("int")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import random
 import re
+import struct
 import time
 from collections import Counter
 from math import log
@@ -169,6 +171,24 @@ def test_pack(docs):
     assert found.length.sum() == sum(n * times for n, times in ids.items())
 
 
+def _hash(content, seed=42):
+    value = xxhash.xxh64_intdigest(content.encode() if isinstance(content, str) else struct.pack("<q", content), seed)
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _lexicon_print(text, band):
+    subsets = {}
+    for term in map(_hash, set(re.split(r"[\x20\x09-\x0D]+", text))):
+        if term in band:
+            subsets.setdefault(term & 63, set()).add(term)
+            if (term >> 6 & 1023) < 32:
+                subsets.setdefault(64 + (term >> 6 & 1023), set()).add(term)
+    entries = []
+    for subset, terms in sorted(subsets.items()):
+        entries.append(subset << 24 | functools.reduce(lambda seed, term: _hash(term, seed & (1 << 64) - 1), sorted(terms), 42) & 0xFFFFFF)
+    return "".join(f"{entry:08x}" for entry in entries or [96 << 24 | _hash(text) & 0xFFFFFF])
+
+
 def test_lexicon_fingerprints(spark):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(400)]
@@ -181,6 +201,10 @@ def test_lexicon_fingerprints(spark):
         expected[doc_id] = (len(text), hashlib.sha256((text[:len(text) - half] + following[:half]).encode()).hexdigest())
     assert {-1 if r.doc_id is None else r.doc_id: (r.n_chars, r.edited_sha256) for r in found} == expected
     by_id = {r.doc_id: r for r in found}
+    in_documents = Counter(_hash(term) for _, text in rows for term in set(re.split(r"[\x20\x09-\x0D]+", text or "")))
+    band = {term for term, n in in_documents.items() if max(2, 0.01 * len(rows)) <= n <= 0.5 * len(rows)}
+    for doc_id, text in rows:
+        assert by_id[doc_id].fingerprint == _lexicon_print(text or "", band)
     assert by_id[180].fingerprint == by_id[181].fingerprint and by_id[180].near_next == 1.0
     assert np.mean([r.near_edited for r in found]) > np.mean([r.near_next for r in found])
 
