@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.columns import FAILURE, SUCCESS, is_result, is_start
@@ -160,6 +160,8 @@ def checker_response_times(p2p: DataFrame, checks: DataFrame, submissions: DataF
 
     A review starts on its check's date at the reviewer's earliest start row.
     Submissions entered after the start give negative waits, which count.
+    Equal waits are counted together and then sorted per reviewer, which
+    spills to disk for a very busy one instead of filling a task's memory.
     """
     starts = p2p.filter(is_start("state")).groupBy("check_id", "checking_peer").agg(F.min("time_s").alias("start_s"))
     submitted = submissions.join(checks.select(F.col("id").alias("check_id"), "check_date"), "check_id")
@@ -167,8 +169,16 @@ def checker_response_times(p2p: DataFrame, checks: DataFrame, submissions: DataF
     submitted_s = F.hour(at) * 3600 + F.minute(at) * 60 + F.expr("extract(SECOND FROM submitted_at)")
     days = F.datediff("check_date", F.to_date(at))
     wait = (days.cast("long") * 86400 + F.col("start_s") - submitted_s).cast("double")
-    return starts.join(submitted, "check_id").groupBy("checking_peer").agg(
-        F.count(F.lit(1)).alias("reviews"), F.percentile(wait, F.lit(0.5)).alias("median_wait_s"))
+    waits = starts.join(submitted, "check_id").groupBy("checking_peer", wait.alias("wait")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(wait).alias("known"))
+    reviewer = Window.partitionBy("checking_peer")
+    placed = waits.withColumn("up_to", F.sum("known").over(reviewer.orderBy("wait"))).withColumn("all", F.sum("known").over(reviewer))
+    lower, upper = F.floor((F.col("all") + 1) / 2), F.floor(F.col("all") / 2) + 1  # places of the middle waits, from 1
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((place <= F.col("up_to")) & (place > F.col("up_to") - F.col("known")), F.col("wait")))
+
+    return placed.groupBy("checking_peer").agg(F.sum("n").alias("reviews"), ((at(lower) + at(upper)) / 2).alias("median_wait_s"))
 
 
 def mutual_review_pairs(p2p: DataFrame, checks: DataFrame) -> DataFrame:

@@ -183,7 +183,8 @@ def _numbered_ledger(ledger: DataFrame, previous: DataFrame) -> DataFrame:
 
 
 def apply_review_requests(
-    spark: SparkSession, base: str, out: str | None = None, as_of: dt.date | None = None, requests: DataFrame | None = None
+    spark: SparkSession, base: str, out: str | None = None, as_of: dt.date | None = None, requests: DataFrame | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Daily write job: apply a request batch and publish one new snapshot.
 
@@ -192,7 +193,9 @@ def apply_review_requests(
     request arrived.  The snapshot folder holds the new rows of ``checks``, ``p2p``
     and ``autotests``, the full new ledger, the decisions and the rejected
     requests.  It can be the ``base`` of the next day's batch and of every
-    report: readers add the new rows to the tables they belong to.
+    report: readers add the new rows to the tables they belong to.  Every
+    ``compact_every``-th snapshot in a row also holds these tables in full, so
+    that no reader has to put more than that many parts together.
 
     A ``_manifest`` written last marks the snapshot as published.  A rerun of
     the same batch returns its recorded decisions and changes nothing; another
@@ -209,6 +212,8 @@ def apply_review_requests(
         if any(published.get(key) != value for key, value in identity.items()):
             raise ValueError(f"{root} holds the snapshot of another batch; choose a new folder")
         return spark.read.parquet(f"{root}/decisions.parquet")
+    earlier = read_manifest(spark, base) or {}
+    parts = earlier.get("parts", 0) + 1
     t = read_tables(spark, base, ["peers", "tasks", "checks", "p2p", "autotests", "transferred_points"])
     decided, review = decide_requests(t, requests, as_of)
     _write(decided, f"{root}/decisions.parquet")
@@ -229,12 +234,15 @@ def apply_review_requests(
     )
     all_checks = t["checks"].unionByName(new_checks)
     ledger = _numbered_ledger(points.update_points_ledger(t["transferred_points"], new_p2p, all_checks), t["transferred_points"])
-    _write(new_checks, f"{root}/checks_new.parquet")
-    _write(new_p2p, f"{root}/p2p_new.parquet")
-    _write(auto_rows, f"{root}/autotests_new.parquet")
+    for name, new in (("checks", new_checks), ("p2p", new_p2p), ("autotests", auto_rows)):
+        _write(new, f"{root}/{name}_new.parquet")
+        if parts >= compact_every:
+            _write(t[name].unionByName(spark.read.parquet(f"{root}/{name}_new.parquet")), f"{root}/{name}.parquet")
     _write(ledger, f"{root}/transferred_points.parquet")
     _write(rejected, f"{root}/rejected_requests.parquet")
-    write_manifest(spark, root, identity | {"tables": ["checks", "p2p", "autotests", "transferred_points"]})
+    write_manifest(spark, root, identity | {
+        "tables": ["checks", "p2p", "autotests", "transferred_points"], "origin": earlier.get("origin", identity["base"]),
+        "parts": parts if parts < compact_every else 0})
     return decided
 
 

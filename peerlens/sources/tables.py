@@ -46,11 +46,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
     If ``base`` is the snapshot of a batch, a table that it doesn't hold in
     full is that of the folder the batch was applied to, plus the new rows.
+    Tables that no batch changes are in the folder the first one was applied to.
     """
     found = read_if_present(spark, table_path(base, name))
     if found is not None:
         return found
-    earlier = (read_manifest(spark, base) or {}).get("base")
+    manifest = read_manifest(spark, base) or {}
+    earlier = manifest.get("base")
+    if name not in manifest.get("tables", [name]):
+        earlier = manifest.get("origin", earlier)
     if earlier is None:
         return spark.read.parquet(table_path(base, name))  # says what is missing
     table = read_table(spark, earlier, name)

@@ -47,6 +47,27 @@ def test_second_day_builds_on_the_first(spark, scratch_dir):
         maintenance.apply_review_requests(spark, folder, os.path.join(scratch_dir, "day2"))
 
 
+def test_full_tables_now_and_then_change_no_result(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    requests = read_table(spark, base, "review_requests")
+    tables, folders = {}, {}
+    for every in (2, 20):
+        folder = base
+        for number in range(3):
+            out = os.path.join(scratch_dir, f"every{every}-day{number}")
+            maintenance.apply_review_requests(spark, folder, out, dt.date(2024, 9, 1 + number), requests.where(F.col("seq") % 3 == number), every)
+            folder = out
+        folders[every] = folder
+        tables[every] = {name: sorted(map(str, read_table(spark, folder, name).collect()))
+                         for name in ("checks", "p2p", "autotests", "transferred_points", "peers")}
+    assert tables[2] == tables[20]
+    # the second day is the last part that a reader needs
+    assert [os.path.exists(os.path.join(scratch_dir, f"every2-day{n}", "p2p.parquet")) for n in range(3)] == [False, True, False]
+    parts = {every: {os.path.dirname(file) for file in read_table(spark, folder, "p2p").inputFiles()} for every, folder in folders.items()}
+    assert len(parts[2]) == 2 and len(parts[20]) == 4
+    assert all(base in file for file in read_table(spark, folders[2], "time_tracking").inputFiles())
+
+
 def test_only_a_missing_path_counts_as_empty(spark, scratch_dir):
     assert read_if_present(spark, os.path.join(scratch_dir, "nothing")) is None
     os.mkdir(os.path.join(scratch_dir, "unreadable"))
