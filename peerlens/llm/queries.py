@@ -96,7 +96,7 @@ def edited_text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How well a bigram model of all documents predicts each of them."""
+    """How well the words, pairs and triples of all documents predict each of them."""
     return score_documents(read(spark, folder, "documents"))
 
 
