@@ -97,7 +97,8 @@ class CoverTree:
         spread = queries.radius[q] * lengths[r] + rows.radius[r] * lengths[q] + queries.radius[q] * rows.radius[r]
         apart = np.linalg.norm(self.centres[q] - self.centres[r], axis=1) - queries.radius[q] - rows.radius[r]
         by_distance = (queries.norm[q] ** 2 + rows.norm[r] ** 2 - np.maximum(apart, 0) ** 2) / 2
-        return np.minimum(product + spread, by_distance) * (1 + 1e-9) + 1  # more than rounding can take away
+        rounding = 1e-9 * (queries.norm[q] ** 2 + rows.norm[r] ** 2) + 1  # more than it can take away, also from a bound below zero
+        return np.minimum(product + spread, by_distance) + rounding
 
 
 def _below_tree(vectors: DataFrame, tree: CoverTree) -> DataFrame:
@@ -146,8 +147,8 @@ def _searched(rows: DataFrame, queries: DataFrame, pairs: np.ndarray, counts: np
         "vec_id", "vector", "least", "leaf", F.pmod(number, F.lit(parts)).alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     needed = joined.select(F.col("leaf").alias("needed"), "blocks").distinct()  # one row for each leaf at most
     data = rows.join(F.broadcast(needed), F.col("leaf") == F.col("needed")).select(
-        F.col("vec_id").alias("row_id"), F.col("vector").alias("row"), F.col("needed").alias("leaf"), F.pmod(number, "blocks").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    key = ("leaf", "block", "part")
+        F.col("vec_id").alias("row_id"), F.col("vector").alias("row"), F.col("needed").alias("leaf"), F.pmod(number, "blocks").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+    key = ("leaf", "block", "part")  # long on both sides: equal numbers of different types go to different tasks
     return asked.groupBy(*key).cogroup(data.groupBy(*key)).applyInArrow(_best_in_block(k), _FOUND)
 
 

@@ -68,6 +68,28 @@ def test_largest_products(spark, count, leaf_rows, block_rows):
     assert Counter(map(tuple, found.collect())) == _nearest(rows, 7, 10)
 
 
+@pytest.fixture()
+def uncombined(spark):
+    """Small shuffles stay in as many tasks as large ones."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_largest_products_in_many_tasks(spark, uncombined):
+    rows = _rows(300, 5)
+    found = largest_products(_table(spark, rows), F.col("vec_id") % 10 == 0, 7, leaf_rows=30, block_rows=20)
+    assert Counter(map(tuple, found.collect())) == _nearest(rows, 7, 10)
+
+
+def test_bound_of_large_negative_products():
+    tree = CoverTree(np.array([[-1e9], [1e9]]), 2)
+    one = Balls(np.zeros(2), np.full(2, 1e9))
+    assert tree.pairs(one, one, np.full(2, -1e18)).all()
+
+
 def test_no_vectors(spark):
     none = _table(spark, [(1, None, 1)])
     assert largest_products(none, F.col("vec_id") % 10 == 0).collect() == []
