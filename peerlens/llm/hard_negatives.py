@@ -151,7 +151,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     rows = stored(whole_vectors(vectors, scale, F.col("label").cast("long").alias("label"), F.coalesce(is_anchor, F.lit(False)).alias("is_anchor")).dropna(), "whole-vectors")
     anchors = rows.where("is_anchor").groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("own")).select("vec_id", "own.*")
     blocks, parts = (max(1, ceil(df.count() / most)) for df, most in ((rows, block_rows), (anchors, PART_ANCHORS)))
-    number, every = F.xxhash64("vec_id"), lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    # all numbers of blocks and parts are long: equal numbers of different types go to different tasks
+    number, every = F.xxhash64("vec_id"), lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
     data = rows.select("vec_id", "vector", "label", F.pmod(number, F.lit(blocks)).alias("block"), every(parts).alias("part")).groupBy("block", "part")
 
     def scanned(asking: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -84,6 +84,12 @@ def test_largest_products_in_many_tasks(spark, uncombined):
     assert Counter(map(tuple, found.collect())) == _nearest(rows, 7, 10)
 
 
+def test_hard_negatives_in_many_tasks(spark, uncombined):
+    rows = [row for row in _rows(300, 6) if row[0] != 10]
+    found = hard_negatives(_table(spark, rows), F.col("vec_id") % 10 == 0, block_rows=40)
+    assert Counter(map(tuple, found.collect())) == _mined(rows, 10, 5, 10)
+
+
 def test_bound_of_large_negative_products():
     tree = CoverTree(np.array([[-1e9], [1e9]]), 2)
     one = Balls(np.zeros(2), np.full(2, 1e9))
