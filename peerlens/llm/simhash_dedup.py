@@ -43,7 +43,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     entries = F.array(*(F.struct(F.lit(half).alias("half"), _half(F.col("fingerprint"), half).bitwiseXOR(F.lit(flip)).alias("value"))
                         for half in (0, 1) for flip in flips))
     table = prints.select("fingerprint", F.inline(entries))
-    a, b = table.alias("a"), table.alias("b")
+    # Spark estimates the table from its fingerprints, without the 66 entries of each, and would broadcast it.
+    a, b = table.alias("a").hint("merge"), table.alias("b")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     low, high = _half(differing, 0), _half(differing, 1)
     own = F.when(F.col("a.half") == 0, low).otherwise(high)

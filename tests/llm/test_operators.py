@@ -15,6 +15,7 @@ from math import log
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from peerlens.llm import (exact_dedup, guess_cost, language_model, lexicon_fingerprint, mixing, packing, quality, queries,
                           secret_scan, simhash_dedup, toxicity, web_archive)
@@ -101,6 +102,12 @@ def test_close_pairs_are_found_once(spark, most):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_close_pairs_are_not_broadcast(spark):
+    pairs = simhash_dedup.close_pairs(spark.range(50).select(F.xxhash64("id").alias("fingerprint")), 4)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(3).shuffle(order)
