@@ -19,6 +19,7 @@ which saves the shuffle on id, and that folder is partitioned by
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,13 @@ from pyspark.sql import functions as F
 from peerlens.functions.columns import ENTRY, EXIT, NOON_S, month_name, percent
 from peerlens.functions.dedup import distinct_by_id as _distinct_by_id
 
+#: Rows of the log that a task puts in order, on average.
+TASK_ROWS = 250_000
 
-def _distinct(df: DataFrame, by=(), deduplicated: bool = False) -> DataFrame:
+
+def _distinct(df: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per id; a no-op for input already de-duplicated by ``write_attendance_by_date``."""
-    return df if deduplicated else _distinct_by_id(df, by)
+    return df if deduplicated else _distinct_by_id(df)
 
 
 def _as_date(day) -> F.Column:
@@ -112,7 +116,11 @@ def visit_sessions(time_tracking: DataFrame, deduplicated: bool = False) -> Data
     Rows of a (peer, day) are ordered by time, then id.  An entry followed by
     anything but an exit stays open (``exit_s`` NULL).
     """
-    rows = _distinct(time_tracking, ["peer", "visit_date"], deduplicated)
+    # Compressed, these rows are so small that Spark would put many millions into one task.
+    tasks = max(1, ceil(time_tracking.count() / TASK_ROWS))
+    rows = time_tracking.repartition(tasks, "peer", "visit_date")
+    if not deduplicated:
+        rows = rows.dropDuplicates(["peer", "visit_date", "id"])
     w = Window.partitionBy("peer", "visit_date").orderBy("time_s", "id")
     nxt_state = F.lead("state").over(w)
     nxt_time = F.lead("time_s").over(w)

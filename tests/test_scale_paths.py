@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 from collections import Counter
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from peerlens.functions.numbering import number_by_range
 from peerlens.functions.skew import join_in_slices
-from peerlens.operators import metadata, validation
+from peerlens.operators import attendance, metadata, validation
 from peerlens.operators.definition_index import search_definition_index, write_definition_index
 from peerlens.sources.tables import read_tables
 from tests.conftest import data_dir
@@ -62,3 +63,18 @@ def test_missing_ids_in_some_ranges(spark):
     p2p = spark.createDataFrame([(i,) for i in used], "check_id long").withColumn("checking_peer", F.lit(None).cast("string"))
     found = validation.missing_references({"p2p": p2p}, tables | {"checks": checks}).collect()
     assert sorted(int(r.value) for r in found) == sorted(set(used) - set(known))
+
+
+def _visits(spark):
+    """Made-up entries and exits of 20 peers on 3 days, each row twice."""
+    rows = [(100 * peer + 10 * day + i, f"p{peer}", dt.date(2024, 5, day), 3600 * (8 + i) + peer, 1 + i % 2) for peer in range(20) for day in (1, 2, 3) for i in range(4)]
+    return spark.createDataFrame(rows * 2, "id long, peer string, visit_date date, time_s int, state int")
+
+
+def test_tasks_that_pair_visits_follow_the_rows(spark, monkeypatch):
+    visits = _visits(spark)
+    usual = attendance.visit_sessions(visits).collect()
+    monkeypatch.setattr(attendance, "TASK_ROWS", 20)
+    many = attendance.visit_sessions(visits)
+    assert many.rdd.getNumPartitions() == 24
+    assert len(usual) == 120 and set(many.collect()) == set(usual)
