@@ -78,3 +78,9 @@ def test_tasks_that_pair_visits_follow_the_rows(spark, monkeypatch):
     many = attendance.visit_sessions(visits)
     assert many.rdd.getNumPartitions() == 24
     assert len(usual) == 120 and set(many.collect()) == set(usual)
+
+
+def test_minutes_by_month_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(attendance, "TASK_ROWS", 20)
+    months = attendance.campus_minutes_by_month(_visits(spark))
+    assert {tuple(row) for row in months.collect()} == {(f"p{peer}", dt.date(2024, 5, 1), 6, 360, 0) for peer in range(20)}
