@@ -84,3 +84,9 @@ def test_minutes_by_month_from_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(attendance, "TASK_ROWS", 20)
     months = attendance.campus_minutes_by_month(_visits(spark))
     assert {tuple(row) for row in months.collect()} == {(f"p{peer}", dt.date(2024, 5, 1), 6, 360, 0) for peer in range(20)}
+
+
+def test_peak_occupancy_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(attendance, "TASK_ROWS", 20)
+    peaks = attendance.campus_peak_occupancy(_visits(spark))
+    assert {tuple(row) for row in peaks.collect()} == {(dt.date(2024, 5, day), 20, 8 * 3600 + 19) for day in (1, 2, 3)}
