@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _linked_to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """For each node ``a``, link its larger neighbours, or the smaller ones and itself, to the smallest of all."""
     smallest = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("smallest"))
-    joined = links.join(smallest, "a")
+    joined = links.join(smallest.hint("merge"), "a")  # there may be too many nodes to send to every task
     if larger:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("smallest").alias("b"))
     else:

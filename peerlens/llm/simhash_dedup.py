@@ -76,12 +76,14 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, row: str
     prints = stored(fingerprints(docs, words, row), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     distinct = stored(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
-    components = connected_components(close_pairs(distinct, max_bits))
+    # These tables grow with the documents.  Ids compress so well that their files look small enough to
+    # broadcast, which would gather them in the driver's memory; "merge" leaves them among the tasks.
+    components = connected_components(close_pairs(distinct, max_bits)).hint("merge")
     labelled = distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    groups = labelled.drop("first").join(smallest, "component").drop("component")
-    return prints.join(groups, "fingerprint").select(
+    groups = labelled.drop("first").join(smallest.hint("merge"), "component").drop("component")
+    return prints.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"),
         *([F.col("row").alias(row)] if row else []))

@@ -108,6 +108,11 @@ def test_close_pairs_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_near_duplicates_gather_no_table_in_the_driver(spark, docs):
+    plan = simhash_dedup.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(60))
     random.Random(3).shuffle(order)
