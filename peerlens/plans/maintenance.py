@@ -170,21 +170,40 @@ def _identity(base: str, as_of: dt.date | None, requests: DataFrame) -> dict:
     return {"base": base.rstrip("/"), "as_of": as_of and as_of.isoformat(), "requests": rows[0], "digest": str(rows[1])}
 
 
-def _numbered_ledger(ledger: DataFrame, previous: DataFrame) -> DataFrame:
-    """The ledger with ids and types of the stored table; known pairs keep their id, new ones continue after the largest.
+def _updated_ledger(previous: DataFrame, new_p2p: DataFrame, new_checks: DataFrame) -> DataFrame:
+    """The ledger with the points of new reviews, and ids and types of the stored table.
 
-    Only pairs first seen in the batch are numbered, at most one per request.
+    Known pairs keep their id, new ones continue after the largest.  Old and
+    new points are summed in one pass over the ledger, which is stored before
+    the pairs first seen in the batch, at most one per request, are numbered.
     """
     pair = ["checking_peer", "checked_peer"]
-    known = ledger.join(previous.groupBy(pair).agg(F.min("id").alias("id")), pair, "left")
-    new = numbering.number_by_range(known.filter("id IS NULL").drop("id"), pair, numbering.max_id(previous))
+    gained = points.review_counts(new_p2p, new_checks).withColumnRenamed("reviews", "points_amount")
+    summed = previous.select("id", *pair, F.col("points_amount").cast("long")).unionByName(gained, allowMissingColumns=True).groupBy(pair).agg(
+        F.min("id").alias("id"), F.coalesce(F.sum("points_amount"), F.lit(0)).alias("points_amount"))
+    ledger = stored(previous.sparkSession, summed, "ledger")
+    new = numbering.number_by_range(ledger.filter("id IS NULL").drop("id"), pair, numbering.max_id(previous))
     columns = [F.col(f.name).cast(f.dataType) for f in schemas.TRANSFERRED_POINTS.fields]
-    return known.filter("id IS NOT NULL").select(columns).unionByName(new.select(columns))
+    return ledger.filter("id IS NOT NULL").select(columns).unionByName(new.select(columns))
+
+
+def _mentioned(t: dict[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
+    """The rows of ``checks`` and ``p2p`` that the requests can refer to.
+
+    These and ``autotests`` also get a row with nothing but the largest id of
+    the whole table, after which new ids continue.
+    """
+    pairs = requests.select(F.col("checked_peer").alias("peer"), "task").distinct()
+    checks = stored(requests.sparkSession, t["checks"].join(pairs, ["peer", "task"], "left_semi"), "mentioned-checks")
+    p2p = t["p2p"].join(checks.select(F.col("id").alias("check_id")), "check_id", "left_semi")
+    rows = {"checks": checks, "p2p": p2p, "autotests": t["autotests"].limit(0)}
+    return {name: stored(requests.sparkSession, own.unionByName(t[name].agg(F.max("id").alias("id")), allowMissingColumns=True), f"mentioned-{name}")
+            for name, own in rows.items()}
 
 
 def apply_review_requests(
     spark: SparkSession, base: str, out: str | None = None, as_of: dt.date | None = None, requests: DataFrame | None = None,
-    compact_every: int = 20,
+    compact_every: int = 20, mentioned: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Daily write job: apply a request batch and publish one new snapshot.
 
@@ -197,6 +216,9 @@ def apply_review_requests(
     ``compact_every``-th snapshot in a row also holds these tables in full, so
     that no reader has to put more than that many parts together.
 
+    ``mentioned`` can hold tables of ``base`` without the rows that the requests
+    can't refer to; decisions are then made from these.
+
     A ``_manifest`` written last marks the snapshot as published.  A rerun of
     the same batch returns its recorded decisions and changes nothing; another
     batch is refused, as it would replace the published one.
@@ -215,7 +237,7 @@ def apply_review_requests(
     earlier = read_manifest(spark, base) or {}
     parts = earlier.get("parts", 0) + 1
     t = read_tables(spark, base, ["peers", "tasks", "checks", "p2p", "autotests", "transferred_points"])
-    decided, review = decide_requests(t, requests, as_of)
+    decided, review = decide_requests(t | (mentioned or {}), requests, as_of)
     _write(decided, f"{root}/decisions.parquet")
     decided = spark.read.parquet(f"{root}/decisions.parquet")
     accepted_reviews = review.filter("accepted")
@@ -232,8 +254,7 @@ def apply_review_requests(
         .join(requests, "seq")
         .select(*requests.columns, "reason")
     )
-    all_checks = t["checks"].unionByName(new_checks)
-    ledger = _numbered_ledger(points.update_points_ledger(t["transferred_points"], new_p2p, all_checks), t["transferred_points"])
+    ledger = _updated_ledger(t["transferred_points"], new_p2p, new_checks)  # every new review has a new check
     for name, new in (("checks", new_checks), ("p2p", new_p2p), ("autotests", auto_rows)):
         _write(new, f"{root}/{name}_new.parquet")
         if parts >= compact_every:
@@ -255,18 +276,25 @@ def apply_request_days(spark: SparkSession, base: str, requests: DataFrame, out:
     :func:`apply_review_requests`: days that are there already are not applied
     again, and another batch for such a day is refused.  Returns one row per
     request with its decision and the date of its check.
+
+    The stored checks and reviews that the requests can refer to are looked up
+    once for all days; a day then reads only these and what earlier days added.
     """
     root, folder = _target(spark, out, "request-days"), base
     days = [row[0] for row in requests.select("batch_date").distinct().orderBy("batch_date").collect()]
+    mentioned = _mentioned(read_tables(spark, base, ["checks", "p2p", "autotests"]), requests)
     decisions = None
-    for day in days:
+    for number, day in enumerate(days, 1):
         batch = requests.filter(F.col("batch_date") == F.lit(day)).drop("batch_date")
-        decided = apply_review_requests(spark, folder, f"{root}/{day}", day, batch).withColumn("batch_date", F.lit(day))
+        decided = apply_review_requests(spark, folder, f"{root}/{day}", day, batch, mentioned=mentioned).withColumn("batch_date", F.lit(day))
         decisions = decided if decisions is None else decisions.unionByName(decided)
         folder = f"{root}/{day}"
+        mentioned = {name: rows.unionByName(spark.read.parquet(f"{folder}/{name}_new.parquet")) for name, rows in mentioned.items()}
+        if number % 20 == 0:  # so that few parts are put together, however many days there are
+            mentioned = {name: stored(spark, rows, f"mentioned-{name}") for name, rows in mentioned.items()}
     if decisions is None:
         raise ValueError("no requests to apply")
-    dates = read_table(spark, folder, "checks").select(F.col("id").alias("check_id"), "check_date")
+    dates = mentioned["checks"].filter("check_date IS NOT NULL").select(F.col("id").alias("check_id"), "check_date")
     # only the checks that the requests name are looked up
     named = dates.join(decisions.select("check_id").distinct(), "check_id", "left_semi")
     return decisions.join(named, "check_id", "left").select(

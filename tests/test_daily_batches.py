@@ -94,3 +94,32 @@ def test_days_carry_reviews_over_and_are_applied_once(spark, scratch_dir):
     assert sorted(tuple(row) for row in again.collect()) == got
     with pytest.raises(ValueError, match="another batch"):
         maintenance.apply_request_days(spark, base, requests.filter("seq > 5"), out)
+
+
+def test_days_read_only_stored_rows_that_requests_can_refer_to(spark, scratch_dir, monkeypatch):
+    """Made-up tables: one day ends a stored review, the next one begins another."""
+    first, second = dt.date(2024, 9, 1), dt.date(2024, 9, 2)
+    tables = {
+        "peers": [(name, first) for name in ("ann", "bob", "cy")], "tasks": [("C1", None, 10)],
+        "checks": [(1, "ann", "C1", first), (2, "bob", "C1", first), (9, "cy", "C1", first)],
+        "p2p": [(1, 1, "bob", "Start", 5), (7, 9, "ann", "Start", 5)], "autotests": [],
+        "transferred_points": [(4, "ann", "cy", 1), (5, "bob", "ann", 3)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.ALL[name]).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    at = dt.datetime(2024, 9, 1, 12)
+    requests = spark.createDataFrame(
+        [(1, at, "p2p", "bob", "ann", "C1", "Success", 6), (2, at, "p2p", "bob", "ann", "C1", "Start", 7)], schemas.REVIEW_REQUESTS
+    ).withColumn("batch_date", F.expr("date_add(DATE'2024-08-31', cast(seq AS int))"))
+    read, decide = [], maintenance.decide_requests
+
+    def recorded(t, *rest):
+        read.append(sorted(row.id for row in t["checks"].filter("peer IS NOT NULL").collect()))
+        return decide(t, *rest)
+
+    monkeypatch.setattr(maintenance, "decide_requests", recorded)
+    out = os.path.join(scratch_dir, "days")
+    got = sorted(tuple(row) for row in maintenance.apply_request_days(spark, scratch_dir, requests, out).collect())
+    assert got == [(first, 1, "p2p", True, None, 1, 8, first), (second, 2, "p2p", True, None, 10, 9, second)]
+    assert read == [[1], [1]]
+    ledger = read_table(spark, os.path.join(out, str(second)), "transferred_points")
+    assert sorted(map(tuple, ledger.collect())) == [(4, "ann", "cy", 1), (5, "bob", "ann", 4)]
